@@ -1,0 +1,155 @@
+"""Many small boosted-tree models at once: one per group, fitted inside Spark tasks.
+
+Spark ML fits one model per job, which suits a single series but not one
+model per store or per backtest origin. Here the rows are shuffled by group
+and ``applyInPandas`` fits each group's model in its task, so groups train
+in parallel across the cluster. A group is one daily series (at most one
+row per calendar day), so its size is bounded by the calendar span, not by
+the data volume.
+
+The booster is gradient boosting with squared loss and depth-limited
+regression trees grown level by level, splitting on thresholds between the
+distinct values of each feature (calendar features have a handful each). It
+starts from the training mean and scales each tree by the learning rate.
+With a validation set it records the per-round error and can stop once the
+error has not improved for ``patience`` rounds.
+"""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass, field
+
+import numpy as np
+
+log = logging.getLogger(__name__)
+
+
+@dataclass
+class Ensemble:
+    base: float
+    depth: int
+    features: list = field(default_factory=list)     # per tree: feature index per inner node
+    thresholds: list = field(default_factory=list)   # per tree: threshold per inner node
+    leaves: list = field(default_factory=list)       # per tree: leaf values (already scaled)
+    curve: list = field(default_factory=list)        # per round: (train_rmse, valid_rmse)
+    best_rounds: int = 0
+
+    def predict(self, x: np.ndarray, rounds: int | None = None) -> np.ndarray:
+        n_trees = len(self.leaves) if rounds is None else min(rounds, len(self.leaves))
+        out = np.full(len(x), self.base, dtype=float)
+        for t in range(n_trees):
+            out += _tree_predict(x, self.features[t], self.thresholds[t], self.leaves[t], self.depth)
+        return out
+
+
+def _tree_predict(x, feats, thrs, leaves, depth):
+    node = np.zeros(len(x), dtype=np.int64)
+    for _ in range(depth):
+        f, t = feats[node], thrs[node]
+        right = x[np.arange(len(x)), f] > t
+        node = 2 * node + 1 + right
+    return leaves[node - (2 ** depth - 1)]
+
+
+def _fit_tree(x, resid, depth, rate):
+    """One level-wise regression tree on residuals; returns (features, thresholds, leaves, fitted)."""
+    n_inner = 2 ** depth - 1
+    feats = np.zeros(n_inner, dtype=np.int64)
+    thrs = np.full(n_inner, np.inf)
+    node = np.zeros(len(x), dtype=np.int64)
+    for level in range(depth):
+        first = 2 ** level - 1
+        n_nodes = 2 ** level
+        local = node - first
+        best_gain = np.zeros(n_nodes)
+        for f in range(x.shape[1]):
+            values, codes = np.unique(x[:, f], return_inverse=True)
+            if len(values) < 2:
+                continue
+            k = len(values)
+            key = local * k + codes
+            sums = np.bincount(key, weights=resid, minlength=n_nodes * k).reshape(n_nodes, k)
+            counts = np.bincount(key, minlength=n_nodes * k).reshape(n_nodes, k).astype(float)
+            left_s, left_n = np.cumsum(sums, axis=1)[:, :-1], np.cumsum(counts, axis=1)[:, :-1]
+            tot_s, tot_n = sums.sum(axis=1, keepdims=True), counts.sum(axis=1, keepdims=True)
+            right_s, right_n = tot_s - left_s, tot_n - left_n
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = (np.where(left_n > 0, left_s ** 2 / left_n, 0.0)
+                        + np.where(right_n > 0, right_s ** 2 / right_n, 0.0)
+                        - np.where(tot_n > 0, tot_s ** 2 / tot_n, 0.0))
+            gain[(left_n == 0) | (right_n == 0)] = 0.0
+            pos = gain.argmax(axis=1)
+            g = gain[np.arange(n_nodes), pos]
+            better = g > best_gain + 1e-12
+            best_gain[better] = g[better]
+            idx = first + np.nonzero(better)[0]
+            mids = (values[pos[better]] + values[pos[better] + 1]) / 2.0
+            feats[idx] = f
+            thrs[idx] = mids
+        f_at, t_at = feats[node], thrs[node]
+        node = 2 * node + 1 + (x[np.arange(len(x)), f_at] > t_at)
+    leaf = node - n_inner
+    n_leaves = 2 ** depth
+    sums = np.bincount(leaf, weights=resid, minlength=n_leaves)
+    counts = np.bincount(leaf, minlength=n_leaves)
+    leaves = rate * np.divide(sums, counts, out=np.zeros(n_leaves), where=counts > 0)
+    return feats, thrs, leaves, leaves[leaf]
+
+
+def fit_boosted(x: np.ndarray, y: np.ndarray, rounds: int, depth: int, rate: float,
+                x_valid: np.ndarray | None = None, y_valid: np.ndarray | None = None,
+                patience: int | None = None, log_every: int = 100, label: str = "") -> Ensemble:
+    """Fit a squared-loss booster; with ``patience`` stop after that many rounds without improvement."""
+    base = float(y.mean()) if len(y) else 0.0
+    model = Ensemble(base=base, depth=depth)
+    fitted = np.full(len(y), base)
+    valid_pred = None if x_valid is None else np.full(len(x_valid), base)
+    best, best_round = np.inf, 0
+    for rnd in range(1, rounds + 1):
+        feats, thrs, leaves, step = _fit_tree(x, y - fitted, depth, rate)
+        fitted = fitted + step
+        model.features.append(feats)
+        model.thresholds.append(thrs)
+        model.leaves.append(leaves)
+        train_rmse = float(np.sqrt(np.mean((y - fitted) ** 2))) if len(y) else float("nan")
+        valid_rmse = float("nan")
+        if valid_pred is not None and len(y_valid):
+            valid_pred = valid_pred + _tree_predict(x_valid, feats, thrs, leaves, depth)
+            valid_rmse = float(np.sqrt(np.mean((y_valid - valid_pred) ** 2)))
+        model.curve.append((train_rmse, valid_rmse))
+        if rnd % log_every == 0:
+            log.info("%s round %d: train rmse %.4f, valid rmse %.4f", label, rnd, train_rmse, valid_rmse)
+        if patience is not None and not np.isnan(valid_rmse):
+            if valid_rmse < best - 1e-12:
+                best, best_round = valid_rmse, rnd
+            elif rnd - best_round >= patience:
+                break
+    model.best_rounds = best_round if patience is not None and best_round else len(model.leaves)
+    last = model.curve[-1] if model.curve else (float("nan"), float("nan"))
+    log.info("%s stopped after %d rounds (best %d): train rmse %.4f, valid rmse %.4f",
+             label, len(model.leaves), model.best_rounds, last[0], last[1])
+    return model
+
+
+def ensemble_rows(model: Ensemble) -> list[dict]:
+    """The trees of a model as rows: tree index, inner-node features and thresholds, leaf values."""
+    return [{"tree": i, "features": [int(f) for f in model.features[i]],
+             "thresholds": [float(t) for t in model.thresholds[i]],
+             "leaves": [float(v) for v in model.leaves[i]], "base": model.base, "depth": model.depth}
+            for i in range(len(model.leaves))]
+
+
+def ensemble_from_rows(rows) -> Ensemble:
+    """Rebuild a model from its stored tree rows."""
+    rows = sorted(rows, key=lambda r: r["tree"])
+    if not rows:
+        raise ValueError("a stored model needs at least one tree")
+    model = Ensemble(base=float(rows[0]["base"]), depth=int(rows[0]["depth"]))
+    for r in rows:
+        model.features.append(np.asarray(r["features"], dtype=np.int64))
+        thr = np.asarray([np.inf if t is None else t for t in r["thresholds"]], dtype=float)
+        model.thresholds.append(thr)
+        model.leaves.append(np.asarray(r["leaves"], dtype=float))
+    model.best_rounds = len(model.leaves)
+    return model

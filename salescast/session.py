@@ -64,3 +64,32 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers.
+
+    Jobs that run Python inside tasks (grouped model fits, stream state,
+    ranking) need the package on every executor. Clusters normally install
+    it or pass it with ``--py-files``; for sessions where neither happened,
+    this zips the package on the driver and hands it to Spark, which ships
+    it to every executor.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    import salescast
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(salescast.__file__))
+    out = tempfile.mkdtemp(prefix="salescast-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "salescast"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="salescast")
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from salescast.session import ship_package
 from salescast.sources.tables import TABLE_COLUMNS
 
 
@@ -35,6 +36,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
+    ship_package(session)
     yield session
     session.stop()
 

@@ -1,0 +1,36 @@
+"""The in-task booster against brute-force expectations."""
+
+import numpy as np
+
+from salescast.ml.grouped import fit_boosted
+
+
+def test_single_split_recovers_step():
+    x = np.array([[0.0], [0.0], [1.0], [1.0]])
+    y = np.array([1.0, 1.0, 5.0, 5.0])
+    model = fit_boosted(x, y, rounds=1, depth=1, rate=1.0)
+    assert np.allclose(model.predict(x), y)
+
+
+def test_training_error_never_rises_and_fits_pattern():
+    rng = np.random.default_rng(3)
+    weekday = rng.integers(1, 8, 600).astype(float)
+    month = rng.integers(1, 13, 600).astype(float)
+    y = 100 + 20 * weekday + 5 * month + rng.normal(0, 1, 600)
+    x = np.column_stack([weekday, month])
+    model = fit_boosted(x, y, rounds=200, depth=3, rate=0.3)
+    train = [c[0] for c in model.curve]
+    assert all(b <= a * (1 + 1e-9) for a, b in zip(train, train[1:]))
+    assert train[-1] < 2.0
+
+
+def test_early_stopping_picks_best_round():
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 10, (300, 1)).astype(float)
+    y = x[:, 0] * 3 + rng.normal(0, 5, 300)
+    xv = rng.integers(0, 10, (100, 1)).astype(float)
+    yv = xv[:, 0] * 3 + rng.normal(0, 5, 100)
+    model = fit_boosted(x, y, rounds=1000, depth=3, rate=0.3, x_valid=xv, y_valid=yv, patience=50)
+    valid = [c[1] for c in model.curve]
+    assert model.best_rounds == int(np.argmin(valid)) + 1
+    assert len(model.curve) == model.best_rounds + 50 or len(model.curve) == 1000
