@@ -64,6 +64,27 @@ def write_versioned(spark: SparkSession, root: str, frames: dict[str, DataFrame]
     return version
 
 
+def commit_version(spark: SparkSession, root: str, frames: dict[str, DataFrame], version: int) -> bool:
+    """Write ``frames`` as exactly ``version`` and commit it; a version already committed is left as is.
+
+    Streams pass their batch id here, so a batch replayed after a restart
+    finds its version committed and changes nothing.
+    """
+    if version in _committed_versions(spark, root):
+        return False
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(posixpath.join(root, name, f"v={version}"))
+    fs, marker = _fs(spark, posixpath.join(root, _COMMITS, str(version)))
+    fs.create(marker, True).close()
+    return True
+
+
+def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
+    """Highest committed version below ``version``."""
+    earlier = [v for v in _committed_versions(spark, root) if v < version]
+    return earlier[-1] if earlier else None
+
+
 def read_versioned(spark: SparkSession, root: str, name: str,
                    version: int | None = None) -> DataFrame:
     """Read table ``name`` of the store at ``root`` at ``version`` (default: the committed one)."""
