@@ -162,8 +162,9 @@ def allocate_products(orders: DataFrame, plan: DataFrame, products: DataFrame,
     per-day ranking reads at most that many rows per day and is broadcast to
     the days; with the usual plans every pooled product becomes a line.
     """
+    # The day plan comes from one small generator row; spread it out before the per-day work.
     days = plan.where((F.col("n_orders") > 0) & (F.col("n_lines") > 0)).select(
-        "day", "n_orders", "n_lines", "quantity")
+        "day", "n_orders", "n_lines", "quantity").repartition("day")
     pool = days.crossJoin(F.broadcast(products.select("product_id")))
     u = keyed_uniform(seed, "product", F.col("day"), F.col("product_id"))
     rank = F.row_number().over(Window.partitionBy("day").orderBy(u, F.col("product_id"))) - 1

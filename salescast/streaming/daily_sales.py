@@ -18,6 +18,7 @@ import datetime as dt
 import posixpath
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,17 +63,19 @@ def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         seen, day, n_lines, qty, nq, emitted, e_day, e_lines, e_qty, e_nq = (
             False, None, 0, 0, 0, False, None, 0, 0, 0)
     for pdf in batches:
-        heads = pdf[pdf["kind"] == "h"]
-        if len(heads):
+        is_head = (pdf["kind"] == "h").to_numpy()
+        if is_head.any():
             seen = True
-            days = heads["day"].dropna()
-            if len(days):
+            days = pdf["day"].to_numpy(dtype="float64", na_value=np.nan)[is_head]
+            days = days[~np.isnan(days)]
+            if days.size:
                 first = int(days.min())
                 day = first if day is None else min(int(day), first)
-        lines = pdf[pdf["kind"] == "l"]
-        if len(lines):
-            q = lines["quantity"].dropna()
-            n_lines, qty, nq = n_lines + len(lines), qty + int(q.sum()), nq + len(q)
+        n_new = int((~is_head).sum())
+        if n_new:
+            q = pdf["quantity"].to_numpy(dtype="float64", na_value=np.nan)[~is_head]
+            known = ~np.isnan(q)
+            n_lines, qty, nq = n_lines + n_new, qty + int(q[known].sum()), nq + int(known.sum())
     active = bool(seen and day is not None)
     now = (int(day), 1, n_lines, qty, nq) if active else None
     before = (int(e_day), 1, e_lines, e_qty, e_nq) if emitted else None
