@@ -58,3 +58,9 @@ def weekday_baseline(series: DataFrame, cutoff, date_col: str = "sale_date",
     joined = labelled.join(F.broadcast(means), "_wd", "left")
     prediction = F.when(F.col("split") == "test", F.col("_baseline")).cast("double")
     return joined.select(date_col, target, "split", prediction.alias("prediction"))
+
+
+def attach_predictions(series: DataFrame, predictions: DataFrame, date_col: str = "sale_date") -> DataFrame:
+    """The series with each day's prediction (``case_id`` = date); days without one get NULL."""
+    scored = predictions.select(F.col("case_id").alias(date_col), "prediction")
+    return series.join(scored, date_col, "left")

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from salescast.functions import (
     clamp_non_negative,
     harmonic,
+    keyed_hash,
     keyed_normal,
     keyed_uniform,
     weekday_number,
 )
+from salescast.operators.joins import broadcast_if_small
 from salescast.operators.ranking import global_row_number
 
 DEFAULT_SEED = 42
@@ -29,6 +31,8 @@ DEFAULT_START_ID = 1000
 # Orders of one day are expanded in chunks of this size, so a day with a very
 # large plan is spread over many tasks instead of one.
 ORDER_CHUNK = 10000
+# Largest catalogue ranked per day by the product pool (days x products rows).
+POOL_MAX_PRODUCTS = 100_000
 
 
 def calendar_spine_for_years(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
@@ -144,7 +148,7 @@ def assign_customers_agents(orders: DataFrame, customers: DataFrame, agents: Dat
     with_customer = drawn.join(cust.withColumnRenamed("idx", "c_idx"), "c_idx")
     agent_lookup = agent.withColumnRenamed("idx", "a_idx")
     if broadcast_agents:
-        agent_lookup = F.broadcast(agent_lookup)
+        agent_lookup = broadcast_if_small(agent_lookup)
     return with_customer.join(agent_lookup, "a_idx").select(
         "order_id", "order_date", "customer_id", "agent_id")
 
@@ -165,7 +169,10 @@ def allocate_products(orders: DataFrame, plan: DataFrame, products: DataFrame,
     # The day plan comes from one small generator row; spread it out before the per-day work.
     days = plan.where((F.col("n_orders") > 0) & (F.col("n_lines") > 0)).select(
         "day", "n_orders", "n_lines", "quantity").repartition("day")
-    pool = days.crossJoin(F.broadcast(products.select("product_id")))
+    catalogue = products.select("product_id")
+    if catalogue.count() > POOL_MAX_PRODUCTS:
+        raise ValueError(f"the product pool holds at most {POOL_MAX_PRODUCTS} products per day")
+    pool = days.crossJoin(F.broadcast(catalogue))
     u = keyed_uniform(seed, "product", F.col("day"), F.col("product_id"))
     rank = F.row_number().over(Window.partitionBy("day").orderBy(u, F.col("product_id"))) - 1
     ranked = (pool.withColumn("r", rank)
@@ -205,7 +212,6 @@ def classification_cases(case_ids: DataFrame, classes: int = 5, features: int =
 def keyed_draws(ids: DataFrame, key: str = "order_id", seed: int = DEFAULT_SEED,
                 tag: str = "order") -> DataFrame:
     """Per id: the keyed hash ``h``, its uniform draw and a Box-Muller normal draw."""
-    from salescast.functions import keyed_hash
     return ids.select(key, keyed_hash(seed, tag, F.col(key)).alias("h"),
                       keyed_uniform(seed, tag, F.col(key)).alias("uniform"),
                       keyed_normal(seed, tag, F.col(key)).alias("normal"))

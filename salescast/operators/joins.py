@@ -1,0 +1,19 @@
+"""Join helpers: broadcast a dimension only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is broadcast to every task; above it the
+# join falls back to a shuffle join chosen by Catalyst and adaptive execution.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when it has at most ``max_rows`` rows, unchanged otherwise.
+
+    The count of a projected Parquet scan is answered from file metadata,
+    so the check costs one small job.
+    """
+    return F.broadcast(dim) if dim.count() <= max_rows else dim

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.functions import exact_ratio_2dp, month_key, weekday_number
+from salescast.operators.joins import broadcast_if_small
 from salescast.operators.orders import (
     daily_order_stats,
     dated_lines,
@@ -106,13 +107,13 @@ def category_daily_sales(headers: DataFrame, lines: DataFrame, products: DataFra
     """Daily quantity per cleaned category; unknown products and blank categories are NULL.
 
     Lines are first summed per (product, day), so the category lookup sees one
-    row per product-day. The catalogue has a fixed upper size, which makes it
-    safe to broadcast.
+    row per product-day. The catalogue is broadcast when its size check
+    passes (it has a fixed upper size in the data model).
     """
     per_product = product_daily_sales(headers, lines)
     catalogue = products.select("product_id", clean_label("category").alias("category"))
     if broadcast_products:
-        catalogue = F.broadcast(catalogue)
+        catalogue = broadcast_if_small(catalogue)
     return (per_product.join(catalogue, "product_id", "left")
             .groupBy("category", "sale_date")
             .agg(F.sum("quantity").cast("bigint").alias("quantity")))
@@ -129,7 +130,7 @@ def agent_monthly_sales(headers: DataFrame, lines: DataFrame, agents: DataFrame,
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"))
     teams = agents.select("agent_id", "team")
     if broadcast_agents:
-        teams = F.broadcast(teams)
+        teams = broadcast_if_small(teams)
     return monthly.join(teams, "agent_id", "left").select(
         "agent_id", "year_month", "team", "orders", "lines", "quantity")
 

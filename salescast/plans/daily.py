@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 
 from salescast.operators import features as feat
 from salescast.operators import metrics, sales, sketches
+from salescast.operators.orders import daily_order_stats
 from salescast.session import shared_dir
 from salescast.sources import store
+from salescast.sources.csv import export_csv, read_text_csv
 from salescast.sources.tables import scan_table
 
-log = logging.getLogger(__name__)
-
 DEFAULT_CUTOFF = "2024-01-01"
 
 
@@ -28,7 +27,6 @@ def _orders_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales series (sale_date, quantity) of a data folder, unsorted."""
     headers, lines = _orders_and_lines(spark, data_dir)
-    from salescast.operators.orders import daily_order_stats
     return (daily_order_stats(headers, lines).where(F.col("n_lines") > 0)
             .select("sale_date", "quantity"))
 
@@ -76,7 +74,6 @@ def export_daily_sales_csv(spark: SparkSession, data_dir: str, path: str | None
     The series has one row per calendar day, so it is written as a single
     file with one header line; an earlier export at ``path`` is replaced.
     """
-    from salescast.sources.csv import export_csv, read_text_csv
     target = path or posixpath.join(_warehouse(spark, None), "exports", "daily_sales_csv")
     series = sales_series(spark, data_dir).select(
         F.date_format("sale_date", "yyyy-MM-dd").alias("sale_date"),
@@ -243,3 +240,25 @@ def approx_daily_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataF
     """Per year: day count and approximate 1/25/50/75/99th percentiles of day totals."""
     headers, lines = _orders_and_lines(spark, data_dir)
     return sketches.approx_daily_quantity_quantiles(headers, lines)
+
+
+WEEKDAY_PROFILE_ORDERS_SQL = _DAY_STATS_CTE + """
+SELECT year_month, CAST(weekday AS INT) AS weekday, CAST(count(*) AS BIGINT) AS days,
+       CAST(sum(n_orders) AS BIGINT) AS orders,
+       """ + _ROUND_2DP.format(n="sum(quantity * n_orders)", d="sum(n_orders)") + """ AS mean_quantity
+FROM counted GROUP BY year_month, weekday"""
+
+
+def weekday_profile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-weighted month-by-weekday means in long form, straight from orders and lines.
+
+    One row per month and ISO weekday with a counted day: the days, the
+    orders that weight them and the weighted mean. This is the weekday
+    profile charted per month, without going through the wide report.
+    """
+    headers, lines = _orders_and_lines(spark, data_dir)
+    days = sales.counted_days(headers, lines)
+    weighted = sales.weekday_month_avg(days, weighted=True)
+    orders = days.groupBy("year_month", "weekday").agg(F.sum("n_orders").cast("bigint").alias("orders"))
+    return weighted.join(orders, ["year_month", "weekday"]).select(
+        "year_month", "weekday", "days", "orders", "mean_quantity")

@@ -20,6 +20,19 @@ SESSION_DEFAULTS = {
 }
 
 
+# Settings for large clusters, to merge into ``conf``: start with many shuffle
+# partitions and let adaptive execution coalesce them to the advisory size, so
+# no partition outgrows executor memory; read Parquet in splits of that size.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "salescast", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the library's defaults.

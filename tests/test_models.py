@@ -85,3 +85,17 @@ def test_classifier_run_and_confusion(spark):
     assert scored.where(~F.col("prediction").between(0, 4)).count() == 0
     confusion = classify.case_classifier_confusion(spark, folder).collect()
     assert len(confusion) == 25 and sum(r["cases"] for r in confusion) == n_test
+
+
+def test_spark_ml_early_stopping_refits_best_round(spark):
+    from salescast.ml.regression import fit_early_stopping, learning_curve
+    from salescast.ml.settings import ModelSettings
+    rows = [(d, float(d % 7), float(d % 12), 100.0 + 10 * (d % 7) + (d * 37 % 11)) for d in range(400)]
+    df = spark.createDataFrame(rows, "d int, weekday double, month double, quantity double")
+    train, valid = df.where("d < 300"), df.where("d >= 300")
+    settings = ModelSettings("m", rounds=30, max_depth=3, learning_rate=0.3)
+    model, best = fit_early_stopping(train, valid, ["weekday", "month"], "quantity", settings, patience=5)
+    assert 1 <= best <= 30
+    assert model.stages[-1].getNumTrees == best
+    curve = learning_curve(model, train, valid, "quantity")
+    assert len(curve) == best
