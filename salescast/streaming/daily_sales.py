@@ -1,10 +1,11 @@
 """The daily sales series, the weekday pivot and day scoring, kept current from streamed orders and lines.
 
-Order headers and lines are merged into one stream keyed by ``order_id``.
-Per order, Spark's state store keeps the earliest non-null date, whether a
-header arrived, and the line count and quantity so far. Whenever an order
-changes, the state function emits signed per-day deltas: it retracts what
-the order contributed before and adds what it contributes now. A line that
+Order headers and lines are merged into one stream keyed by blocks of
+consecutive order ids. Per order, Spark's state store keeps the earliest
+non-null date, whether a header arrived, and the line count and quantity so
+far. Whenever an order changes, the state function emits signed per-day
+deltas: it retracts what the order contributed before and adds what it
+contributes now. A line that
 arrives before its order waits in the order's state and counts once the
 order arrives; a correction that moves an order to an earlier date moves
 its lines with it. Each micro-batch's deltas are summed per day and merged
@@ -37,12 +38,17 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("d_lines", T.LongType()), T.StructField("d_quantity", T.LongType()),
     T.StructField("d_quantities", T.LongType())])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("header_seen", T.BooleanType()), T.StructField("day", T.IntegerType()),
-    T.StructField("n_lines", T.LongType()), T.StructField("quantity", T.LongType()),
-    T.StructField("n_quantities", T.LongType()), T.StructField("emitted", T.BooleanType()),
-    T.StructField("e_day", T.IntegerType()), T.StructField("e_lines", T.LongType()),
-    T.StructField("e_quantity", T.LongType()), T.StructField("e_quantities", T.LongType())])
+# Orders are kept in blocks of consecutive ids: one state row per block holds
+# the block's orders as parallel arrays, so one Python call updates a whole
+# block at once. New orders take new ids, so a batch mostly touches new blocks.
+BLOCK_SIZE = 1024
+NO_DAY = -(2 ** 31)
+_STATE_COLUMNS = ["order_id", "seen", "day", "n_lines", "quantity", "n_quantities",
+                  "emitted", "e_day", "e_lines", "e_quantity", "e_quantities"]
+_STATE_TYPES = [T.LongType(), T.BooleanType(), T.IntegerType(), T.LongType(), T.LongType(),
+                T.LongType(), T.BooleanType(), T.IntegerType(), T.LongType(), T.LongType(), T.LongType()]
+STATE_SCHEMA = T.StructType([T.StructField(c, T.ArrayType(t, containsNull=False))
+                             for c, t in zip(_STATE_COLUMNS, _STATE_TYPES)])
 
 DAY_TABLE = "days"
 
@@ -56,44 +62,73 @@ def order_events(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return h.unionByName(ln)
 
 
-def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _load_block(state: GroupState) -> pd.DataFrame:
     if state.exists:
-        seen, day, n_lines, qty, nq, emitted, e_day, e_lines, e_qty, e_nq = state.get
-    else:
-        seen, day, n_lines, qty, nq, emitted, e_day, e_lines, e_qty, e_nq = (
-            False, None, 0, 0, 0, False, None, 0, 0, 0)
-    for pdf in batches:
-        is_head = (pdf["kind"] == "h").to_numpy()
-        if is_head.any():
-            seen = True
-            days = pdf["day"].to_numpy(dtype="float64", na_value=np.nan)[is_head]
-            days = days[~np.isnan(days)]
-            if days.size:
-                first = int(days.min())
-                day = first if day is None else min(int(day), first)
-        n_new = int((~is_head).sum())
-        if n_new:
-            q = pdf["quantity"].to_numpy(dtype="float64", na_value=np.nan)[~is_head]
-            known = ~np.isnan(q)
-            n_lines, qty, nq = n_lines + n_new, qty + int(q[known].sum()), nq + int(known.sum())
-    active = bool(seen and day is not None)
-    now = (int(day), 1, n_lines, qty, nq) if active else None
-    before = (int(e_day), 1, e_lines, e_qty, e_nq) if emitted else None
-    rows = []
-    if now != before:
-        if before is not None:
-            rows.append((before[0], -1, -before[2], -before[3], -before[4]))
-        if now is not None:
-            rows.append(now)
-    state.update((seen, day, n_lines, qty, nq, active,
-                  now[0] if now else None, n_lines if now else 0, qty if now else 0, nq if now else 0))
-    yield pd.DataFrame(rows, columns=[f.name for f in DELTA_SCHEMA.fields])
+        return pd.DataFrame(dict(zip(_STATE_COLUMNS, (list(v) for v in state.get)))).set_index("order_id")
+    empty = {c: pd.Series(dtype="int64") for c in _STATE_COLUMNS}
+    empty["seen"] = empty["emitted"] = pd.Series(dtype="bool")
+    return pd.DataFrame(empty).set_index("order_id")
+
+
+def _block_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update a block of orders with this batch's events and emit the per-day deltas."""
+    events = pd.concat(list(batches), ignore_index=True)
+    block = _load_block(state)
+    is_head = events["kind"].to_numpy() == "h"
+    heads, lines = events[is_head], events[~is_head]
+    head_rows = heads.groupby("order_id").size()
+    head_day = heads.groupby("order_id")["day"].min()
+    per_line = lines.groupby("order_id")["quantity"].agg(["size", "sum", "count"])
+    touched = head_rows.index.union(per_line.index)
+    cur = block.reindex(touched)
+
+    def add(col: str, extra: pd.Series) -> np.ndarray:
+        return (cur[col].fillna(0).to_numpy(dtype="int64")
+                + extra.reindex(touched, fill_value=0).to_numpy(dtype="int64"))
+
+    seen = cur["seen"].eq(True).to_numpy() | (head_rows.reindex(touched, fill_value=0).to_numpy() > 0)
+    old_day = cur["day"].to_numpy(dtype="float64")
+    old_day[old_day == NO_DAY] = np.nan
+    day = np.fmin(old_day, head_day.reindex(touched).to_numpy(dtype="float64"))
+    n_lines, qty = add("n_lines", per_line["size"]), add("quantity", per_line["sum"].round())
+    nq = add("n_quantities", per_line["count"])
+    active = seen & ~np.isnan(day)
+    emitted = cur["emitted"].eq(True).to_numpy()
+    e_day = cur["e_day"].fillna(NO_DAY).to_numpy(dtype="int64")
+    e_lines, e_qty = cur["e_lines"].fillna(0).to_numpy("int64"), cur["e_quantity"].fillna(0).to_numpy("int64")
+    e_nq = cur["e_quantities"].fillna(0).to_numpy("int64")
+    day_i = np.where(active, np.nan_to_num(day, nan=NO_DAY), NO_DAY).astype("int64")
+    same = active & emitted & (day_i == e_day) & (n_lines == e_lines) & (qty == e_qty) & (nq == e_nq)
+    changed = (active | emitted) & ~same
+    out = []
+    retract = changed & emitted
+    if retract.any():
+        out.append(pd.DataFrame({"day": e_day[retract], "d_orders": -1, "d_lines": -e_lines[retract],
+                                 "d_quantity": -e_qty[retract], "d_quantities": -e_nq[retract]}))
+    post = changed & active
+    if post.any():
+        out.append(pd.DataFrame({"day": day_i[post], "d_orders": 1, "d_lines": n_lines[post],
+                                 "d_quantity": qty[post], "d_quantities": nq[post]}))
+    updated = pd.DataFrame({
+        "seen": seen, "day": np.where(np.isnan(day), NO_DAY, np.nan_to_num(day, nan=0)).astype("int64"),
+        "n_lines": n_lines, "quantity": qty, "n_quantities": nq, "emitted": active, "e_day": day_i,
+        "e_lines": np.where(active, n_lines, 0), "e_quantity": np.where(active, qty, 0),
+        "e_quantities": np.where(active, nq, 0)}, index=touched)
+    block = pd.concat([block.drop(index=touched, errors="ignore"), updated])
+    state.update(tuple([block.index.to_numpy(dtype="int64").tolist()]
+                       + [block[c].to_numpy().tolist() for c in _STATE_COLUMNS[1:]]))
+    if out:
+        deltas = pd.concat(out, ignore_index=True).groupby("day", as_index=False).sum()
+        yield deltas[[f.name for f in DELTA_SCHEMA.fields]].astype(
+            {"day": "int32", "d_orders": "int64", "d_lines": "int64", "d_quantity": "int64",
+             "d_quantities": "int64"})
 
 
 def order_day_deltas(events: DataFrame) -> DataFrame:
     """Signed per-day deltas (orders, lines, quantity, non-NULL quantities) from the order event stream."""
-    return events.groupBy("order_id").applyInPandasWithState(
-        _order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    blocks = events.withColumn("block", F.call_function("div", F.col("order_id"), F.lit(BLOCK_SIZE)))
+    return blocks.groupBy("block").applyInPandasWithState(
+        _block_deltas, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def _empty_days(spark: SparkSession) -> DataFrame:
