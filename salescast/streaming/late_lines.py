@@ -1,7 +1,7 @@
 """Audit of order lines added on a later day than their order's date, as lines stream in.
 
-Per order, the state store keeps the order's earliest date and the
-(product, added_at) of its lines. The state function emits signed rows:
+Per block of consecutive order ids, the state store keeps each order's
+earliest date and the (product, added_at) of its lines. The state function emits signed rows:
 +1 when a line is late for the order's current date, and, when a correction
 moves the order's date, -1 for the rows emitted against the old date plus
 +1 for the rows late against the new one. Each micro-batch's signed rows
@@ -14,6 +14,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,47 +29,68 @@ SIGNED_SCHEMA = T.StructType([
     T.StructField("day", T.IntegerType()), T.StructField("added_us", T.LongType()),
     T.StructField("added_day", T.IntegerType()), T.StructField("sign", T.IntegerType())])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("day", T.IntegerType()), T.StructField("e_day", T.IntegerType()),
-    T.StructField("products", T.ArrayType(T.LongType())),
-    T.StructField("added", T.ArrayType(T.LongType())),
-    T.StructField("added_days", T.ArrayType(T.IntegerType()))])
-
-
-def _late(lines, day):
-    """(product, added_us, added_day) of the lines added on a later day than ``day``."""
-    return [line for line in lines if line[2] > day]
+# Orders are kept in blocks of consecutive ids (see the daily sales stream):
+# one state row per block holds its orders' dates and its lines as arrays.
+BLOCK_SIZE = 1024
+NO_DAY = -(2 ** 31)
+_ORDER_COLUMNS = ["order_id", "day"]
+_LINE_COLUMNS = ["line_order_id", "product_id", "added_us", "added_day"]
+STATE_SCHEMA = T.StructType(
+    [T.StructField("order_id", T.ArrayType(T.LongType(), False)),
+     T.StructField("day", T.ArrayType(T.IntegerType(), False)),
+     T.StructField("line_order_id", T.ArrayType(T.LongType(), False)),
+     T.StructField("product_id", T.ArrayType(T.LongType(), False)),
+     T.StructField("added_us", T.ArrayType(T.LongType(), False)),
+     T.StructField("added_day", T.ArrayType(T.IntegerType(), False))])
+
+
+def _signed(lines: pd.DataFrame, orders: pd.DataFrame, day_col: str, sign: int) -> pd.DataFrame:
+    """Lines of ``orders`` added after the order's ``day_col``, as signed rows against that day."""
+    joined = lines.merge(orders[["order_id", day_col]], left_on="line_order_id", right_on="order_id")
+    late = joined[joined["added_day"] > joined[day_col]]
+    return pd.DataFrame({"order_id": late["order_id"].to_numpy(), "product_id": late["product_id"].to_numpy(),
+                         "day": late[day_col].to_numpy(), "added_us": late["added_us"].to_numpy(),
+                         "added_day": late["added_day"].to_numpy(), "sign": sign})
 
 
 def _signed_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    order_id = int(key[0])
+    events = pd.concat(list(batches), ignore_index=True)
     if state.exists:
-        day, e_day, products, added, added_days = state.get
-        lines = list(zip(products or [], added or [], added_days or []))
+        values = [list(v) for v in state.get]
+        orders = pd.DataFrame(dict(zip(_ORDER_COLUMNS, values[:2])))
+        lines = pd.DataFrame(dict(zip(_LINE_COLUMNS, values[2:])))
     else:
-        day, e_day, lines = None, None, []
-    new_lines = []
-    for pdf in batches:
-        days = pdf.loc[pdf["kind"] == "h", "day"].dropna()
-        if len(days):
-            first = int(days.min())
-            day = first if day is None else min(int(day), first)
-        rows = pdf[(pdf["kind"] == "l") & pdf["added_us"].notna()]
-        new_lines += [(int(p), int(a), int(d)) for p, a, d in
-                      zip(rows["product_id"], rows["added_us"], rows["added_day"])]
-    out = []
-    if day is not None:
-        day = int(day)
-        if e_day is not None and int(e_day) != day:
-            out += [(order_id, p, int(e_day), a, d, -1) for p, a, d in _late(lines, int(e_day))]
-            out += [(order_id, p, day, a, d, 1) for p, a, d in _late(lines + new_lines, day)]
-        elif e_day is None:
-            out += [(order_id, p, day, a, d, 1) for p, a, d in _late(lines + new_lines, day)]
-        else:
-            out += [(order_id, p, day, a, d, 1) for p, a, d in _late(new_lines, day)]
-    lines = lines + new_lines
-    state.update((day, day, [x[0] for x in lines], [x[1] for x in lines], [x[2] for x in lines]))
-    yield pd.DataFrame(out, columns=[f.name for f in SIGNED_SCHEMA.fields])
+        orders = pd.DataFrame({"order_id": pd.Series(dtype="int64"), "day": pd.Series(dtype="int64")})
+        lines = pd.DataFrame({c: pd.Series(dtype="int64") for c in _LINE_COLUMNS})
+    is_head = events["kind"].to_numpy() == "h"
+    head_day = events[is_head].dropna(subset=["day"]).groupby("order_id")["day"].min()
+    new_lines = events[~is_head & events["added_us"].notna()]
+    new_lines = pd.DataFrame({"line_order_id": new_lines["order_id"].to_numpy("int64"),
+                              "product_id": new_lines["product_id"].to_numpy("int64"),
+                              "added_us": new_lines["added_us"].to_numpy("int64"),
+                              "added_day": new_lines["added_day"].to_numpy("int64")})
+    known = orders.set_index("order_id")["day"]
+    touched = pd.Index(head_day.index).union(pd.Index(new_lines["line_order_id"].unique()))
+    old = known.reindex(touched).fillna(NO_DAY).to_numpy("int64")
+    batch_day = head_day.reindex(touched).fillna(NO_DAY).to_numpy("int64")
+    new = np.where(old == NO_DAY, batch_day, np.where(batch_day == NO_DAY, old, np.minimum(old, batch_day)))
+    frame = pd.DataFrame({"order_id": touched.to_numpy("int64"), "old": old, "new": new})
+    moved = frame["old"] != frame["new"]
+    parts = [
+        _signed(lines, frame[moved & (frame["old"] != NO_DAY)], "old", -1),
+        _signed(pd.concat([lines, new_lines]), frame[moved & (frame["new"] != NO_DAY)], "new", 1),
+        _signed(new_lines, frame[~moved & (frame["new"] != NO_DAY)], "new", 1),
+    ]
+    dated = frame[frame["new"] != NO_DAY]
+    orders = pd.concat([orders[~orders["order_id"].isin(dated["order_id"])],
+                        pd.DataFrame({"order_id": dated["order_id"], "day": dated["new"]})])
+    lines = pd.concat([lines, new_lines], ignore_index=True)
+    state.update(tuple([orders[c].to_numpy("int64").tolist() for c in _ORDER_COLUMNS]
+                       + [lines[c].to_numpy("int64").tolist() for c in _LINE_COLUMNS]))
+    out = pd.concat(parts, ignore_index=True)
+    if len(out):
+        yield out.astype({"order_id": "int64", "product_id": "int64", "day": "int32", "added_us": "int64",
+                          "added_day": "int32", "sign": "int32"})
 
 
 def late_line_signs(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -81,7 +103,8 @@ def late_line_signs(headers: DataFrame, lines: DataFrame) -> DataFrame:
     ln = lines.select("order_id", F.lit("l").alias("kind"), F.lit(None).cast("int").alias("day"),
                       "product_id", F.unix_micros(F.col("added_at").cast("timestamp")).alias("added_us"),
                       F.unix_date(F.to_date("added_at")).alias("added_day"))
-    return h.unionByName(ln).groupBy("order_id").applyInPandasWithState(
+    blocks = h.unionByName(ln).withColumn("block", F.call_function("div", F.col("order_id"), F.lit(BLOCK_SIZE)))
+    return blocks.groupBy("block").applyInPandasWithState(
         _signed_rows, SIGNED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
