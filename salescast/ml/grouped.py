@@ -52,8 +52,14 @@ def _tree_predict(x, feats, thrs, leaves, depth):
     return leaves[node - (2 ** depth - 1)]
 
 
-def _fit_tree(x, resid, depth, rate):
+def _encode(x):
+    """Per feature: its sorted distinct values and each row's position among them."""
+    return [np.unique(x[:, f], return_inverse=True) for f in range(x.shape[1])]
+
+
+def _fit_tree(x, resid, depth, rate, encoded=None):
     """One level-wise regression tree on residuals; returns (features, thresholds, leaves, fitted)."""
+    encoded = encoded if encoded is not None else _encode(x)
     n_inner = 2 ** depth - 1
     feats = np.zeros(n_inner, dtype=np.int64)
     thrs = np.full(n_inner, np.inf)
@@ -63,8 +69,7 @@ def _fit_tree(x, resid, depth, rate):
         n_nodes = 2 ** level
         local = node - first
         best_gain = np.zeros(n_nodes)
-        for f in range(x.shape[1]):
-            values, codes = np.unique(x[:, f], return_inverse=True)
+        for f, (values, codes) in enumerate(encoded):
             if len(values) < 2:
                 continue
             k = len(values)
@@ -106,8 +111,9 @@ def fit_boosted(x: np.ndarray, y: np.ndarray, rounds: int, depth: int, rate: flo
     fitted = np.full(len(y), base)
     valid_pred = None if x_valid is None else np.full(len(x_valid), base)
     best, best_round = np.inf, 0
+    encoded = _encode(x)
     for rnd in range(1, rounds + 1):
-        feats, thrs, leaves, step = _fit_tree(x, y - fitted, depth, rate)
+        feats, thrs, leaves, step = _fit_tree(x, y - fitted, depth, rate, encoded)
         fitted = fitted + step
         model.features.append(feats)
         model.thresholds.append(thrs)
