@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.functions import date_parts, weekday_number
+from salescast.functions import date_parts, feed_day_reason, parse_dd_mon_yy, weekday_number
 
 CALENDAR_FEATURES = ["weekday", "quarter", "month", "year"]
 
@@ -64,3 +64,20 @@ def attach_predictions(series: DataFrame, predictions: DataFrame, date_col: str
     """The series with each day's prediction (``case_id`` = date); days without one get NULL."""
     scored = predictions.select(F.col("case_id").alias(date_col), "prediction")
     return series.join(scored, date_col, "left")
+
+
+def feature_frame(df: DataFrame, case_id: str, features: list[str], target: str) -> DataFrame:
+    """The model inputs only: the case id (kept for joining back, not a feature), features, target."""
+    return df.select(case_id, *features, target)
+
+
+def validate_sale_dates(df: DataFrame, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows by whether ``text_col`` is a valid DD-MON-YY day.
+
+    Returns the valid rows with ``sale_date`` added and the rejected rows
+    with the ``reason`` (``null_day``, ``bad_month`` or ``bad_day``).
+    """
+    checked = df.withColumns({"sale_date": parse_dd_mon_yy(text_col), "reason": feed_day_reason(text_col)})
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    rejected = checked.where(F.col("reason").isNotNull()).drop("sale_date")
+    return valid, rejected

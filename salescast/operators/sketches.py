@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions import month_key
-from salescast.operators.orders import daily_order_stats, dated_orders
+from salescast.operators.orders import daily_order_stats
 
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
@@ -14,12 +14,18 @@ QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 def approx_distinct_customers_per_month(headers: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per month of the order date.
 
-    Each header row of a dated order contributes its customer. At ``rsd``
+    Each header row of a dated order contributes its customer. The header
+    rows are grouped once by order (date and the few customers its rows
+    name), so they are shuffled once and never joined back. At ``rsd``
     0.01 the standard error is 1 %, so a 5 % bound holds with wide margin;
     the per-month sketch is a few kilobytes however many orders there are.
     """
-    months = dated_orders(headers).select("order_id", month_key("order_date").alias("year_month"))
-    rows = headers.select("order_id", "customer_id").join(months, "order_id")
+    per_order = (headers.groupBy("order_id")
+                 .agg(F.min("order_date").alias("order_date"),
+                      F.collect_set("customer_id").alias("customers"))
+                 .where(F.col("order_date").isNotNull()))
+    rows = per_order.select(month_key("order_date").alias("year_month"),
+                            F.explode("customers").alias("customer_id"))
     return rows.groupBy("year_month").agg(
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
 

@@ -142,11 +142,14 @@ def expand_orders(spark: SparkSession, data_dir: str, start_id: int = START_ID,
 
 ASSIGN_CUSTOMERS_AGENTS_SQL = _ORDERS_CTE + """,
 c AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS idx FROM customers),
-a AS (SELECT agent_id, row_number() OVER (ORDER BY agent_id) - 1 AS idx FROM agents)
+a AS (SELECT agent_id, row_number() OVER (ORDER BY agent_id) - 1 AS idx FROM agents),
+drawn AS (
+    SELECT order_id, order_date,
+           CAST(floor(""" + _U.format(key=f"'{SEED}:customer:' || order_id") + """ * (SELECT count(*) FROM customers)) AS BIGINT) AS c_idx,
+           CAST(floor(""" + _U.format(key=f"'{SEED}:agent:' || order_id") + """ * (SELECT count(*) FROM agents)) AS BIGINT) AS a_idx
+    FROM gen_orders)
 SELECT o.order_id, o.order_date, c.customer_id, a.agent_id
-FROM gen_orders o
-JOIN c ON c.idx = floor(""" + _U.format(key=f"'{SEED}:customer:' || o.order_id") + """ * (SELECT count(*) FROM customers))
-JOIN a ON a.idx = floor(""" + _U.format(key=f"'{SEED}:agent:' || o.order_id") + """ * (SELECT count(*) FROM agents))"""
+FROM drawn o JOIN c ON c.idx = o.c_idx JOIN a ON a.idx = o.a_idx"""
 
 
 def assign_customers_agents(spark: SparkSession, data_dir: str, start_id: int = START_ID,
@@ -196,7 +199,8 @@ def line_timestamps(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     """A keyed time of day on the order date for every distinct (order, product) of the lines."""
     headers = scan_table(spark, data_dir, "order_headers", ["order_id", "order_date"])
     lines = scan_table(spark, data_dir, "order_lines", ["order_id", "product_id"])
-    pairs = (lines.distinct().join(dated_orders(headers), "order_id"))
+    # Partitioning the pairs on the order serves both the de-duplication and the join.
+    pairs = lines.repartition("order_id").distinct().join(dated_orders(headers), "order_id")
     return gen.line_timestamps(pairs, seed)
 
 

@@ -76,3 +76,12 @@ def test_attach_predictions_left_join(spark):
     got = {r["sale_date"]: r["prediction"] for r in attach_predictions(series, preds).collect()}
     assert got == {dt.date(2024, 1, 1): 4.5, dt.date(2023, 1, 1): None}
     assert attach_predictions(series, preds).where(F.col("prediction").isNull()).count() == 1
+
+
+def test_validate_sale_dates_splits_rows(spark):
+    from salescast.operators.features import validate_sale_dates
+    # Made-up day texts, one per outcome.
+    df = spark.createDataFrame([("01-JAN-95",), ("29-FEB-24",), ("01-XXX-20",), ("30-FEB-24",), (None,)], "t string")
+    valid, rejected = validate_sale_dates(df, "t")
+    assert sorted(r["sale_date"] for r in valid.collect()) == [dt.date(1995, 1, 1), dt.date(2024, 2, 29)]
+    assert sorted(r["reason"] for r in rejected.collect()) == ["bad_day", "bad_month", "null_day"]
