@@ -12,6 +12,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMITS = "_commits"
 
@@ -124,3 +125,23 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def merge_into_partitions(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
+                          partition_col: str) -> None:
+    """Upsert ``incoming`` (one row per key) into the table at ``path``, partitioned by ``partition_col``.
+
+    Only the partitions that ``incoming`` touches are read and rewritten
+    (dynamic partition overwrite): each keeps its rows whose keys are not in
+    ``incoming`` and takes the incoming rows. Merging the same rows again
+    gives the same table, so a replayed batch changes nothing.
+    """
+    writer_opts = {"partitionOverwriteMode": "dynamic"}
+    if not path_exists(spark, path):
+        incoming.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)
+        return
+    touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+    current = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+    kept = current.join(incoming.select(*keys), keys, "left_anti")
+    merged = kept.unionByName(incoming)
+    merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(path)

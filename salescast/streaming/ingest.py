@@ -3,12 +3,12 @@
 * The feed is typed as in the batch load; rejected rows go to a quarantine
   through Spark's exactly-once file sink, and the latest report per store
   and day is kept by a streaming aggregation whose changed rows are merged
-  into the store-day table, one committed version per micro-batch.
+  into the store-day table, rewriting only the sale months they touch.
 * Order lines are appended to the line store by the file sink, whose
   metadata log makes every file count exactly once across restarts.
-* Order headers are merged into an order table keyed by ``order_id``, one
-  committed version per micro-batch, so merging a batch again changes
-  nothing.
+* Order headers are merged into an order table keyed by ``order_id``,
+  rewriting only the blocks of ids a batch touches; merging a batch again
+  changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.functions import month_key
 from salescast.sources import feed, store
 from salescast.streaming.common import checkpoint, run_until_drained, stream_root, table_stream
 
@@ -26,17 +27,10 @@ _KEYS = ["store_code", "sale_date"]
 ORDER_LINE_APPEND_RESTARTABLE_SQL = "SELECT product_id, order_id, quantity, added_at FROM order_lines"
 
 
-def _merge_latest(spark: SparkSession, root: str, changed: DataFrame, batch_id: int) -> None:
-    version = batch_id + 1
-    if version in store._committed_versions(spark, root):
-        return
-    prev_version = store.latest_before(spark, root, version)
-    if prev_version is None:
-        merged = changed
-    else:
-        prev = store.read_versioned(spark, root, "latest", prev_version)
-        merged = prev.join(changed.select(*_KEYS), _KEYS, "left_anti").unionByName(changed)
-    store.commit_version(spark, root, {"latest": merged}, version)
+def _merge_latest(spark: SparkSession, path: str, changed: DataFrame) -> None:
+    """Merge changed store days into the store-day table, partitioned by sale month."""
+    store.merge_into_partitions(spark, path, changed.withColumn("month", month_key("sale_date")),
+                                _KEYS, "month")
 
 
 def stream_daily_feed_ingest(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -49,19 +43,19 @@ def stream_daily_feed_ingest(spark: SparkSession, data_dir: str, target: str | N
                   .option("checkpointLocation", checkpoint(root, "checkpoint_quarantine"))
                   .trigger(availableNow=True).start())
     latest = feed.latest_store_days(feed.valid_feed(checked))
-    table_root = posixpath.join(root, "table")
+    table = posixpath.join(root, "store_days")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _merge_latest(spark, table_root, batch, batch_id)
+        _merge_latest(spark, table, batch)
 
     query = (latest.writeStream.foreachBatch(write).outputMode("update")
              .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(quarantine)
     run_until_drained(query)
-    if store.current_version(spark, table_root) is None:
+    if not store.path_exists(spark, table):
         return spark.createDataFrame([], "store_code string, sale_date date, quantity bigint, "
                                          "received_at timestamp_ntz")
-    return store.read_versioned(spark, table_root, "latest")
+    return spark.read.parquet(table).drop("month")
 
 
 def order_line_append_restartable(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -76,24 +70,23 @@ def order_line_append_restartable(spark: SparkSession, data_dir: str, target: st
     return spark.read.parquet(sink)
 
 
-def merge_headers(spark: SparkSession, root: str, batch: DataFrame, version: int) -> bool:
-    """Merge a batch of header rows into the order table at ``root`` as ``version``.
+# Orders are stored in partitions of this many consecutive ids; new orders take
+# new ids, so a batch of arrivals rewrites few partitions.
+ORDER_BLOCK = 100_000
+
+
+def merge_headers(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Merge a batch of header rows into the order table at ``path``, in place by ``order_id``.
 
     Within a batch one row per order is kept (the largest, so the choice is
-    repeatable); it replaces the order's current row.
+    repeatable); it replaces the order's current row. Only the id blocks the
+    batch touches are rewritten.
     """
-    if version in store._committed_versions(spark, root):
-        return False
     values = [c for c in batch.columns if c != "order_id"]
     incoming = (batch.groupBy("order_id").agg(F.max(F.struct(*values)).alias("row"))
-                .select("order_id", *[F.col(f"row.{c}").alias(c) for c in values]))
-    prev_version = store.latest_before(spark, root, version)
-    if prev_version is None:
-        merged = incoming
-    else:
-        prev = store.read_versioned(spark, root, "orders", prev_version)
-        merged = prev.join(incoming.select("order_id"), "order_id", "left_anti").unionByName(incoming)
-    return store.commit_version(spark, root, {"orders": merged}, version)
+                .select("order_id", *[F.col(f"row.{c}").alias(c) for c in values])
+                .withColumn("block", F.call_function("div", F.col("order_id"), F.lit(ORDER_BLOCK))))
+    store.merge_into_partitions(spark, path, incoming, ["order_id"], "block")
 
 
 def order_header_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -101,17 +94,17 @@ def order_header_upsert(spark: SparkSession, data_dir: str, target: str | None =
     """Merge arriving order header rows into an order table keyed by order id."""
     root = stream_root(spark, "header_upsert", data_dir, target)
     headers = table_stream(spark, data_dir, "order_headers", max_files_per_trigger)
-    table_root = posixpath.join(root, "table")
+    table = posixpath.join(root, "orders")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_headers(spark, table_root, batch, batch_id + 1)
+        merge_headers(spark, table, batch)
 
     query = (headers.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(query)
-    if store.current_version(spark, table_root) is None:
+    if not store.path_exists(spark, table):
         return spark.createDataFrame([], headers.schema)
-    return store.read_versioned(spark, table_root, "orders")
+    return spark.read.parquet(table).drop("block")
 
 
 def _feed_sql():
