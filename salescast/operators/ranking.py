@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescast.session import cut_lineage
+from salescast.session import cut_lineage, ship_package
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
                       start: int = 1) -> DataFrame:
     """Add ``name`` = ``start``, ``start+1``, ... following ``order`` over the whole table."""
+    ship_package(df.sparkSession)
     ordered = cut_lineage(df.orderBy(*order))
     counts = (ordered.groupBy(F.spark_partition_id().alias("pid"))
               .agg(F.count(F.lit(1)).alias("n")).collect())

@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salescast.functions import month_key, weekday_number
 from salescast.operators.sales import weekday_month_avg, weekday_pivot
+from salescast.session import ship_package
 from salescast.sources import store
 from salescast.streaming.common import checkpoint, run_until_drained, stream_root, table_stream
 
@@ -166,6 +167,7 @@ def run_day_stream(spark: SparkSession, data_dir: str, root: str,
                    on_batch: Callable[[DataFrame, int], None] | None = None,
                    max_files_per_trigger: int | None = None) -> None:
     """Drain the header and line streams of ``data_dir`` into the day table under ``root``."""
+    ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     headers = table_stream(spark, data_dir, "order_headers", max_files_per_trigger)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from salescast.session import ship_package
 from salescast.sources import store
 from salescast.streaming.common import checkpoint, run_until_drained, stream_root, table_stream
 
@@ -123,6 +124,7 @@ def stream_late_line_audit(spark: SparkSession, data_dir: str, target: str | Non
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Flag order lines added on a later day than their order's date, over the whole stream."""
     root = stream_root(spark, "late_line_audit", data_dir, target)
+    ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     headers = table_stream(spark, data_dir, "order_headers", max_files_per_trigger)

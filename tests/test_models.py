@@ -99,3 +99,12 @@ def test_spark_ml_early_stopping_refits_best_round(spark):
     assert model.stages[-1].getNumTrees == best
     curve = learning_curve(model, train, valid, "quantity")
     assert len(curve) == best
+
+
+def test_group_without_days_to_score_yields_no_rows(spark):
+    import datetime as dt
+    rows = spark.createDataFrame(
+        [("s1", "train", dt.date(2023, 1, d), 10 + d, d % 7, 1, 1, 2023) for d in range(1, 29)],
+        "group string, role string, sale_date date, quantity long, weekday int, quarter int, month int, year int")
+    params = {"*": {"rounds": 5, "max_depth": 2, "learning_rate": 0.3}}
+    assert forecast._fit_groups(rows, params, forecast.FEATURES, patience=3, valid_share=0.2).count() == 0
