@@ -154,7 +154,7 @@ def assign_customers_agents(orders: DataFrame, customers: DataFrame, agents: Dat
 
 
 def allocate_products(orders: DataFrame, plan: DataFrame, products: DataFrame,
-                      seed: int = DEFAULT_SEED) -> DataFrame:
+                      seed: int = DEFAULT_SEED, with_date: bool = False) -> DataFrame:
     """Fill orders with products drawn without replacement from one pool per day.
 
     Per day the catalogue is ranked ``r = 0, 1, ...`` by the keyed draw
@@ -165,6 +165,7 @@ def allocate_products(orders: DataFrame, plan: DataFrame, products: DataFrame,
     whose size is fixed by the data model (a few thousand products), so the
     per-day ranking reads at most that many rows per day and is broadcast to
     the days; with the usual plans every pooled product becomes a line.
+    With ``with_date`` the lines keep their order's date as ``order_date``.
     """
     # The day plan comes from one small generator row; spread it out before the per-day work.
     days = plan.where((F.col("n_orders") > 0) & (F.col("n_lines") > 0)).select(
@@ -182,14 +183,15 @@ def allocate_products(orders: DataFrame, plan: DataFrame, products: DataFrame,
     position = F.row_number().over(Window.partitionBy("order_date").orderBy("order_id")) - 1
     placed = orders.select("order_id", F.col("order_date").alias("day"),
                            position.cast("bigint").alias("j"))
-    return placed.join(ranked, ["day", "j"]).select("order_id", "product_id",
-                                                    F.col("quantity").cast("bigint"))
+    lines = placed.join(ranked, ["day", "j"])
+    extra = [F.col("day").alias("order_date")] if with_date else []
+    return lines.select("order_id", "product_id", F.col("quantity").cast("bigint"), *extra)
 
 
 def line_timestamps(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A keyed time on the order date: hour 1-11, minute and second 1-59.
 
-    Input: order_id, product_id, order_date. Output adds ``added_at``.
+    Input: order_id, product_id, order_date and any other columns; adds ``added_at``.
     """
     keys = (F.col("order_id"), F.col("product_id"))
     hour = F.lit(1) + F.floor(F.lit(11) * keyed_uniform(seed, "hour", *keys))
@@ -197,7 +199,7 @@ def line_timestamps(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     second = F.lit(1) + F.floor(F.lit(59) * keyed_uniform(seed, "second", *keys))
     added = F.make_timestamp_ntz(F.year("order_date"), F.month("order_date"),
                                  F.dayofmonth("order_date"), hour, minute, second)
-    return pairs.select("order_id", "product_id", added.alias("added_at"))
+    return pairs.withColumn("added_at", added)
 
 
 def classification_cases(case_ids: DataFrame, classes: int = 5, features: int = 10,

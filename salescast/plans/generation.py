@@ -201,7 +201,7 @@ def line_timestamps(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     lines = scan_table(spark, data_dir, "order_lines", ["order_id", "product_id"])
     # Partitioning the pairs on the order serves both the de-duplication and the join.
     pairs = lines.repartition("order_id").distinct().join(dated_orders(headers), "order_id")
-    return gen.line_timestamps(pairs, seed)
+    return gen.line_timestamps(pairs, seed).select("order_id", "product_id", "added_at")
 
 
 CLASSIFICATION_CASES_SQL = "SELECT case_id, " + ", ".join(
@@ -247,8 +247,6 @@ def sales_generation_run(spark: SparkSession, data_dir: str, first_year: int = 2
     agents = scan_table(spark, data_dir, "agents", ["agent_id"])
     products = scan_table(spark, data_dir, "products", ["product_id"])
     headers = gen.assign_customers_agents(orders, customers, agents, seed)
-    lines = gen.allocate_products(orders, plan, products, seed)
-    stamped = gen.line_timestamps(lines.join(orders, "order_id"), seed)
-    order_lines = lines.join(stamped, ["order_id", "product_id"]).select(
-        "product_id", "order_id", "quantity", "added_at")
+    lines = gen.allocate_products(orders, plan, products, seed, with_date=True)
+    order_lines = gen.line_timestamps(lines, seed).select("product_id", "order_id", "quantity", "added_at")
     return store.reload_tables(spark, root, {"order_headers": headers, "order_lines": order_lines})

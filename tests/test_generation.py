@@ -72,3 +72,18 @@ def test_sales_generation_run_replaces_tables(spark, tmp_path):
     again = {r["table_name"]: r["row_count"] for r in
              generation.sales_generation_run(spark, folder, 2020, 2020, target=target).collect()}
     assert first == again and first["order_headers"] > 0 and first["order_lines"] > 0
+
+
+def test_generated_lines_follow_their_orders(spark, tmp_path):
+    from salescast.sources import store
+    target = str(tmp_path / "generated")
+    generation.sales_generation_run(spark, data_dir("sf0.001"), 2021, 2021, target=target)
+    headers = store.read_versioned(spark, target, "order_headers")
+    lines = store.read_versioned(spark, target, "order_lines")
+    joined = lines.join(headers, "order_id")
+    assert joined.count() == lines.count()
+    assert joined.where(F.to_date("added_at") != F.col("order_date")).count() == 0
+    assert joined.where(~F.hour("added_at").between(1, 11)).count() == 0
+    per_day = lines.join(headers, "order_id").groupBy("order_date", "product_id").count()
+    assert per_day.where("count > 1").count() == 0
+    assert headers.select("order_id").distinct().count() == headers.count()
