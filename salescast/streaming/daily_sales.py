@@ -244,8 +244,8 @@ def score_new_days_stream(spark: SparkSession, data_dir: str, model_name: str =
         version = batch_id + 1
         if version in store._committed_versions(spark, preds_root):
             return
-        live = days.where((F.col("n_lines") > 0) & F.col("quantity").isNotNull()
-                          & (F.col("sale_date") >= F.lit(start)))
+        # Every series day from the cutoff on; a day whose lines all lack a quantity keeps actual NULL.
+        live = days.where((F.col("n_lines") > 0) & (F.col("sale_date") >= F.lit(start)))
         scored = regression.predict(model, feat.calendar_features(live, "sale_date", "iso"),
                                     "sale_date", "quantity")
         store.commit_version(spark, preds_root, {"scores": scored.coalesce(1)}, version)

@@ -125,3 +125,16 @@ def test_watermarked_stream_drops_only_late_lines(spark, tmp_path):
     got = {r["sale_date"]: r["quantity"] for r in result.collect()}
     assert all(q is None or q <= 60 for q in got.values())
     assert set(got) <= {D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 8)}
+
+
+def test_score_stream_matches_batch_scoring(spark, tmp_path):
+    from salescast.ml import registry, regression
+    from salescast.operators import features as feat
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    target = str(tmp_path / "score")
+    scored = daily_sales.score_new_days_stream(spark, folder, target=target)
+    series = daily.sales_series(spark, folder).where(F.col("sale_date") >= "2024-01-01")
+    assert scored.count() == series.count()
+    model = registry.load_model(os.path.join(target, "models"), "sales_forecast_fast")
+    batch = regression.predict(model, feat.calendar_features(series, "sale_date", "iso"), "sale_date", "quantity")
+    assert rows_of_spark(scored) == rows_of_spark(batch)
