@@ -85,3 +85,16 @@ def test_validate_sale_dates_splits_rows(spark):
     valid, rejected = validate_sale_dates(df, "t")
     assert sorted(r["sale_date"] for r in valid.collect()) == [dt.date(1995, 1, 1), dt.date(2024, 2, 29)]
     assert sorted(r["reason"] for r in rejected.collect()) == ["bad_day", "bad_month", "null_day"]
+
+
+def test_failed_reload_keeps_previous_tables(spark, tmp_path):
+    import pytest
+    root = str(tmp_path / "tables")
+    old = spark.createDataFrame([(1,), (2,)], "x int")
+    store.reload_tables(spark, root, {"a": old, "b": old})
+    failing = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("boom")))
+                                    .otherwise(F.col("id")).cast("int").alias("x"))
+    with pytest.raises(Exception):
+        store.reload_tables(spark, root, {"a": spark.createDataFrame([(9,)], "x int"), "b": failing})
+    assert store.current_version(spark, root) == 1
+    assert sorted(r["x"] for r in store.read_versioned(spark, root, "a").collect()) == [1, 2]
