@@ -85,3 +85,22 @@ def parse_dd_mon_yy(text) -> Column:
     _, _, day, month, year = _feed_parts(text)
     reason = feed_day_reason(text)
     return F.when(reason.isNull(), F.make_date(year, month, day))
+
+
+def month_labels(d) -> dict[str, Column]:
+    """Labels of a date's month: ``year_month`` (yyyy-MM), ``month_name`` (upper-case English name)
+    and ``month_start`` (first day, the monthly period)."""
+    d = _col(d)
+    return {"year_month": month_key(d), "month_name": F.upper(F.date_format(d, "MMMM")),
+            "month_start": F.trunc(d, "month")}
+
+
+def iso_week_start(d) -> Column:
+    """Monday of the ISO week of a date."""
+    return F.trunc(_col(d), "week")
+
+
+def compose_timestamp(d, hour, minute, second) -> Column:
+    """A timestamp without time zone on date ``d`` at the given hour, minute and second."""
+    d = _col(d)
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), _col(hour), _col(minute), _col(second))

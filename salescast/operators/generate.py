@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions import (
     clamp_non_negative,
+    compose_timestamp,
     harmonic,
     keyed_hash,
     keyed_normal,
@@ -197,8 +198,7 @@ def line_timestamps(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     hour = F.lit(1) + F.floor(F.lit(11) * keyed_uniform(seed, "hour", *keys))
     minute = F.lit(1) + F.floor(F.lit(59) * keyed_uniform(seed, "minute", *keys))
     second = F.lit(1) + F.floor(F.lit(59) * keyed_uniform(seed, "second", *keys))
-    added = F.make_timestamp_ntz(F.year("order_date"), F.month("order_date"),
-                                 F.dayofmonth("order_date"), hour, minute, second)
+    added = compose_timestamp("order_date", hour, minute, second)
     return pairs.withColumn("added_at", added)
 
 

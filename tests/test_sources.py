@@ -98,3 +98,15 @@ def test_failed_reload_keeps_previous_tables(spark, tmp_path):
         store.reload_tables(spark, root, {"a": spark.createDataFrame([(9,)], "x int"), "b": failing})
     assert store.current_version(spark, root) == 1
     assert sorted(r["x"] for r in store.read_versioned(spark, root, "a").collect()) == [1, 2]
+
+
+def test_date_helpers(spark):
+    from salescast.functions import compose_timestamp, iso_week_start, month_labels, weekday_number
+    row = spark.createDataFrame([(dt.date(2024, 1, 3),)], "d date").select(
+        *[c.alias(k) for k, c in month_labels("d").items()], iso_week_start("d").alias("week"),
+        compose_timestamp("d", F.lit(5), F.lit(6), F.lit(7)).alias("ts"),
+        weekday_number("d", "iso").alias("iso"), weekday_number("d", "sunday1").alias("sun1"),
+        weekday_number("d", "monday0").alias("mon0")).first()
+    assert (row["year_month"], row["month_name"], row["month_start"]) == ("2024-01", "JANUARY", dt.date(2024, 1, 1))
+    assert row["week"] == dt.date(2024, 1, 1) and row["ts"] == dt.datetime(2024, 1, 3, 5, 6, 7)
+    assert (row["iso"], row["sun1"], row["mon0"]) == (3, 4, 2)
