@@ -108,3 +108,14 @@ def test_group_without_days_to_score_yields_no_rows(spark):
         "group string, role string, sale_date date, quantity long, weekday int, quarter int, month int, year int")
     params = {"*": {"rounds": 5, "max_depth": 2, "learning_rate": 0.3}}
     assert forecast._fit_groups(rows, params, forecast.FEATURES, patience=3, valid_share=0.2).count() == 0
+
+
+def test_forecast_run_engines_agree_on_shape(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    ml = forecast.sales_forecast_run(spark, folder, "sales_forecast_fast", target=str(tmp_path / "ml"),
+                                     engine="spark_ml")
+    own = forecast.sales_forecast_run(spark, folder, "sales_forecast_fast", target=str(tmp_path / "own"))
+    assert sorted(r["case_id"] for r in ml.collect()) == sorted(r["case_id"] for r in own.collect())
+    a, b = scored_accuracy(ml).first(), scored_accuracy(own).first()
+    assert abs(a["r2"] - b["r2"]) < 0.1
+    assert (tmp_path / "ml" / "models" / "sales_forecast_fast" / "metadata").exists()
