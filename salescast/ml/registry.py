@@ -13,7 +13,7 @@ import posixpath
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from salescast.sources.store import _fs
+from salescast.sources.store import file_system
 
 _saved_this_run: set[str] = set()
 
@@ -39,7 +39,7 @@ def drop_model(spark: SparkSession, root: str, name: str) -> bool:
     path = model_path(root, name)
     if path not in _saved_this_run:
         return False
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     removed = bool(fs.exists(hpath)) and bool(fs.delete(hpath, True))
     _saved_this_run.discard(path)
     return removed

@@ -34,14 +34,15 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path`` (HDFS, S3, local...)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, commits = _fs(spark, posixpath.join(root, _COMMITS))
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, commits = file_system(spark, posixpath.join(root, _COMMITS))
     if not fs.exists(commits):
         return []
     return sorted(int(st.getPath().getName()) for st in fs.listStatus(commits)
@@ -50,7 +51,7 @@ def _committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Highest committed version of a versioned store; ``None`` when empty."""
-    versions = _committed_versions(spark, root)
+    versions = committed_versions(spark, root)
     return versions[-1] if versions else None
 
 
@@ -60,7 +61,7 @@ def write_versioned(spark: SparkSession, root: str, frames: dict[str, DataFrame]
     version = 1 if latest is None else latest + 1
     for name, df in frames.items():
         df.write.mode("overwrite").parquet(posixpath.join(root, name, f"v={version}"))
-    fs, marker = _fs(spark, posixpath.join(root, _COMMITS, str(version)))
+    fs, marker = file_system(spark, posixpath.join(root, _COMMITS, str(version)))
     fs.create(marker, True).close()
     return version
 
@@ -71,18 +72,18 @@ def commit_version(spark: SparkSession, root: str, frames: dict[str, DataFrame],
     Streams pass their batch id here, so a batch replayed after a restart
     finds its version committed and changes nothing.
     """
-    if version in _committed_versions(spark, root):
+    if version in committed_versions(spark, root):
         return False
     for name, df in frames.items():
         df.write.mode("overwrite").parquet(posixpath.join(root, name, f"v={version}"))
-    fs, marker = _fs(spark, posixpath.join(root, _COMMITS, str(version)))
+    fs, marker = file_system(spark, posixpath.join(root, _COMMITS, str(version)))
     fs.create(marker, True).close()
     return True
 
 
 def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
     """Highest committed version below ``version``."""
-    earlier = [v for v in _committed_versions(spark, root) if v < version]
+    earlier = [v for v in committed_versions(spark, root) if v < version]
     return earlier[-1] if earlier else None
 
 
@@ -116,17 +117,10 @@ def reload_tables(spark: SparkSession, root: str, frames: dict[str, DataFrame])
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created in the same run."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def merge_into_partitions(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
                           partition_col: str) -> None:
     """Upsert ``incoming`` (one row per key) into the table at ``path``, partitioned by ``partition_col``.

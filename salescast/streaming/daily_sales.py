@@ -139,7 +139,7 @@ def _empty_days(spark: SparkSession) -> DataFrame:
 def merge_day_deltas(spark: SparkSession, root: str, deltas: DataFrame, batch_id: int) -> bool:
     """Add one batch's deltas to the day table and commit it as version ``batch_id + 1``."""
     version = batch_id + 1
-    if version in store._committed_versions(spark, root):
+    if version in store.committed_versions(spark, root):
         return False
     summed = deltas.groupBy("day").agg(
         F.sum("d_orders").alias("n_orders"), F.sum("d_lines").alias("n_lines"),
@@ -242,7 +242,7 @@ def score_new_days_stream(spark: SparkSession, data_dir: str, model_name: str =
 
     def score(days: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if version in store._committed_versions(spark, preds_root):
+        if version in store.committed_versions(spark, preds_root):
             return
         # Every series day from the cutoff on; a day whose lines all lack a quantity keeps actual NULL.
         live = days.where((F.col("n_lines") > 0) & (F.col("sale_date") >= F.lit(start)))
