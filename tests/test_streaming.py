@@ -8,7 +8,6 @@ landings.
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
