@@ -53,47 +53,55 @@ def _tree_predict(x, feats, thrs, leaves, depth):
 
 
 def _encode(x):
-    """Per feature: its sorted distinct values and each row's position among them."""
-    return [np.unique(x[:, f], return_inverse=True) for f in range(x.shape[1])]
+    """Per feature: sorted distinct values (padded with +inf) and each row's position among them."""
+    n_feat = x.shape[1]
+    uniques = [np.unique(x[:, f], return_inverse=True) for f in range(n_feat)]
+    k_max = max((len(v) for v, _ in uniques), default=1)
+    values = np.full((n_feat, k_max), np.inf)
+    codes = np.zeros((len(x), n_feat), dtype=np.int64)
+    for f, (v, c) in enumerate(uniques):
+        values[f, :len(v)] = v
+        codes[:, f] = c
+    return values, codes
 
 
 def _fit_tree(x, resid, depth, rate, encoded=None):
-    """One level-wise regression tree on residuals; returns (features, thresholds, leaves, fitted)."""
-    encoded = encoded if encoded is not None else _encode(x)
+    """One level-wise regression tree on residuals; returns (features, thresholds, leaves, fitted).
+
+    Each level scores every threshold of every feature for every node with
+    two bincounts over (feature, node, value) cells.
+    """
+    values, codes = encoded if encoded is not None else _encode(x)
+    n_rows, n_feat = codes.shape
+    k_max = values.shape[1]
     n_inner = 2 ** depth - 1
     feats = np.zeros(n_inner, dtype=np.int64)
     thrs = np.full(n_inner, np.inf)
-    node = np.zeros(len(x), dtype=np.int64)
+    node = np.zeros(n_rows, dtype=np.int64)
+    rows = np.arange(n_rows)
+    feature_base = (np.arange(n_feat) * k_max)[None, :]
+    weights = np.repeat(resid, n_feat)
     for level in range(depth):
-        first = 2 ** level - 1
-        n_nodes = 2 ** level
-        local = node - first
-        best_gain = np.zeros(n_nodes)
-        for f, (values, codes) in enumerate(encoded):
-            if len(values) < 2:
-                continue
-            k = len(values)
-            key = local * k + codes
-            sums = np.bincount(key, weights=resid, minlength=n_nodes * k).reshape(n_nodes, k)
-            counts = np.bincount(key, minlength=n_nodes * k).reshape(n_nodes, k).astype(float)
-            left_s, left_n = np.cumsum(sums, axis=1)[:, :-1], np.cumsum(counts, axis=1)[:, :-1]
-            tot_s, tot_n = sums.sum(axis=1, keepdims=True), counts.sum(axis=1, keepdims=True)
+        first, n_nodes = 2 ** level - 1, 2 ** level
+        if k_max > 1:
+            key = ((node - first)[:, None] * (n_feat * k_max) + feature_base + codes).ravel()
+            size = n_nodes * n_feat * k_max
+            sums = np.bincount(key, weights=weights, minlength=size).reshape(n_nodes, n_feat, k_max)
+            counts = np.bincount(key, minlength=size).reshape(n_nodes, n_feat, k_max).astype(float)
+            left_s, left_n = np.cumsum(sums, axis=2)[:, :, :-1], np.cumsum(counts, axis=2)[:, :, :-1]
+            tot_s, tot_n = sums.sum(axis=2, keepdims=True), counts.sum(axis=2, keepdims=True)
             right_s, right_n = tot_s - left_s, tot_n - left_n
             with np.errstate(divide="ignore", invalid="ignore"):
-                gain = (np.where(left_n > 0, left_s ** 2 / left_n, 0.0)
-                        + np.where(right_n > 0, right_s ** 2 / right_n, 0.0)
-                        - np.where(tot_n > 0, tot_s ** 2 / tot_n, 0.0))
+                gain = left_s ** 2 / left_n + right_s ** 2 / right_n - tot_s ** 2 / tot_n
             gain[(left_n == 0) | (right_n == 0)] = 0.0
-            pos = gain.argmax(axis=1)
-            g = gain[np.arange(n_nodes), pos]
-            better = g > best_gain + 1e-12
-            best_gain[better] = g[better]
-            idx = first + np.nonzero(better)[0]
-            mids = (values[pos[better]] + values[pos[better] + 1]) / 2.0
-            feats[idx] = f
-            thrs[idx] = mids
-        f_at, t_at = feats[node], thrs[node]
-        node = 2 * node + 1 + (x[np.arange(len(x)), f_at] > t_at)
+            flat = gain.reshape(n_nodes, -1)
+            best = flat.argmax(axis=1)
+            split = flat[np.arange(n_nodes), best] > 1e-12
+            f_best, pos = best // (k_max - 1), best % (k_max - 1)
+            idx = first + np.nonzero(split)[0]
+            feats[idx] = f_best[split]
+            thrs[idx] = (values[f_best[split], pos[split]] + values[f_best[split], pos[split] + 1]) / 2.0
+        node = 2 * node + 1 + (x[rows, feats[node]] > thrs[node])
     leaf = node - n_inner
     n_leaves = 2 ** depth
     sums = np.bincount(leaf, weights=resid, minlength=n_leaves)
