@@ -110,3 +110,11 @@ def test_date_helpers(spark):
     assert (row["year_month"], row["month_name"], row["month_start"]) == ("2024-01", "JANUARY", dt.date(2024, 1, 1))
     assert row["week"] == dt.date(2024, 1, 1) and row["ts"] == dt.datetime(2024, 1, 3, 5, 6, 7)
     assert (row["iso"], row["sun1"], row["mon0"]) == (3, 4, 2)
+
+
+def test_clean_label_is_unicode_aware(spark):
+    from salescast.operators.sales import clean_label
+    # Made-up city names with case and spacing noise, including a no-break space and a tab.
+    rows = [("  Iași ",), ("IAȘI",), ("iași",), ("Cluj  Napoca",), ("\tSOFA  BED ",), ("   ",), (None,)]
+    got = [r[0] for r in spark.createDataFrame(rows, "c string").select(clean_label("c")).collect()]
+    assert got == ["iași", "iași", "iași", "cluj napoca", "sofa bed", None, None]
