@@ -24,7 +24,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
     return (both.join(low, "a").where("b > a AND b <> low")
-            .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+            .select(F.col("b").alias("a"), F.col("low").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ and a bit count estimate the similarity of a pair after correcting for chance
 agreement. Surviving pairs are confirmed on their whole sets.
 
 Large buckets are never expanded into all pairs. Every member is first
-compared with one leader per bucket; members that are then connected need no
-further comparison. Only buckets that still hold several components are
-compared further, the members outside the leader's component against all, in
-blocks of bounded size.
+compared with one leader per bucket; members linked to it are connected and
+need no further comparison with each other. Only the members that are not
+linked to the leader are compared with the rest of the bucket, in blocks of
+bounded size and only until they are connected.
 """
 
 from __future__ import annotations
@@ -195,22 +195,23 @@ def near_duplicate_components(docs: DataFrame, words_each: int = 5, percent: int
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set")), "b")
         .mapInPandas(_confirm(percent), "a long, b long"))
 
-    first = connected_components(links)
-    label = F.coalesce("component", "id").alias("label")
-    labelled = (shared.where("size > 2").join(first, F.col("id") == F.col("node"), "left")
-                .select("band", "key", "id", "leader", "total", label))
-    at_leader = F.max(F.when(F.col("id") == F.col("leader"), F.col("label"))).alias("main")
-    open_buckets = (labelled.groupBy("band", "key").agg(at_leader, F.min("label").alias("low"), F.max("label").alias("high"))
-                    .where("low < high").select("band", "key", "main"))
+    # Members linked to the leader of their bucket are connected; buckets with others are compared further.
+    known = links.select("a", "b", F.lit(True).alias("linked"))
+    with_leader = F.coalesce("linked", F.lit(False)) | (F.col("id") == F.col("leader"))
+    labelled = (shared.where("size > 2").withColumns({"a": F.greatest("id", "leader"), "b": F.least("id", "leader")})
+                .join(known, ["a", "b"], "left")
+                .select("band", "key", "id", "leader", "total",
+                        F.when(with_leader, F.col("leader")).otherwise(F.col("id")).alias("label")))
+    open_buckets = labelled.where("label <> leader").select("band", "key").distinct()
     blocked = (labelled.join(open_buckets, ["band", "key"]).join(sets, "id")
                .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("total") / BLOCK_SHINGLES))))
     member = F.collect_list(F.struct("id", "label", "shingles"))
     everyone = blocked.groupBy("band", "key", "block").agg(member.alias("everyone")).drop("block")
-    rest = blocked.where("label <> main").groupBy("band", "key", "block").agg(member.alias("rest")).drop("block")
-    more = cut_lineage(rest.join(everyone, ["band", "key"]).select("rest", "everyone").mapInPandas(
-        _connect_blocks(percent), "a long, b long"))
+    rest = blocked.where("label <> leader").groupBy("band", "key", "block").agg(member.alias("rest")).drop("block")
+    more = rest.join(everyone, ["band", "key"]).select("rest", "everyone").mapInPandas(
+        _connect_blocks(percent), "a long, b long")
 
-    final = first if more.isEmpty() else connected_components(links.unionByName(more))
+    final = connected_components(links.unionByName(more))
     by_class = (classes.join(final, F.col("id") == F.col("node"), "left")
                 .select("key1", "key2", F.coalesce("component", "id").alias("component")))
     component = F.coalesce("component", "doc_id")
