@@ -26,7 +26,7 @@ BLOCK_WORDS = 100_000
 SHARD_LEVELS = 4  # 2 ** 4 output shards
 SEED = 17
 
-WORD_COUNT = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
+WORDS = r"[^\x20\x09-\x0D]++"
 
 
 def _log_factorial(n: Column) -> Column:
@@ -120,7 +120,8 @@ def mixing_plan(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_levels: i
     names the shard of every copy. NULL is a source of its own. The same rows
     give the same plan in any order and partitioning.
     """
-    sizes = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", WORD_COUNT.alias("size")))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
+    sizes = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.alias("size")))
     targets = cut_lineage(source_targets(sizes))
     placed = (sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
               .withColumn("block", F.pmod(F.xxhash64(F.lit(SEED), "doc_id"),

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -33,8 +34,9 @@ from salescast.sources.tables import scan_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Entries kept per task in each table of known results before it is emptied.
-KNOWN_RESULTS = 400_000
+# Encoded chunks that a Python worker remembers from task to task, by vocabulary; emptied when full.
+_KNOWN_CHUNKS: dict[int, dict[str, bytes]] = {}
+KNOWN_RESULTS = 600_000
 
 
 def model_path(folder: str | None = None) -> str:
@@ -77,7 +79,7 @@ class PieceTransducer:
         for p in self._halves:
             self._reach[p[:2]] = max(len(p), self._reach.get(p[:2], 0))
         self._chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-        self._known: dict[str, bytes] = {}
+        self._known = _KNOWN_CHUNKS.setdefault(zlib.crc32("\n".join(self.texts).encode()), {})
         self._byte_value = {i: b for b, i in enumerate(self.bytes)}
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
