@@ -24,7 +24,6 @@ from salescast.functions import (
     keyed_uniform,
     weekday_number,
 )
-from salescast.operators.joins import broadcast_if_small
 from salescast.operators.ranking import global_row_number
 
 DEFAULT_SEED = 42
@@ -32,8 +31,6 @@ DEFAULT_START_ID = 1000
 # Orders of one day are expanded in chunks of this size, so a day with a very
 # large plan is spread over many tasks instead of one.
 ORDER_CHUNK = 10000
-# Largest catalogue ranked per day by the product pool (days x products rows).
-POOL_MAX_PRODUCTS = 100_000
 
 
 def calendar_spine_for_years(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
@@ -129,14 +126,13 @@ def _indexed(dim: DataFrame, key: str, bounded: bool) -> DataFrame:
 
 
 def assign_customers_agents(orders: DataFrame, customers: DataFrame, agents: DataFrame,
-                            seed: int = DEFAULT_SEED, broadcast_agents: bool = True) -> DataFrame:
+                            seed: int = DEFAULT_SEED) -> DataFrame:
     """Give each order a customer and an agent, uniform with replacement.
 
     Customer number ``floor(u('customer') * C)`` of the customers sorted by
     id, agent likewise. Customers grow with the business, so their numbering
     is distributed and the lookup is a shuffle join on the number, which the
-    uniform draw spreads evenly; agents have a fixed upper count and are
-    broadcast.
+    uniform draw spreads evenly.
     """
     cust = _indexed(customers.select("customer_id"), "customer_id", bounded=False)
     agent = _indexed(agents.select("agent_id"), "agent_id", bounded=True)
@@ -148,8 +144,6 @@ def assign_customers_agents(orders: DataFrame, customers: DataFrame, agents: Dat
         F.floor(keyed_uniform(seed, "agent", F.col("order_id")) * n_agent).alias("a_idx"))
     with_customer = drawn.join(cust.withColumnRenamed("idx", "c_idx"), "c_idx")
     agent_lookup = agent.withColumnRenamed("idx", "a_idx")
-    if broadcast_agents:
-        agent_lookup = broadcast_if_small(agent_lookup)
     return with_customer.join(agent_lookup, "a_idx").select(
         "order_id", "order_date", "customer_id", "agent_id")
 
@@ -162,19 +156,16 @@ def allocate_products(orders: DataFrame, plan: DataFrame, products: DataFrame,
     ``u('product', day, product_id)`` (ties by id); the order at zero-based
     position ``j`` of the day receives the products with ``r div n_lines = j``.
     A day therefore has ``min(P, n_orders * n_lines)`` lines, no product twice,
-    and every line carries the day's quantity. The pool is the catalogue,
-    whose size is fixed by the data model (a few thousand products), so the
-    per-day ranking reads at most that many rows per day and is broadcast to
-    the days; with the usual plans every pooled product becomes a line.
+    and every line carries the day's quantity. The pool of each day is the
+    whole catalogue, whatever its size; with the usual plans every pooled
+    product becomes a line.
     With ``with_date`` the lines keep their order's date as ``order_date``.
     """
     # The day plan comes from one small generator row; spread it out before the per-day work.
     days = plan.where((F.col("n_orders") > 0) & (F.col("n_lines") > 0)).select(
         "day", "n_orders", "n_lines", "quantity").repartition("day")
     catalogue = products.select("product_id")
-    if catalogue.count() > POOL_MAX_PRODUCTS:
-        raise ValueError(f"the product pool holds at most {POOL_MAX_PRODUCTS} products per day")
-    pool = days.crossJoin(F.broadcast(catalogue))
+    pool = days.crossJoin(catalogue)
     u = keyed_uniform(seed, "product", F.col("day"), F.col("product_id"))
     rank = F.row_number().over(Window.partitionBy("day").orderBy(u, F.col("product_id"))) - 1
     ranked = (pool.withColumn("r", rank)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.functions import exact_ratio_2dp, month_key, weekday_number
-from salescast.operators.joins import broadcast_if_small
 from salescast.operators.orders import (
     daily_order_stats,
     dated_lines,
@@ -102,25 +101,20 @@ def clean_label(c) -> F.Column:
     return F.when(cleaned != "", cleaned)
 
 
-def category_daily_sales(headers: DataFrame, lines: DataFrame, products: DataFrame,
-                         broadcast_products: bool = True) -> DataFrame:
+def category_daily_sales(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Daily quantity per cleaned category; unknown products and blank categories are NULL.
 
     Lines are first summed per (product, day), so the category lookup sees one
-    row per product-day. The catalogue is broadcast when its size check
-    passes (it has a fixed upper size in the data model).
+    row per product-day.
     """
     per_product = product_daily_sales(headers, lines)
     catalogue = products.select("product_id", clean_label("category").alias("category"))
-    if broadcast_products:
-        catalogue = broadcast_if_small(catalogue)
     return (per_product.join(catalogue, "product_id", "left")
             .groupBy("category", "sale_date")
             .agg(F.sum("quantity").cast("bigint").alias("quantity")))
 
 
-def agent_monthly_sales(headers: DataFrame, lines: DataFrame, agents: DataFrame,
-                        broadcast_agents: bool = True) -> DataFrame:
+def agent_monthly_sales(headers: DataFrame, lines: DataFrame, agents: DataFrame) -> DataFrame:
     """Orders, line rows and quantity per (agent, month); the agent's team attached."""
     orders = order_facts(headers).where(F.col("order_date").isNotNull())
     per_order = orders.join(order_line_totals(lines), "order_id", "left")
@@ -129,8 +123,6 @@ def agent_monthly_sales(headers: DataFrame, lines: DataFrame, agents: DataFrame,
         F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"))
     teams = agents.select("agent_id", "team")
-    if broadcast_agents:
-        teams = broadcast_if_small(teams)
     return monthly.join(teams, "agent_id", "left").select(
         "agent_id", "year_month", "team", "orders", "lines", "quantity")
 

@@ -112,9 +112,9 @@ SELECT sale_date, quantity, CAST(isodow(sale_date) AS INT) AS weekday,
 FROM series"""
 
 
-def calendar_features(spark: SparkSession, data_dir: str, weekday: str = "iso") -> DataFrame:
-    """The daily series with weekday (``iso``, ``sunday1`` or ``monday0``), quarter, month, year."""
-    return feat.calendar_features(sales_series(spark, data_dir), "sale_date", weekday)
+def calendar_features(spark: SparkSession, data_dir: str, convention: str = "iso") -> DataFrame:
+    """The daily series with weekday by ``convention`` (``iso``, ``sunday1`` or ``monday0``), quarter, month, year."""
+    return feat.calendar_features(sales_series(spark, data_dir), "sale_date", convention)
 
 
 CYCLICAL_ENCODE_SQL = _SERIES_CTE + """

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 _COMMITS = "_commits"
 
 
-def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path``, replacing an earlier copy, and return the stored table."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and return that version.
+
+    Results returned earlier keep reading their own version, so a later run never breaks them.
+    """
+    version = write_versioned(df.sparkSession, path, {"table": df})
+    return read_versioned(df.sparkSession, path, "table", version)
 
 
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:

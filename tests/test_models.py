@@ -1,5 +1,6 @@
 """Settings parsing, forecasting and classification jobs: SQL where exact, laws otherwise."""
 
+import datetime
 import math
 
 import pytest
@@ -77,6 +78,24 @@ def test_store_forecast_accuracy(spark, tmp_path):
     assert rounds and all(1 <= r["rounds"] <= 1000 for r in rounds)
 
 
+def test_stores_with_little_or_no_history_are_forecast(spark, tmp_path):
+    # Made-up feed: stores with 0, 1, 9 and 300 days before the cutoff.
+    days = {"ST0": 0, "ST1": 1, "ST9": 9, "STX": 300}
+    stamp = datetime.datetime(2024, 2, 1)
+    rows = []
+    for code, history in days.items():
+        for back in range(-5, history):
+            day = datetime.date(2023, 12, 31) - datetime.timedelta(days=back)
+            rows.append((code, day.strftime("%d-%b-%y").upper(), str(100 + day.weekday()), stamp))
+    spark.createDataFrame(rows, "store_code string, day_text string, qty_text string, received_at timestamp").write.parquet(
+        str(tmp_path / "daily_feed.parquet"))
+    scored = forecast.store_forecast_early_stopping(spark, str(tmp_path), target=str(tmp_path / "out")).collect()
+    assert {c: sum(r["store_code"] == c for r in scored) for c in days} == dict.fromkeys(days, 5)
+    assert all(90 < r["prediction"] < 116 for r in scored)
+    rounds = {r["store_code"]: r["rounds"] for r in spark.read.parquet(str(tmp_path / "out" / "chosen_rounds")).collect()}
+    assert rounds["ST9"] < 1000
+
+
 def test_classifier_run_and_confusion(spark):
     folder = data_dir("sf0.01")
     scored = classify.case_classifier_run(spark, folder)

@@ -23,3 +23,11 @@ def test_ranks_from_zero_and_empty_input(spark):
     assert got == [(1, 0), (2, 1), (3, 2)]
     empty = spark.createDataFrame([], "k long")
     assert global_row_number(empty, ["k"]).count() == 0
+
+
+def test_ranks_survive_coalesce_and_union(spark):
+    df = spark.createDataFrame([(i * 7 % 101,) for i in range(101)], "k long").repartition(6)
+    ranked = global_row_number(df, ["k"], "idx", start=0)
+    expected = [(k, k) for k in range(101)]
+    assert sorted(map(tuple, ranked.coalesce(1).collect())) == expected
+    assert sorted(map(tuple, ranked.union(ranked).collect())) == sorted(expected * 2)

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from salescast.functions import parse_dd_mon_yy, whole_number
 from salescast.sources import csv, store
 
@@ -118,3 +119,20 @@ def test_clean_label_is_unicode_aware(spark):
     rows = [("  Iași ",), ("IAȘI",), ("iași",), ("Cluj  Napoca",), ("\tSOFA  BED ",), ("   ",), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "c string").select(clean_label("c")).collect()]
     assert got == ["iași", "iași", "iași", "cluj napoca", "sofa bed", None, None]
+
+
+def test_loading_a_feed_again_keeps_each_row_once(spark, tmp_path):
+    from salescast.plans.feed import daily_feed_load
+    first = daily_feed_load(spark, data_dir("sf0.001"), target=str(tmp_path))
+    again = daily_feed_load(spark, data_dir("sf0.001"), target=str(tmp_path))
+    assert again.count() == first.count() > 0
+    read = spark.read.parquet(f"{data_dir('sf0.001')}/daily_feed.parquet").count()
+    stored = [spark.read.parquet(str(p)).count() for p in tmp_path.glob("load=*/quarantine/v=2")]
+    assert stored == [read - again.count()]
+
+
+def test_earlier_results_stay_readable_after_a_later_run(spark, tmp_path):
+    from salescast.sources.store import materialize
+    first = materialize(spark.range(3), str(tmp_path / "t"))
+    materialize(spark.range(9), str(tmp_path / "t"))
+    assert first.count() == 3
