@@ -15,7 +15,6 @@ group of near copies never turns into all its pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ from salescast.sources.tables import scan_table
 THRESHOLD = 0.95
 LEAST_SHARDS, SHARD_ROWS = 8, 200_000
 QUERY_ROWS = 1024
+LEAST_PARTS, PART_ROWS = 4, 50_000
 FIRST_BEAM = 16
 AUDITED, LEAST_RECALL = 8, 0.99
 
@@ -39,7 +39,7 @@ def _build_index(group: pa.Table) -> pa.Table:
     matrix = group.column("unit").combine_chunks().flatten().to_numpy().reshape(group.num_rows, -1)
     graph = SmallWorldGraph.build(matrix)
     return pa.table({
-        "width": pa.array([matrix.shape[1]], pa.int32()), "ids": pa.array([group.column("vec_id").to_numpy().tobytes()]),
+        "shard": pa.array([group.column("shard")[0].as_py()], pa.int64()), "width": pa.array([matrix.shape[1]], pa.int32()), "ids": pa.array([group.column("vec_id").to_numpy().tobytes()]),
         "exact": pa.array([matrix.tobytes()]), "copies": pa.array([group.column("copies").to_numpy().tobytes()]),
         "graph": pa.array([graph.to_bytes()])})
 
@@ -88,22 +88,28 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
-def _query_shards(threshold: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, copies, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "copies", "query_ids"))
-                exact, queries = (np.frombuffer(row[c]).reshape(-1, row["width"]) for c in ("exact", "queries"))
-                query, vector = linked_pairs(SmallWorldGraph.from_bytes(row["graph"]), exact, queries, threshold)
+def _query_shard(threshold: float):
+    def run(indexes: pa.Table, asked: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), [], np.zeros(0, np.int64))]
+        for index in indexes.to_pylist():
+            ids, copies = (np.frombuffer(index[c], np.int64) for c in ("ids", "copies"))
+            exact, graph = np.frombuffer(index["exact"]).reshape(-1, index["width"]), SmallWorldGraph.from_bytes(index["graph"])
+            for block in asked.to_pylist():
+                if block["query_width"] != index["width"]:
+                    continue
+                query_ids = np.frombuffer(block["query_ids"], np.int64)
+                queries = np.frombuffer(block["queries"]).reshape(-1, index["width"])
+                query, vector = linked_pairs(graph, exact, queries, threshold)
                 other = query_ids[query] != ids[vector]
                 query, vector = query[other], vector[other]
                 links = np.bincount(query, weights=copies[vector], minlength=len(queries)).astype(np.int64)
                 some = np.flatnonzero(links)
                 kept = _spanning(query_ids[query], ids[vector])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.r_[query_ids[some], [x for x, _ in kept]].astype(np.int64)),
-                     pa.array([None] * len(some) + [y for _, y in kept], pa.int64()),
-                     pa.array(np.r_[links[some], np.zeros(len(kept), np.int64)])], ["a", "b", "links"])
+                found.append((np.r_[query_ids[some], [x for x, _ in kept]].astype(np.int64),
+                              [None] * len(some) + [y for _, y in kept], np.r_[links[some], np.zeros(len(kept), np.int64)]))
+        a, b, links = zip(*found)
+        return pa.table({"a": np.concatenate(a), "b": pa.array([y for part in b for y in part], pa.int64()),
+                         "links": np.concatenate(links)})
 
     return run
 
@@ -127,15 +133,20 @@ def embedding_components(vectors: DataFrame, threshold: float = THRESHOLD) -> Da
     usable = cut_lineage(usable)
     classes = cut_lineage(usable.groupBy("key1", "key2").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
     single = usable.join(classes.select(F.col("id").alias("vec_id"), "copies"), "vec_id")
-    shards = max(LEAST_SHARDS, math.ceil(classes.count() / SHARD_ROWS))
+    distinct = classes.count()
+    shards, parts = max(LEAST_SHARDS, math.ceil(distinct / SHARD_ROWS)), max(LEAST_PARTS, math.ceil(distinct / PART_ROWS))
     indexes = cut_lineage(
         single.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).groupBy("shard", "width")
-        .applyInArrow(_build_index, "width int, ids binary, exact binary, copies binary, graph binary"))
+        .applyInArrow(_build_index, "shard long, width int, ids binary, exact binary, copies binary, graph binary"))
     queries = cut_lineage(packed_blocks(single.withColumnRenamed("unit", "embedding"), QUERY_ROWS)
                           .toDF("query_width", "query_ids", "queries"))
-    found = cut_lineage(
-        indexes.crossJoin(queries).where("width = query_width").drop("query_width").repartition(8 * shards)
-        .mapInArrow(_query_shards(threshold), "a long, b long, links long"))
+    # Each shard meets the queries in parts, so no task holds them all.
+    placed = indexes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
+    asked = queries.withColumns({
+        "part": F.pmod(F.xxhash64("query_ids"), F.lit(parts)),
+        "shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>"))})
+    found = cut_lineage(placed.groupBy("shard", "part").cogroup(asked.groupBy("shard", "part")).applyInArrow(
+        _query_shard(threshold), "a long, b long, links long"))
 
     links = found.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     components = connected_components(found.where("b IS NOT NULL"))

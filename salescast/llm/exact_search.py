@@ -23,6 +23,7 @@ from salescast.session import ship_package
 from salescast.sources.tables import scan_table
 
 QUERY_ROWS, VECTOR_ROWS = 256, 4096
+PARTS = 64
 SEGMENTS = (4, 16)
 
 
@@ -90,7 +91,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
 
     asked = packed_blocks(whole(queries), QUERY_ROWS).toDF("query_width", "query_ids", "queries")
     stored = packed_blocks(whole(vectors), VECTOR_ROWS).toDF("width", "ids", "vectors")
-    found = (stored.crossJoin(asked).where("width = query_width").drop("query_width")
+    # Candidate blocks are spread over parts; every part gets all query blocks.
+    stored = stored.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(PARTS)).cast("int"))
+    asked = asked.withColumnRenamed("query_width", "width").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    found = (stored.join(asked, ["width", "part"]).drop("part")
              .mapInArrow(_search(k), "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
