@@ -20,7 +20,8 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,11 @@ from salescast.sources.tables import scan_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Encoded chunks that a Python worker remembers from task to task, by vocabulary; emptied when full.
-_KNOWN_CHUNKS: dict[int, dict[str, bytes]] = {}
+# What a Python worker remembers from task to task, by vocabulary: encoded chunks (emptied when full) and
+# which pieces may follow each other (the least used are forgotten).
+_REMEMBERED: dict[int, tuple[dict[str, bytes], Callable[[str, str], bool]]] = {}
 KNOWN_RESULTS = 600_000
+KNOWN_PAIRS = 300_000
 
 
 def model_path(folder: str | None = None) -> str:
@@ -79,8 +82,10 @@ class PieceTransducer:
         for p in self._halves:
             self._reach[p[:2]] = max(len(p), self._reach.get(p[:2], 0))
         self._chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-        self._known = _KNOWN_CHUNKS.setdefault(zlib.crc32("\n".join(self.texts).encode()), {})
+        self._known, self._finite = _REMEMBERED.setdefault(
+            zlib.crc32("\n".join(self.texts).encode()), ({}, lru_cache(KNOWN_PAIRS)(self._may_follow)))
         self._byte_value = {i: b for b, i in enumerate(self.bytes)}
+        self._is_byte = np.isin(np.arange(len(self.texts)), self.bytes)
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts whose merge completes ``piece``; none if merging its characters ends elsewhere."""
@@ -93,7 +98,7 @@ class PieceTransducer:
             parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
         return parts[0], parts[1]
 
-    def _finite(self, left: str, right: str) -> bool:
+    def _may_follow(self, left: str, right: str) -> bool:
         """Whether ``right`` may follow ``left``: no merge across their boundary came before those that made them.
 
         Merges are undone from the latest back, so each step compares one merge with its rival across the boundary.
@@ -154,22 +159,23 @@ class PieceTransducer:
         """Piece ids of ``text``; none for NULL and empty texts."""
         if not text:
             return np.zeros(0, np.int32)
-        known, out = self._known, []
-        for chunk in self._chunks.findall(SPACE + text.replace(" ", SPACE)):
-            ids = known.get(chunk)
-            if ids is None:
-                ids = self._ids(chunk)
-                if len(known) >= KNOWN_RESULTS:
-                    known.clear()
-                if len(chunk) <= 64:
-                    known[chunk] = ids
-            out.append(ids)
+        known = self._known
+        chunks = self._chunks.findall(SPACE + text.replace(" ", SPACE))
+        out = list(map(known.get, chunks))
+        if None in out:
+            for i, chunk in enumerate(chunks):
+                if out[i] is None:
+                    out[i] = known.get(chunk) or self._ids(chunk)
+                    if len(known) >= KNOWN_RESULTS:
+                        known.clear()
+                    if len(chunk) <= 64:
+                        known[chunk] = out[i]
         return np.frombuffer(b"".join(out), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``: pieces joined, byte pieces read as UTF-8, the leading space removed."""
-        ids = np.asarray(ids)
-        is_byte = np.isin(ids, self.bytes)
+        ids = np.asarray(ids, dtype=np.int32)
+        is_byte = self._is_byte[ids]
         texts, out, done = self.texts, [], 0
         ids = ids.tolist()
         ends = np.flatnonzero(np.diff(np.r_[False, is_byte, False])).tolist()
