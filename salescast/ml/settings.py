@@ -21,8 +21,9 @@ KNOWN_SETTINGS = ["algorithm", "auto_prep", "booster", "rounds", "max_depth", "l
 DEFAULTS = {"rounds": 1000, "max_depth": 3, "learning_rate": 0.01, "eval_metric": "mae",
             "early_stopping_rounds": None, "cutoff_date": "2024-01-01"}
 
-# Settings that are understood but have no counterpart in Spark's boosted trees.
-NOT_APPLIED = {"base_score"}
+# Settings that are understood but not applied: boosted trees start from the training mean, and the
+# daily models train on every day before the cutoff, which leaves none to decide when to stop.
+NOT_APPLIED = ["base_score", "early_stopping_rounds"]
 
 
 def parse_settings(settings: DataFrame) -> DataFrame:

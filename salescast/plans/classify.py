@@ -78,11 +78,14 @@ def prepare_features_auto(spark: SparkSession, data_dir: str,
     The preparation is fitted on the training cases and applied to all
     cases; the result holds case_id, target and the ten prepared features.
     Imputation runs when the model's auto_prep setting is on (the default).
+    Otherwise the scales come from the complete training cases and missing
+    values stay missing (NaN).
     """
     _, auto_prep, _ = _classifier_params(spark, data_dir, model_name)
     cases = scan_table(spark, data_dir, "class_cases")
     stages, column = classifier.preparation_stages(FEATURES, auto_prep, scale=True)
-    prep: PipelineModel = Pipeline(stages=stages).fit(cases.where(~_test_case("case_id")))
+    train = cases.where(~_test_case("case_id"))
+    prep: PipelineModel = Pipeline(stages=stages).fit(train if auto_prep else train.dropna(subset=FEATURES))
     values = vector_to_array(F.col(column))
     return prep.transform(cases).select("case_id", "target",
                                         *[values[i].alias(c) for i, c in enumerate(FEATURES)])

@@ -24,6 +24,7 @@ TABLE_COLUMNS = {
     "holdout_scores": ["run_id", "case_date", "actual", "prediction"],
     "weekday_means": ["series_id", "month_key", "mon", "tue", "wed", "thu", "fri", "sat", "sun"],
     "class_cases": ["case_id"] + [f"col_{i:02d}" for i in range(1, 11)] + ["target"],
+    "csv_exports": ["export_id", "layout", "line_no", "line_text"],
 }
 
 

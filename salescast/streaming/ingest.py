@@ -3,22 +3,25 @@
 * The feed is typed as in the batch load; rejected rows go to a quarantine
   through Spark's exactly-once file sink, and the latest report per store
   and day is kept by a streaming aggregation whose changed rows are merged
-  into the store-day table, rewriting only the sale months they touch.
+  into the store-day table, writing only the sale months they touch.
 * Order lines are appended to the line store by the file sink, whose
   metadata log makes every file count exactly once across restarts.
 * Order headers are merged into an order table keyed by ``order_id``,
-  rewriting only the blocks of ids a batch touches; merging a batch again
+  writing only the blocks of ids a batch touches; merging a batch again
   changes nothing.
+* Sales per agent and month are summed from a table of order totals that
+  headers and lines keep current.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions import month_key
+from salescast.plans.breakdowns import AGENT_MONTHLY_SALES_SQL
 from salescast.sources import feed, store
 from salescast.streaming.common import checkpoint, run_until_drained, stream_root, table_stream
 
@@ -27,12 +30,6 @@ _KEYS = ["store_code", "sale_date"]
 ORDER_LINE_APPEND_RESTARTABLE_SQL = "SELECT product_id, order_id, quantity, added_at FROM order_lines"
 
 
-def _merge_latest(spark: SparkSession, path: str, changed: DataFrame) -> None:
-    """Merge changed store days into the store-day table, partitioned by sale month."""
-    store.merge_into_partitions(spark, path, changed.withColumn("month", month_key("sale_date")),
-                                _KEYS, "month")
-
-
 def stream_daily_feed_ingest(spark: SparkSession, data_dir: str, target: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the feed as a stream: quarantine bad rows, keep the latest quantity per store and day."""
@@ -42,20 +39,17 @@ def stream_daily_feed_ingest(spark: SparkSession, data_dir: str, target: str | N
                   .option("path", posixpath.join(root, "quarantine"))
                   .option("checkpointLocation", checkpoint(root, "checkpoint_quarantine"))
                   .trigger(availableNow=True).start())
-    latest = feed.latest_store_days(feed.valid_feed(checked))
+    latest = feed.latest_store_days(feed.valid_feed(checked)).withColumn("month", month_key("sale_date"))
     table = posixpath.join(root, "store_days")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _merge_latest(spark, table, batch)
+        store.merge_into_partitions(spark, table, batch, _KEYS, "month", batch_id + 1)
 
     query = (latest.writeStream.foreachBatch(write).outputMode("update")
              .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(quarantine)
     run_until_drained(query)
-    if not store.path_exists(spark, table):
-        return spark.createDataFrame([], "store_code string, sale_date date, quantity bigint, "
-                                         "received_at timestamp_ntz")
-    return spark.read.parquet(table).drop("month")
+    return store.read_partitions(spark, table, latest.schema, "month").drop("month")
 
 
 def order_line_append_restartable(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -75,18 +69,23 @@ def order_line_append_restartable(spark: SparkSession, data_dir: str, target: st
 ORDER_BLOCK = 100_000
 
 
-def merge_headers(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Merge a batch of header rows into the order table at ``path``, in place by ``order_id``.
+def order_block(order_id: str = "order_id") -> Column:
+    """The storage partition of an order."""
+    return F.call_function("div", F.col(order_id), F.lit(ORDER_BLOCK)).cast("long")
+
+
+def merge_headers(spark: SparkSession, path: str, batch: DataFrame, version: int) -> None:
+    """Merge a batch of header rows into the order table at ``path``, by ``order_id``.
 
     Within a batch one row per order is kept (the largest, so the choice is
     repeatable); it replaces the order's current row. Only the id blocks the
-    batch touches are rewritten.
+    batch touches are written.
     """
     values = [c for c in batch.columns if c != "order_id"]
     incoming = (batch.groupBy("order_id").agg(F.max(F.struct(*values)).alias("row"))
                 .select("order_id", *[F.col(f"row.{c}").alias(c) for c in values])
-                .withColumn("block", F.call_function("div", F.col("order_id"), F.lit(ORDER_BLOCK))))
-    store.merge_into_partitions(spark, path, incoming, ["order_id"], "block")
+                .withColumn("block", order_block()))
+    store.merge_into_partitions(spark, path, incoming, ["order_id"], "block", version)
 
 
 def order_header_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -97,14 +96,53 @@ def order_header_upsert(spark: SparkSession, data_dir: str, target: str | None =
     table = posixpath.join(root, "orders")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_headers(spark, table, batch)
+        merge_headers(spark, table, batch, batch_id + 1)
 
     query = (headers.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(query)
-    if not store.path_exists(spark, table):
-        return spark.createDataFrame([], headers.schema)
-    return spark.read.parquet(table).drop("block")
+    stored = headers.withColumn("block", order_block()).schema
+    return store.read_partitions(spark, table, stored, "block").drop("block")
+
+
+STREAM_AGENT_MONTHLY_SALES_SQL = f"SELECT agent_id, year_month, orders, lines, quantity FROM ({AGENT_MONTHLY_SALES_SQL})"
+
+
+def stream_agent_monthly_sales(spark: SparkSession, data_dir: str, target: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Orders, line rows and quantity per sales agent and month, kept current from streamed headers and lines.
+
+    Both streams feed one running total per order: earliest date, largest
+    agent id, lines and quantity. The totals that a batch changes are merged
+    into a table of orders. Agents and months are summed from that table, so an
+    order whose agent or month changes leaves its former group, and lines count
+    whether they come before or after their order.
+    """
+    root = stream_root(spark, "agent_monthly_sales", data_dir, target)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    headers = table_stream(spark, data_dir, "order_headers", max_files_per_trigger).select(
+        "order_id", "order_date", "agent_id", F.lit(0).cast("long").alias("lines"),
+        F.lit(None).cast("long").alias("quantity"))
+    lines = table_stream(spark, data_dir, "order_lines", max_files_per_trigger).select(
+        "order_id", F.lit(None).cast("date").alias("order_date"), F.lit(None).cast("long").alias("agent_id"),
+        F.lit(1).cast("long").alias("lines"), "quantity")
+    orders = (headers.unionByName(lines).groupBy("order_id")
+              .agg(F.min("order_date").alias("order_date"), F.max("agent_id").alias("agent_id"),
+                   F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"))
+              .withColumn("block", order_block()))
+    table = posixpath.join(root, "orders")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.merge_into_partitions(spark, table, batch, ["order_id"], "block", batch_id + 1)
+
+    query = (orders.writeStream.foreachBatch(write).outputMode("update")
+             .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
+    run_until_drained(query)
+    dated = store.read_partitions(spark, table, orders.schema, "block").where(F.col("order_date").isNotNull())
+    return dated.groupBy("agent_id", month_key("order_date").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"))
 
 
 def _feed_sql():

@@ -8,9 +8,12 @@ landings.
 import datetime as dt
 import os
 
+import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from conftest import rows_of_duck, rows_of_spark
 from salescast.plans import daily
 from salescast.sources import feed as feed_ops
 from salescast.streaming import daily_sales, ingest, late_lines, watermarked
@@ -137,3 +140,34 @@ def test_score_stream_matches_batch_scoring(spark, tmp_path):
     model = registry.load_model(os.path.join(target, "models"), "sales_forecast_fast")
     batch = regression.predict(model, feat.calendar_features(series, "sale_date", "iso"), "sale_date", "quantity")
     assert rows_of_spark(scored) == rows_of_spark(batch)
+
+
+def test_agent_months_equal_batch(spark, tmp_path):
+    landing, target, result = _run_batches(spark, tmp_path, ingest.stream_agent_monthly_sales)
+    con = duckdb.connect()
+    for name in ("order_headers", "order_lines"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{landing}/{name}.parquet/*.parquet')")
+    con.execute("CREATE TABLE agents (agent_id BIGINT, team VARCHAR)")
+    expected = rows_of_duck(con, ingest.STREAM_AGENT_MONTHLY_SALES_SQL)
+    assert rows_of_spark(result) == expected
+    assert rows_of_spark(ingest.stream_agent_monthly_sales(spark, landing, target=target)) == expected
+
+
+def test_merge_stopped_before_its_commit_loses_nothing(spark, tmp_path, monkeypatch):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "state")
+    _land(spark, landing, "order_headers", HEADER_BATCHES[0], HEADERS, 0)
+    before = rows_of_spark(ingest.order_header_upsert(spark, landing, target=target))
+    _land(spark, landing, "order_headers", HEADER_BATCHES[1], HEADERS, 1)
+
+    def stop(*args):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest.store, "commit_version", stop)
+        with pytest.raises(StreamingQueryException):
+            ingest.order_header_upsert(spark, landing, target=target)
+    schema = spark.read.parquet(os.path.join(landing, "order_headers.parquet")).withColumn("block", ingest.order_block()).schema
+    stored = ingest.store.read_partitions(spark, os.path.join(target, "orders"), schema, "block").drop("block")
+    assert rows_of_spark(stored) == before
+    after = ingest.order_header_upsert(spark, landing, target=target)
+    assert sorted(r["order_id"] for r in after.collect()) == [2, 4, 6, 8, 10]
