@@ -9,6 +9,10 @@ The posterior of each language multiplies
 * a prior of the host. Host counts are smoothed towards those of its address
   suffix and these towards all texts, so a host with few pages leans on the
   suffix and a large one on itself. All counts are grouped aggregations.
+
+Any other language, and text in none, is a class of its own. It explains a text
+as well as the counts of a language explain one half-way between its own texts
+and those of the nearest other language, so it wins what lies further off.
 """
 
 from __future__ import annotations
@@ -30,9 +34,11 @@ DECLARED_RIGHT = 0.9  # chance that a declared language is the text's
 HOST_WEIGHT = 10.0  # texts that the wider prior counts for in a narrower one
 COUNTED_TRIGRAMS = 50  # trigrams overlap, so a text's evidence stops growing here
 LEAST_PROBABILITY = 0.5
+OTHER_SHARE = 0.01  # of texts in no known language, before their evidence
 _BUCKETS_LOG2 = 13
 
 _FOLDED = np.arange(256, dtype=np.uint32)
+_FOLDED[:65] = _FOLDED[91:97] = _FOLDED[123:128] = 32  # digits and punctuation only end words
 _FOLDED[65:91] += 32
 _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -86,13 +92,25 @@ def _best(scores: Column, languages: Sequence[str]) -> Column:
     return F.element_at(F.array(*map(F.lit, languages)), F.array_position(scores, F.array_max(scores)).cast("int"))
 
 
+def _bounds(scored: DataFrame, languages: Sequence[str]) -> list[float]:
+    """Mean log likelihood per trigram and language below which a text is rather in no known language."""
+    counted = F.least("trigrams", F.lit(COUNTED_TRIGRAMS))
+    means = [F.avg(F.col("text_log")[i] / counted) for i in range(len(languages))]
+    rows = (scored.where((F.col("trigrams") > 0) & (F.col("declared") == _best(F.col("text_log"), languages)))
+            .groupBy("declared").agg(F.array(*means).alias("means")).collect())  # one row per language
+    typical, by_chance = {row["declared"]: row["means"] for row in rows}, -_BUCKETS_LOG2 * math.log(2)
+    return [(typical[name][i] + max([m[i] for other, m in typical.items() if other != name], default=by_chance)) / 2
+            if name in typical else by_chance for i, name in enumerate(languages)]
+
+
 def identify_languages(records: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
     """Add ``language``, ``probability`` and ``accepted`` to ``records`` and drop their ``text``.
 
     ``records`` hold ``text``, ``declared`` (a language code), ``host`` and
     ``suffix`` beside any key columns; each may be NULL and then says nothing.
     A record is accepted when its text has letters and one language reaches
-    half of the probability. Texts without a trigram are judged by their
+    half of the probability, against the others and against no known language
+    at all; ``language`` is the likeliest known one in any case. Texts without a trigram are judged by their
     declaration and host alone, and rejected.
     """
     ship_package(records.sparkSession)
@@ -128,8 +146,12 @@ def identify_languages(records: DataFrame, languages: Sequence[str] = LANGUAGES)
     said = F.array(*[F.when(F.col("declared") == name, math.log(DECLARED_RIGHT)).when(
         F.col("declared").isin(*languages), math.log((1 - DECLARED_RIGHT) / (len(languages) - 1))).otherwise(0.0) for name in languages])
     total = F.zip_with(F.zip_with("text_log", said, lambda a, b: a + b), F.coalesce("prior", flat), lambda a, p: a + F.log(p))
+    bound = F.element_at(F.array(*map(F.lit, _bounds(scored, languages))), F.array_position("text_log", F.array_max("text_log")).cast("int"))
+    foreign = (F.when(F.col("declared").isin(*languages), math.log(1 - DECLARED_RIGHT))
+               .when(F.col("declared") != "", math.log(DECLARED_RIGHT / (1 - DECLARED_RIGHT))).otherwise(0.0))
+    other = F.least("trigrams", F.lit(COUNTED_TRIGRAMS)) * bound + foreign + math.log(OTHER_SHARE)
     top = F.array_max("log_posterior")
-    chance = 1 / F.aggregate("log_posterior", F.lit(0.0), lambda s, x: s + F.exp(x - top))
+    chance = 1 / F.aggregate("log_posterior", F.exp(other - top), lambda s, x: s + F.exp(x - top))
     return (scored.join(priors, F.col("suffix").eqNullSafe(F.col("of_suffix")) & F.col("host").eqNullSafe(F.col("of_host")), "left")
             .withColumn("log_posterior", total)
             .withColumn("language", _best(F.col("log_posterior"), languages)).withColumn("probability", chance)

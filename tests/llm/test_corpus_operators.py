@@ -205,6 +205,28 @@ def test_languages_use_text_declaration_and_host(spark):
     assert kept.columns == table.columns and kept.count() == 42
 
 
+def test_texts_in_other_languages_are_rejected(spark):
+    known = {
+        "en": "all human beings are born free and equal in dignity and rights they are endowed with reason and conscience",
+        "de": "alle Menschen sind frei und gleich an Würde und Rechten geboren sie sind mit Vernunft und Gewissen begabt",
+        "es": "todos los seres humanos nacen libres e iguales en dignidad y derechos y dotados como están de razón y conciencia",
+        "fr": "tous les êtres humains naissent libres et égaux en dignité et en droits ils sont doués de raison et de conscience"}
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.sample(text.split(), 15)), lang, "h", 0, "", "")
+            for i, (lang, text) in enumerate(list(known.items()) * 20)]
+    foreign = ["Il gatto dorme sul divano mentre la nonna prepara la cena per tutta la famiglia.",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+               "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+               "人人生而自由,在尊严和权利上一律平等。", "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar.",
+               "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=200))]  # made up, encodes nothing
+    rows += [(100 + i, text, declared, "h", 0, "", "") for i, (text, declared) in enumerate(itertools.product(foreign, [None, "es"]))]
+    table = spark.createDataFrame(rows, DOCS)
+    got = by_id(identify_languages(document_records(table)))
+    assert all(r.accepted == (i < 100) for i, r in got.items())
+    assert all(got[i].language == rows[i][2] for i in range(80))
+    assert {r.doc_id for r in in_known_languages(table).collect()} == set(range(80))
+
+
 def test_licences_are_matched_and_inherited(spark):
     files = [("p/LICENSE", "Released under the MIT License."), ("p/src/a.py", "x = 1"), ("p/src/deep/b.py", None),
              ("p/src/c.py", "Licensed under the Apache License, Version 2.0.\nlong text follows " + "word " * 50),
