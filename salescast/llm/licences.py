@@ -37,13 +37,14 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     return texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def scan_licences(files: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
-    """``(path, licence, cosine, inherited_from)`` per distinct path of ``files`` (``path``, ``text``).
+def scan_licences(files: DataFrame, templates: dict[str, str] | None = None, key: str = "path") -> DataFrame:
+    """The distinct rows of ``files`` (``path``, ``text``) without their text, with ``licence``, ``cosine`` and ``inherited_from``.
 
-    ``licence`` is NULL where neither the file nor a directory above it has a
-    recognised notice; ``inherited_from`` is NULL for a file's own notice. The
-    best match wins, then the first name. NULL and empty texts have no notice;
-    rows without a path are left out.
+    ``key`` names the column that tells files apart; files may then share a
+    path, which only serves to inherit. ``licence`` is NULL where neither the
+    file nor a directory above it has a recognised notice; ``inherited_from`` is
+    NULL for a file's own notice. The best match wins, then the first name. NULL
+    and empty texts have no notice; rows without a key are left out.
     """
     spark = files.sparkSession
     known = spark.createDataFrame(list((templates or TEMPLATES).items()), "licence string, notice string")
@@ -55,37 +56,40 @@ def scan_licences(files: DataFrame, templates: dict[str, str] | None = None) ->
     model = weighted.join(lengths, "licence").select("term", "licence", "idf", (F.col("weight") / F.col("length")).alias("share"))
 
     rare = F.log(F.lit(1.0 + number)) + 1  # of terms that no template has
-    sentences = (files.where(F.col("path").isNotNull() & F.col("text").rlike(_CUE))
+    sentences = (files.where(F.col(key).isNotNull() & F.col("text").rlike(_CUE))
                  .withColumn("words", F.regexp_count("text", F.lit(r"\S++")))
-                 .select("path", "words", F.posexplode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("place", "notice"))
+                 .select(F.col(key).alias("file"), "words", F.posexplode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("place", "notice"))
                  .where(F.col("notice").rlike(_CUE)))
-    found = _term_counts(sentences, "path", "words", "place").join(F.broadcast(rarity), "term", "left")
+    found = _term_counts(sentences, "file", "words", "place").join(F.broadcast(rarity), "term", "left")
     weight = F.col("tf") * F.coalesce("idf", rare)
-    norms = found.groupBy("path", "words", "place").agg(F.sqrt(F.sum(weight ** 2)).alias("norm"), F.sum("tf").alias("size"))
-    products = (found.join(F.broadcast(model.drop("idf")), "term").groupBy("path", "words", "place", "licence")
+    norms = found.groupBy("file", "words", "place").agg(F.sqrt(F.sum(weight ** 2)).alias("norm"), F.sum("tf").alias("size"))
+    products = (found.join(F.broadcast(model.drop("idf")), "term").groupBy("file", "words", "place", "licence")
                 .agg(F.sum(weight * F.col("share")).alias("product")))
     best = F.max_by(F.struct("licence", "cosine", "size", "words"), F.struct("cosine", F.hash("licence")))
-    own = (products.join(norms, ["path", "words", "place"]).withColumn("cosine", F.col("product") / F.col("norm"))
-           .where(F.col("cosine") >= LEAST_COSINE).groupBy("path").agg(best.alias("own")))
+    own = (products.join(norms, ["file", "words", "place"]).withColumn("cosine", F.col("product") / F.col("norm"))
+           .where(F.col("cosine") >= LEAST_COSINE).groupBy("file").agg(best.alias("own")))
 
     directory = F.regexp_replace("path", r"/[^/]*$", "")
     named = F.col("path").rlike(r"(?i)/(licen[cs]e|copying|notice)[^/]*$")
-    spoken = (own.where(named | (F.col("own.size") >= NOTICE_SHARE * F.col("own.words"))).withColumn("directory", directory)
-              .groupBy("directory").agg(F.max_by("own.licence", F.struct("own.cosine", "path")).alias("above")))
-    paths = files.where("path IS NOT NULL").select("path").distinct().join(own, "path", "left")
+    paths = (files.where(F.col(key).isNotNull()).drop("text").distinct()
+             .join(own, F.col(key) == F.col("file"), "left").drop("file"))
+    spoken = (paths.where("path IS NOT NULL AND own IS NOT NULL")
+              .where(named | (F.col("own.size") >= NOTICE_SHARE * F.col("own.words"))).withColumn("directory", directory)
+              .groupBy("directory").agg(F.max_by("own.licence", F.struct("own.cosine", "path", F.hash("own.licence"))).alias("above")))
     ancestors = (paths.where("own IS NULL").select(directory.alias("of")).distinct()
                  .select("of", F.explode(F.transform(F.sequence(F.lit(1), F.size(F.split("of", "/"))),
                                                      lambda n: F.array_join(F.slice(F.split("of", "/"), 1, n), "/"))).alias("directory")))
     nearest = (ancestors.join(spoken, "directory").groupBy("of")
                .agg(F.max_by(F.struct("above", "directory"), F.length("directory")).alias("nearest")))
     return (paths.withColumn("of", directory).join(nearest, "of", "left")
-            .select("path", F.coalesce("own.licence", "nearest.above").alias("licence"), F.col("own.cosine").alias("cosine"),
+            .select(*[c for c in files.columns if c != "text"], F.coalesce("own.licence", "nearest.above").alias("licence"),
+                    F.col("own.cosine").alias("cosine"),
                     F.when(F.col("own").isNull(), F.col("nearest.directory")).alias("inherited_from")))
 
 
 def page_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence of every web page, with its address as the path."""
-    pages = scan_table(spark, data_dir, "pages", ["url", "html"])
-    visible = F.regexp_replace("html", r"(?is)<(script|style|nav|footer)\b.*?</\1>|<[^>]*>", "\n")
+    """Licence of every web page; pages inherit along their addresses."""
+    pages = scan_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    visible = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", "\n")
     path = F.regexp_replace(F.regexp_extract("url", r"^[^:]+://([^?#]*)", 1), "/$", "")
-    return scan_licences(pages.select(path.alias("path"), visible.alias("text")))
+    return scan_licences(pages.select("page_id", F.nullif(path, F.lit("")).alias("path"), visible.alias("text")), key="page_id")

@@ -17,7 +17,7 @@ from salescast.llm.components import connected_components
 from salescast.llm.embedding_links import embedding_components
 from salescast.llm.exact_search import top_k
 from salescast.llm.languages import document_records, identify_languages, in_known_languages
-from salescast.llm.licences import scan_licences
+from salescast.llm.licences import page_licences, scan_licences
 from salescast.llm.likelihood import score_documents
 from salescast.llm.mixing import mixed_documents, mixing_plan
 from salescast.llm.near_duplicates import near_duplicate_components
@@ -237,6 +237,15 @@ def test_licences_are_matched_and_inherited(spark):
         "p/src/c.py": ("Apache-2.0", None), "q/d.py": (None, None)}
 
 
+def test_pages_at_one_address_keep_their_own_licences(spark, tmp_path):
+    pages = [(1, "https://a.example/x?page=1", "<p>Released under the MIT License.</p>"),
+             (2, "https://a.example/x?page=2", "<p>text</p><footer>Licensed under CC BY-NC 4.0.</footer>"),
+             (3, "https://b.example/x", "<p>text</p>"), (4, None, "<p>Released under the MIT License.</p>")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = by_id(page_licences(spark, str(tmp_path)), "page_id")
+    assert {i: r.licence for i, r in got.items()} == {1: "MIT", 2: "CC-BY-NC-4.0", 3: None, 4: "MIT"}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
