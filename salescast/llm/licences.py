@@ -1,7 +1,9 @@
 """Licence of web pages and files from their notices, inherited down the directory tree.
 
-Sentences that speak of licences, permission or copyright are compared with
-notice templates by the cosine of their TF-IDF vectors. Only terms that occur
+Lines, sentences, paragraphs and whole texts that speak of licences, permission
+or copyright are compared with the usual notices and the full licence texts by
+the cosine of their TF-IDF vectors; line ends and comment marks do not matter.
+Only terms that occur
 are stored, one row each, and the template terms are a small constant table.
 A file whose text is mostly its notice is a licence file and speaks for its
 directory. Files without a notice take that of their nearest ancestor
@@ -10,25 +12,74 @@ directory, found by joining the directories above them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.sources.tables import scan_table
 
-# Usual short notices, by licence.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0, the Creative Commons Attribution License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
-}
+_GNU = {"GPL": ("GNU General Public License", ("1.0", "2.0", "3.0")), "AGPL": ("GNU Affero General Public License", ("3.0",)),
+        "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0"))}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_NOTICES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+                   "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-1.0", "Released under CC0 1.0."),
+    ("EPL-1.0", "Made available under the terms of the Eclipse Public License v1.0."),
+    ("EPL-2.0", "Made available under the terms of the Eclipse Public License 2.0."),
+    ("ISC", "Released under the ISC License."),
+    ("LGPL-2.0", "Licensed under the GNU Library General Public License, version 2."),
+    ("MIT", "Released under the MIT License."),
+    ("MPL-1.1", "This file is subject to the terms of the Mozilla Public License, version 1.1."),
+    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "Released under the Unlicense."),
+    ("Zlib", "Released under the zlib License."),
+]
 LEAST_COSINE = 0.6
+LONG_NOTICE, LEAST_LONG_COSINE = 60, 0.9  # terms from which common words alone make texts similar
 NOTICE_SHARE = 0.5  # of a licence file's words
 _CUE = r"(?i)licen[cs]e|permi(t|ssion)|copyright"
 _TERMS = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+_MARKS = r"(?m)^[ \t]*+(?:(?://|/\*|\*|#|;|--|%)[/*#;%-]*+)?[ \t]*+|[ \t\r]++$"  # comment marks and margins
+
+
+def notice_templates() -> list[tuple[str, str]]:
+    """``(licence, notice)``: short notices, file headers, SPDX lines and full texts of the common licences."""
+    found = list(_NOTICES)
+    for family, (name, versions) in _GNU.items():
+        for version in versions:
+            licence, short = f"{family}-{version}", version.removesuffix(".0")
+            found += [(licence, f"This work is licensed under the {name}, version {short}."), (licence, f"Licensed under the {family}v{short}."),
+                      (licence, f"This program is free software; you can redistribute it and/or modify it under the terms of the {name} as "
+                                f"published by the Free Software Foundation; either version {short} of the License, or (at your option) any later version."),
+                      *[(licence, f"SPDX-License-Identifier: {licence}-{which}") for which in ("only", "or-later")]]
+    for code, name in _CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            found += [(f"CC-{code}-{version}", f"Licensed under CC {code} {version}."),
+                      (f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {name} {version} International License.")]
+    texts = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+             for file in resources.files("salescast.llm").joinpath("licence_texts").iterdir()]
+    names = sorted({licence for licence, _ in found + texts})
+    return found + [(name, f"SPDX-License-Identifier: {name}") for name in names] + texts
+
+
+def _passages(text: str) -> Column:
+    """The distinct lines, sentences and paragraphs of a text that may be notices, all such paragraphs together and the whole text."""
+    plain = F.regexp_replace(text, _MARKS, "")
+    paragraphs = F.filter(F.split(plain, r"\n{2,}"), lambda x: x.rlike(_CUE))
+    several = F.concat(F.split(plain, r"\n"), F.split(plain, r"(?<=[.!?])\s+|\n{2,}"), paragraphs,
+                       F.array(F.array_join(paragraphs, "\n"), plain))
+    return F.array_distinct(F.transform(F.filter(several, lambda x: x.rlike(_CUE)), lambda x: F.trim(F.regexp_replace(x, r"\s+", " "))))
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
@@ -37,7 +88,7 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     return texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def scan_licences(files: DataFrame, templates: dict[str, str] | None = None, key: str = "path") -> DataFrame:
+def scan_licences(files: DataFrame, templates: Sequence[tuple[str, str]] | None = None, key: str = "path") -> DataFrame:
     """The distinct rows of ``files`` (``path``, ``text``) without their text, with ``licence``, ``cosine`` and ``inherited_from``.
 
     ``key`` names the column that tells files apart; files may then share a
@@ -47,27 +98,29 @@ def scan_licences(files: DataFrame, templates: dict[str, str] | None = None, key
     and empty texts have no notice; rows without a key are left out.
     """
     spark = files.sparkSession
-    known = spark.createDataFrame(list((templates or TEMPLATES).items()), "licence string, notice string")
-    number = len(templates or TEMPLATES)
-    wanted = _term_counts(known, "licence")
+    notices = [(i, *notice) for i, notice in enumerate(templates or notice_templates())]
+    known = spark.createDataFrame(notices, "template int, licence string, notice string")
+    number = len(notices)
+    wanted = _term_counts(known, "template", "licence")
     rarity = wanted.groupBy("term").agg((F.log((1 + number) / (1 + F.count(F.lit(1)))) + 1).alias("idf"))
     weighted = wanted.join(rarity, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    lengths = weighted.groupBy("licence").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    model = weighted.join(lengths, "licence").select("term", "licence", "idf", (F.col("weight") / F.col("length")).alias("share"))
+    lengths = weighted.groupBy("template").agg(
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
+        F.when(F.sum("tf") < LONG_NOTICE, LEAST_COSINE).otherwise(LEAST_LONG_COSINE).alias("least"))
+    model = weighted.join(lengths, "template").select("term", "template", "licence", "least", (F.col("weight") / F.col("length")).alias("share"))
 
     rare = F.log(F.lit(1.0 + number)) + 1  # of terms that no template has
-    sentences = (files.where(F.col(key).isNotNull() & F.col("text").rlike(_CUE))
-                 .withColumn("words", F.regexp_count("text", F.lit(r"\S++")))
-                 .select(F.col(key).alias("file"), "words", F.posexplode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("place", "notice"))
-                 .where(F.col("notice").rlike(_CUE)))
-    found = _term_counts(sentences, "file", "words", "place").join(F.broadcast(rarity), "term", "left")
+    passages = (files.where(F.col(key).isNotNull() & F.col("text").rlike(_CUE))
+                .withColumn("words", F.regexp_count("text", F.lit(r"\S++")))
+                .select(F.col(key).alias("file"), "words", F.posexplode(_passages("text")).alias("place", "notice")))
+    found = _term_counts(passages, "file", "words", "place").join(F.broadcast(rarity), "term", "left")
     weight = F.col("tf") * F.coalesce("idf", rare)
     norms = found.groupBy("file", "words", "place").agg(F.sqrt(F.sum(weight ** 2)).alias("norm"), F.sum("tf").alias("size"))
-    products = (found.join(F.broadcast(model.drop("idf")), "term").groupBy("file", "words", "place", "licence")
+    products = (found.join(F.broadcast(model), "term").groupBy("file", "words", "place", "template", "licence", "least")
                 .agg(F.sum(weight * F.col("share")).alias("product")))
     best = F.max_by(F.struct("licence", "cosine", "size", "words"), F.struct("cosine", F.hash("licence")))
     own = (products.join(norms, ["file", "words", "place"]).withColumn("cosine", F.col("product") / F.col("norm"))
-           .where(F.col("cosine") >= LEAST_COSINE).groupBy("file").agg(best.alias("own")))
+           .where(F.col("cosine") >= F.col("least")).groupBy("file").agg(best.alias("own")))
 
     directory = F.regexp_replace("path", r"/[^/]*$", "")
     named = F.col("path").rlike(r"(?i)/(licen[cs]e|copying|notice)[^/]*$")
@@ -90,6 +143,7 @@ def scan_licences(files: DataFrame, templates: dict[str, str] | None = None, key
 def page_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence of every web page; pages inherit along their addresses."""
     pages = scan_table(spark, data_dir, "pages", ["page_id", "url", "html"])
-    visible = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", "\n")
+    inline = F.regexp_replace("html", r"(?i)</?(?:a|abbr|b|cite|code|em|i|small|span|strong|u)\b[^>]*>", "")
+    visible = F.regexp_replace(inline, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", "\n\n")
     path = F.regexp_replace(F.regexp_extract("url", r"^[^:]+://([^?#]*)", 1), "/$", "")
     return scan_licences(pages.select("page_id", F.nullif(path, F.lit("")).alias("path"), visible.alias("text")), key="page_id")

@@ -17,7 +17,7 @@ from salescast.llm.components import connected_components
 from salescast.llm.embedding_links import embedding_components
 from salescast.llm.exact_search import top_k
 from salescast.llm.languages import document_records, identify_languages, in_known_languages
-from salescast.llm.licences import page_licences, scan_licences
+from salescast.llm.licences import notice_templates, page_licences, scan_licences
 from salescast.llm.likelihood import score_documents
 from salescast.llm.mixing import mixed_documents, mixing_plan
 from salescast.llm.near_duplicates import near_duplicate_components
@@ -237,6 +237,30 @@ def test_licences_are_matched_and_inherited(spark):
         "p/src/c.py": ("Apache-2.0", None), "q/d.py": (None, None)}
 
 
+def test_headers_and_full_texts_of_each_version_are_told_apart(spark):
+    gnu = """/*
+ * Copyright (C) 2020 A. Author
+ *
+ * This {kind} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {name}General Public
+ * License as published by the Free Software Foundation; either
+ * version {version} of the License, or (at your option) any later version.
+ */
+int x;"""
+    texts = {name: text for name, text in notice_templates() if len(text) > 500}
+    files = {
+        "GPL-2.0": gnu.format(kind="program", name="", version="2"), "GPL-3.0": gnu.format(kind="program", name="", version="3"),
+        "LGPL-2.1": gnu.format(kind="library", name="Lesser ", version="2.1"), "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
+        "CC-BY-SA-4.0": "text\nLicensed under CC BY-SA 4.0.\ntext", "CC-BY-ND-3.0": "Licensed under CC BY-ND 3.0.",
+        "BSD-3-Clause": "# Copyright (c) 2020, A. Author\n" + "".join(f"# {x}\n" for x in texts["BSD-3-Clause"].splitlines()) + "\nimport os\n" * 40,
+        "MIT": "Copyright (c) 2020 A. Author\n\n" + texts["MIT"], "Apache-2.0": texts["Apache-2.0"], "MPL-2.0": texts["MPL-2.0"],
+        None: "The committee may permit the sale of the licence to the owner of the house. " * 20}
+    rows = [(f"{i}/x", text) for i, text in enumerate(files.values())]
+    rows += [(f"full{i}/x", text) for i, text in enumerate(texts.values())]
+    got = by_id(scan_licences(spark.createDataFrame(rows, "path string, text string")), "path")
+    assert [got[path].licence for path, _ in rows] == [*files, *texts]
+
+
 def test_pages_at_one_address_keep_their_own_licences(spark, tmp_path):
     pages = [(1, "https://a.example/x?page=1", "<p>Released under the MIT License.</p>"),
              (2, "https://a.example/x?page=2", "<p>text</p><footer>Licensed under CC BY-NC 4.0.</footer>"),
