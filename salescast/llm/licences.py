@@ -1,4 +1,4 @@
-"""Licence of web pages and files from their notices, inherited down the directory tree.
+"""Licence of documents, web pages and files from their notices, inherited down the directory tree.
 
 Lines, sentences, paragraphs and whole texts that speak of licences, permission
 or copyright are compared with the usual notices and the full licence texts by
@@ -129,21 +129,32 @@ def scan_licences(files: DataFrame, templates: Sequence[tuple[str, str]] | None
     spoken = (paths.where("path IS NOT NULL AND own IS NOT NULL")
               .where(named | (F.col("own.size") >= NOTICE_SHARE * F.col("own.words"))).withColumn("directory", directory)
               .groupBy("directory").agg(F.max_by("own.licence", F.struct("own.cosine", "path", F.hash("own.licence"))).alias("above")))
-    ancestors = (paths.where("own IS NULL").select(directory.alias("of")).distinct()
+    ancestors = (paths.where("own IS NULL AND path IS NOT NULL").select(directory.alias("of")).distinct()
                  .select("of", F.explode(F.transform(F.sequence(F.lit(1), F.size(F.split("of", "/"))),
                                                      lambda n: F.array_join(F.slice(F.split("of", "/"), 1, n), "/"))).alias("directory")))
     nearest = (ancestors.join(spoken, "directory").groupBy("of")
                .agg(F.max_by(F.struct("above", "directory"), F.length("directory")).alias("nearest")))
-    return (paths.withColumn("of", directory).join(nearest, "of", "left")
+    # Files without a path match nothing; their own key spreads them over the tasks.
+    return (paths.withColumn("of", F.coalesce(directory, F.concat(F.lit("\n"), key))).join(nearest, "of", "left")
             .select(*[c for c in files.columns if c != "text"], F.coalesce("own.licence", "nearest.above").alias("licence"),
                     F.col("own.cosine").alias("cosine"),
                     F.when(F.col("own").isNull(), F.col("nearest.directory")).alias("inherited_from")))
 
 
-def page_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence of every web page; pages inherit along their addresses."""
+def text_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence of every document and every web page.
+
+    Pages inherit along their addresses. Documents have no path: a notice in one
+    says nothing about the others of its source.
+    """
+    docs = scan_table(spark, data_dir, "documents", ["doc_id", "text"])
     pages = scan_table(spark, data_dir, "pages", ["page_id", "url", "html"])
     inline = F.regexp_replace("html", r"(?i)</?(?:a|abbr|b|cite|code|em|i|small|span|strong|u)\b[^>]*>", "")
     visible = F.regexp_replace(inline, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", "\n\n")
     path = F.regexp_replace(F.regexp_extract("url", r"^[^:]+://([^?#]*)", 1), "/$", "")
-    return scan_licences(pages.select("page_id", F.nullif(path, F.lit("")).alias("path"), visible.alias("text")), key="page_id")
+    none = F.lit(None)
+    files = docs.select("doc_id", none.cast("long").alias("page_id"), F.concat(F.lit("document "), "doc_id").alias("record"),
+                        none.cast("string").alias("path"), "text").unionByName(
+        pages.select(none.cast("long").alias("doc_id"), "page_id", F.concat(F.lit("page "), "page_id").alias("record"),
+                     F.nullif(path, F.lit("")).alias("path"), visible.alias("text")))
+    return scan_licences(files, key="record").drop("record")

@@ -17,7 +17,7 @@ from salescast.llm.components import connected_components
 from salescast.llm.embedding_links import embedding_components
 from salescast.llm.exact_search import top_k
 from salescast.llm.languages import document_records, identify_languages, in_known_languages
-from salescast.llm.licences import notice_templates, page_licences, scan_licences
+from salescast.llm.licences import notice_templates, scan_licences, text_licences
 from salescast.llm.likelihood import score_documents
 from salescast.llm.mixing import mixed_documents, mixing_plan
 from salescast.llm.near_duplicates import near_duplicate_components
@@ -261,13 +261,17 @@ int x;"""
     assert [got[path].licence for path, _ in rows] == [*files, *texts]
 
 
-def test_pages_at_one_address_keep_their_own_licences(spark, tmp_path):
+def test_every_document_and_page_has_its_own_licence(spark, tmp_path):
     pages = [(1, "https://a.example/x?page=1", "<p>Released under the MIT License.</p>"),
              (2, "https://a.example/x?page=2", "<p>text</p><footer>Licensed under CC BY-NC 4.0.</footer>"),
              (3, "https://b.example/x", "<p>text</p>"), (4, None, "<p>Released under the MIT License.</p>")]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
-    got = by_id(page_licences(spark, str(tmp_path)), "page_id")
-    assert {i: r.licence for i, r in got.items()} == {1: "MIT", 2: "CC-BY-NC-4.0", 3: None, 4: "MIT"}
+    docs = [(1, "some text\nLicensed under the Apache License, Version 2.0.\nmore", "s"), (2, "Released under the MIT License.", "s"), (3, "text", "s")]
+    spark.createDataFrame(docs, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = text_licences(spark, str(tmp_path)).collect()
+    assert {r.page_id: r.licence for r in rows if r.doc_id is None} == {1: "MIT", 2: "CC-BY-NC-4.0", 3: None, 4: "MIT"}
+    assert {r.doc_id: r.licence for r in rows if r.page_id is None} == {1: "Apache-2.0", 2: "MIT", 3: None}
+    assert len(rows) == 7
 
 
 def test_empty_tables_give_empty_results(spark):
