@@ -1,7 +1,9 @@
 """Near-duplicate embeddings through one small-world graph per shard.
 
 Vectors are hashed into shards and each shard is indexed by a hierarchical
-navigable small-world graph. Every vector then queries every shard. A beam that
+navigable small-world graph. Each of its vectors is then searched for from a
+point near it: the first beam is widened until nearly all are found, and queries
+are compared with the rest directly. Every vector then queries every shard. A beam that
 comes back full of links is widened until it also holds vectors below the
 threshold, and a brute-force audit of a few queries per block and shard widens
 the beam of the whole block until its recall is met. Links are confirmed in
@@ -33,39 +35,89 @@ QUERY_ROWS = 1024
 LEAST_PARTS, PART_ROWS = 4, 50_000
 FIRST_BEAM = 16
 AUDITED, LEAST_RECALL = 8, 0.99
+_COMPARED_ROWS = 8192
 
 
-def _build_index(group: pa.Table) -> pa.Table:
+def _nearby(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors at about the given cosine from ``vectors``, in random directions."""
+    aside = np.random.default_rng(len(vectors)).standard_normal(vectors.shape)
+    aside -= np.einsum("nd,nd->n", aside, vectors)[:, None] * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    moved = cosine * vectors + math.sqrt(max(0.0, 1 - cosine * cosine)) * aside
+    return moved / np.linalg.norm(moved, axis=1, keepdims=True)
+
+
+def reliable_beam(graph: SmallWorldGraph, exact: np.ndarray, threshold: float) -> tuple[int, np.ndarray]:
+    """A beam that finds nearly every vector from a point near it, and the row numbers of those it misses.
+
+    A beam full of links counts as found, as it is widened when it comes up in a query.
+    """
+    left, beam = np.arange(len(exact)), FIRST_BEAM
+    while beam < len(exact):
+        missed = []
+        for start in range(0, len(left), QUERY_ROWS):
+            rows = left[start:start + QUERY_ROWS]
+            ids, scores = graph.search(_nearby(exact[rows], (1 + threshold) / 2), beam)
+            missed.append(rows[~(ids == rows[:, None]).any(axis=1) & (scores[:, -1] < threshold - 1e-5)])
+        left = np.concatenate(missed)
+        if len(left) <= (1 - LEAST_RECALL) * len(exact):
+            return beam, left
+        beam *= 4
+    return beam, np.zeros(0, np.int64)
+
+
+def _compared(queries: np.ndarray, exact: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers ``(query, vector)`` of all pairs whose product reaches ``threshold``."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for start in range(0, len(exact), _COMPARED_ROWS):
+        query, vector = np.nonzero(queries @ exact[start:start + _COMPARED_ROWS].T >= threshold)
+        found.append((query, vector + start))
+    query, vector = (np.concatenate(x) for x in zip(*found))
+    return query, vector
+
+
+def _build_index(group: pa.Table, threshold: float) -> pa.Table:
     matrix = group.column("unit").combine_chunks().flatten().to_numpy().reshape(group.num_rows, -1)
     graph = SmallWorldGraph.build(matrix)
+    beam, missed = reliable_beam(graph, matrix, threshold)
     return pa.table({
         "shard": pa.array([group.column("shard")[0].as_py()], pa.int64()), "width": pa.array([matrix.shape[1]], pa.int32()), "ids": pa.array([group.column("vec_id").to_numpy().tobytes()]),
         "exact": pa.array([matrix.tobytes()]), "copies": pa.array([group.column("copies").to_numpy().tobytes()]),
-        "graph": pa.array([graph.to_bytes()])})
+        "graph": pa.array([graph.to_bytes()]), "beam": pa.array([beam], pa.int64()), "missed": pa.array([missed.astype(np.int64).tobytes()])})
+
 
+def linked_pairs(graph: SmallWorldGraph, exact: np.ndarray, queries: np.ndarray, threshold: float,
+                 beam: int, missed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers ``(query, vector)`` of all pairs found with a cosine of at least ``threshold``.
 
-def linked_pairs(graph: SmallWorldGraph, exact: np.ndarray, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers ``(query, vector)`` of all pairs found with a cosine of at least ``threshold``."""
+    ``beam`` and ``missed`` are those of ``reliable_beam``.
+    """
     near = threshold - 1e-5  # single precision decides only who is looked at
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    left, beam = np.arange(len(queries)), FIRST_BEAM
+    reached = np.ones(len(exact), dtype=bool)
+    reached[missed] = False
+    query, place = _compared(queries, exact[missed], near)
+    found = [(query, missed[place])]
+    left = np.arange(len(queries))
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[audited] @ exact.T >= threshold
+    truth = (queries[audited] @ exact.T >= threshold) & reached
     while len(left):
-        beam = min(beam, len(exact))
+        if beam >= len(exact):
+            query, vector = _compared(queries[left], exact, near)
+            found.append((left[query[reached[vector]]], vector[reached[vector]]))
+            break
         ids, scores = graph.search(queries[left], beam)
-        row, place = np.nonzero((scores >= near) & (ids >= 0))
+        row, place = np.nonzero((scores >= near) & (ids >= 0) & reached[ids])
         got = {(int(left[r]), int(ids[r, p])) for r, p in zip(row, place)} if truth.any() else set()
-        full = (scores[:, -1] >= near) & (beam < len(exact))
+        full = scores[:, -1] >= near
         checked = [i for i, q in enumerate(audited) if q in set(left[~full])]
         wanted = [(int(audited[i]), int(v)) for i in checked for v in np.flatnonzero(truth[i])]
-        if beam < len(exact) and sum(w in got for w in wanted) < LEAST_RECALL * len(wanted):
+        if sum(w in got for w in wanted) < LEAST_RECALL * len(wanted):
             beam *= 4
             continue
         done = ~full[row]
         found.append((left[row[done]], ids[row[done], place[done]]))
         left, beam = left[full], beam * 4
-    query, vector = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
+    query, vector = (np.concatenate(x) for x in zip(*found))
     sure = np.einsum("nd,nd->n", queries[query], exact[vector]) >= threshold
     return query[sure], vector[sure]
 
@@ -99,7 +151,7 @@ def _query_shard(threshold: float):
                     continue
                 query_ids = np.frombuffer(block["query_ids"], np.int64)
                 queries = np.frombuffer(block["queries"]).reshape(-1, index["width"])
-                query, vector = linked_pairs(graph, exact, queries, threshold)
+                query, vector = linked_pairs(graph, exact, queries, threshold, index["beam"], np.frombuffer(index["missed"], np.int64))
                 other = query_ids[query] != ids[vector]
                 query, vector = query[other], vector[other]
                 links = np.bincount(query, weights=copies[vector], minlength=len(queries)).astype(np.int64)
@@ -137,7 +189,8 @@ def embedding_components(vectors: DataFrame, threshold: float = THRESHOLD) -> Da
     shards, parts = max(LEAST_SHARDS, math.ceil(distinct / SHARD_ROWS)), max(LEAST_PARTS, math.ceil(distinct / PART_ROWS))
     indexes = cut_lineage(
         single.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).groupBy("shard", "width")
-        .applyInArrow(_build_index, "shard long, width int, ids binary, exact binary, copies binary, graph binary"))
+        .applyInArrow(lambda group: _build_index(group, threshold),
+                      "shard long, width int, ids binary, exact binary, copies binary, graph binary, beam long, missed binary"))
     queries = cut_lineage(packed_blocks(single.withColumnRenamed("unit", "embedding"), QUERY_ROWS)
                           .toDF("query_width", "query_ids", "queries"))
     # Each shard meets the queries in parts, so no task holds them all.

@@ -14,7 +14,7 @@ import pytest
 import sentencepiece
 
 from salescast.llm.components import connected_components
-from salescast.llm.embedding_links import embedding_components
+from salescast.llm.embedding_links import embedding_components, linked_pairs, reliable_beam
 from salescast.llm.exact_search import top_k
 from salescast.llm.languages import document_records, identify_languages, in_known_languages
 from salescast.llm.licences import notice_templates, scan_licences, text_licences
@@ -24,6 +24,7 @@ from salescast.llm.near_duplicates import near_duplicate_components
 from salescast.llm.personal_data import BASE_KINDS, masked_text, personal_data_spans
 from salescast.llm.pieces import PieceTransducer, encode_pieces, model_path
 from salescast.llm.repeated_spans import without_repeated_passages
+from salescast.llm.small_world import SmallWorldGraph
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, label string"
@@ -191,6 +192,31 @@ def test_embedding_links_and_search_match_brute_force(spark):
         assert [found[q, r + 1] for r in range(10)] == [(j, -s) for s, j in order]
 
 
+def test_isolated_pairs_are_found_where_the_graph_does_not_lead():
+    class Severed:
+        """A graph without a way to some of its vectors."""
+
+        def __init__(self, graph, lost):
+            self.graph, self.lost = graph, lost
+
+        def search(self, queries, beam):
+            ids, scores = self.graph.search(queries, beam)
+            gone = np.isin(ids, self.lost)
+            return np.where(gone, -1, ids), np.where(gone, -np.inf, scores)
+
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((2000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries = rng.standard_normal((500, 32))
+    queries[[100, 333]] = vectors[[7, 1500]] + 0.01 * queries[[100, 333]]
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    graph = Severed(SmallWorldGraph.build(vectors), [7, 1200])
+    beam, missed = reliable_beam(graph, vectors, 0.95)
+    assert {7, 1200} <= set(missed.tolist()) and len(missed) <= 20
+    query, vector = linked_pairs(graph, vectors, queries, 0.95, beam, missed)
+    assert sorted(zip(query.tolist(), vector.tolist())) == [(100, 7), (333, 1500)]
+
+
 def test_languages_use_text_declaration_and_host(spark):
     english, german = "the house and the garden of the king ", "der Garten und das Haus von dem König "
     rows = [(i, (english if i % 2 else german) * 5, "en" if i % 2 else "de", "h", 0, "", "") for i in range(40)]
