@@ -28,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (five-word shingles, 80 %)."""
-    kept = near_duplicate_components(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    kept = near_duplicate_components(docs).where("kept").select("doc_id")
+    return docs.select(F.struct("*").alias("row")).join(kept, F.col("row.doc_id") == F.col("doc_id"), "left_semi").select("row.*")
 
 
 def mask_persons(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

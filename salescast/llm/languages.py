@@ -36,6 +36,7 @@ COUNTED_TRIGRAMS = 50  # trigrams overlap, so a text's evidence stops growing he
 LEAST_PROBABILITY = 0.5
 OTHER_SHARE = 0.01  # of texts in no known language, before their evidence
 _BUCKETS_LOG2 = 13
+_BYTES_AT_ONCE = 1 << 18  # of text; the work arrays take about 25 times as much
 
 _FOLDED = np.arange(256, dtype=np.uint32)
 _FOLDED[:65] = _FOLDED[91:97] = _FOLDED[123:128] = 32  # digits and punctuation only end words
@@ -44,26 +45,36 @@ _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every trigram that begins with a letter, and the row it belongs to."""
+def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Buckets of all trigrams that begin with a letter, a block of bytes at a time.
+
+    Yields the buckets, the row of each counted from the block's first row, and that row's number.
+    """
     data, offsets = utf8_buffer(texts)
-    if len(data) < 3:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    b = _FOLDED[data]
-    bucket = ((b[:-2] | (b[1:-1] << np.uint32(8)) | (b[2:] << np.uint32(16))) * np.uint32(2654435761)) >> np.uint32(32 - _BUCKETS_LOG2)
-    row = np.repeat(np.arange(len(texts)), np.diff(offsets))[:-2]
-    used = _IS_LETTER[data[:-2]] & (np.arange(len(row)) + 3 <= offsets[row + 1])
-    return bucket[used].astype(np.int64), row[used]
+    for start in range(0, len(data) - 2, _BYTES_AT_ONCE):
+        piece = data[start:start + _BYTES_AT_ONCE + 2]
+        b = _FOLDED[piece]
+        bucket = b[:-2] | (b[1:-1] << np.uint32(8)) | (b[2:] << np.uint32(16))
+        bucket *= np.uint32(2654435761)
+        bucket >>= np.uint32(32 - _BUCKETS_LOG2)
+        first = int(np.searchsorted(offsets, start, side="right")) - 1
+        last = int(np.searchsorted(offsets, start + len(bucket), side="left"))
+        ends = np.clip(offsets[first + 1:last + 1] - start, 0, len(bucket) + 2)
+        used = _IS_LETTER[piece[:-2]]
+        for short in (1, 2):  # trigrams never cross from one text to the next
+            used[(ends - short)[(ends >= short) & (ends - short < len(used))]] = False
+        sizes = np.diff(np.minimum(ends, len(bucket)), prepend=0)
+        yield bucket[used], np.repeat(np.arange(last - first, dtype=np.int32), sizes)[used], first
 
 
 def _count(languages: Sequence[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages) << _BUCKETS_LOG2) + (1 << _BUCKETS_LOG2), dtype=np.int64)
-        for batch in in_slices(batches):
-            bucket, row = _trigrams(batch.column("text"))
-            number = {name: i for i, name in enumerate(languages)}
-            code = np.array([number.get(x, len(languages)) for x in batch.column("declared").to_pylist()], dtype=np.int64)
-            counts += np.bincount((code[row] << _BUCKETS_LOG2) + bucket, minlength=len(counts))
+        counts = np.zeros((len(languages) + 1) << _BUCKETS_LOG2, dtype=np.int64)
+        number = {name: i for i, name in enumerate(languages)}
+        for batch in in_slices(batches, max_bytes=_BYTES_AT_ONCE):
+            code = np.array([number.get(x, len(languages)) for x in batch.column("declared").to_pylist()], dtype=np.uint32)
+            for bucket, row, first in _trigrams(batch.column("text")):
+                counts += np.bincount((code[first:][row] << np.uint32(_BUCKETS_LOG2)) + bucket, minlength=len(counts))
         used = np.flatnonzero(counts[:len(languages) << _BUCKETS_LOG2])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "count"])
 
@@ -73,10 +84,15 @@ def _count(languages: Sequence[str]):
 def _likelihoods(weights: np.ndarray):
     """Mean log likelihood per trigram and language, times the trigrams that count."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            bucket, row = _trigrams(batch.column("text"))
-            n = np.bincount(row, minlength=batch.num_rows)
-            sums = np.stack([np.bincount(row, weights=w[bucket], minlength=batch.num_rows) for w in weights], axis=1)
+        for batch in in_slices(batches, max_bytes=_BYTES_AT_ONCE):
+            n = np.zeros(batch.num_rows, dtype=np.int64)
+            sums = np.zeros((batch.num_rows, len(weights)))
+            for bucket, row, first in _trigrams(batch.column("text")):
+                if len(row):
+                    rows = slice(first, first + int(row[-1]) + 1)
+                    n[rows] += np.bincount(row)
+                    for i, w in enumerate(weights):
+                        sums[rows, i] += np.bincount(row, weights=w[bucket])
             scaled = sums * (np.minimum(n, COUNTED_TRIGRAMS) / np.maximum(n, 1))[:, None]
             kept = batch.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays(
@@ -184,6 +200,6 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``) with an accepted language, which becomes ``lang``."""
-    found = identify_languages(document_records(docs)).where("accepted").select(F.col("doc_id").alias("known_id"), "language")
-    return docs.join(found, F.col("doc_id") == F.col("known_id")).select(
-        *[F.col("language").alias(c) if c == "lang" else docs[c] for c in docs.columns])
+    found = identify_languages(document_records(docs)).where("accepted").select("doc_id", "language")
+    return docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id") == F.col("doc_id")).select(
+        *[F.col("language").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])

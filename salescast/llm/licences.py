@@ -46,7 +46,7 @@ _NOTICES = [
     ("Zlib", "Released under the zlib License."),
 ]
 LEAST_COSINE = 0.6
-LONG_NOTICE, LEAST_LONG_COSINE = 60, 0.9  # terms from which common words alone make texts similar
+LEAST_COVERED = 0.75  # of a template's weight; common words alone make long texts similar but cover little of it
 NOTICE_SHARE = 0.5  # of a licence file's words
 _CUE = r"(?i)licen[cs]e|permi(t|ssion)|copyright"
 _TERMS = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
@@ -95,8 +95,12 @@ def scan_licences(files: DataFrame, templates: Sequence[tuple[str, str]] | None
     path, which only serves to inherit. ``licence`` is NULL where neither the
     file nor a directory above it has a recognised notice; ``inherited_from`` is
     NULL for a file's own notice. The best match wins, then the first name. NULL
-    and empty texts have no notice; rows without a key are left out.
+    and empty texts have no notice; rows without a key are left out. Other
+    columns are kept, but for those named like the three new ones.
     """
+    added = ("licence", "cosine", "inherited_from")
+    given = [F.col(f"`{c}`") for c in files.columns if c not in ("text", *added)]
+    files = files.select(F.struct(*given).alias("row"), F.col(f"`{key}`").alias("file"), "path", "text")
     spark = files.sparkSession
     notices = [(i, *notice) for i, notice in enumerate(templates or notice_templates())]
     known = spark.createDataFrame(notices, "template int, licence string, notice string")
@@ -105,39 +109,46 @@ def scan_licences(files: DataFrame, templates: Sequence[tuple[str, str]] | None
     rarity = wanted.groupBy("term").agg((F.log((1 + number) / (1 + F.count(F.lit(1)))) + 1).alias("idf"))
     weighted = wanted.join(rarity, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     lengths = weighted.groupBy("template").agg(
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
-        F.when(F.sum("tf") < LONG_NOTICE, LEAST_COSINE).otherwise(LEAST_LONG_COSINE).alias("least"))
-    model = weighted.join(lengths, "template").select("term", "template", "licence", "least", (F.col("weight") / F.col("length")).alias("share"))
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"), F.sum("weight").alias("total"))
+    model = weighted.join(lengths, "template").select(
+        "term", "template", "licence", F.col("tf").alias("wanted"), (F.col("weight") / F.col("length")).alias("share"),
+        (F.col("weight") / F.col("total")).alias("part"))
 
     rare = F.log(F.lit(1.0 + number)) + 1  # of terms that no template has
-    passages = (files.where(F.col(key).isNotNull() & F.col("text").rlike(_CUE))
+    passages = (files.where(F.col("file").isNotNull() & F.col("text").rlike(_CUE))
                 .withColumn("words", F.regexp_count("text", F.lit(r"\S++")))
-                .select(F.col(key).alias("file"), "words", F.posexplode(_passages("text")).alias("place", "notice")))
-    found = _term_counts(passages, "file", "words", "place").join(F.broadcast(rarity), "term", "left")
-    weight = F.col("tf") * F.coalesce("idf", rare)
-    norms = found.groupBy("file", "words", "place").agg(F.sqrt(F.sum(weight ** 2)).alias("norm"), F.sum("tf").alias("size"))
-    products = (found.join(F.broadcast(model), "term").groupBy("file", "words", "place", "template", "licence", "least")
-                .agg(F.sum(weight * F.col("share")).alias("product")))
-    best = F.max_by(F.struct("licence", "cosine", "size", "words"), F.struct("cosine", F.hash("licence")))
-    own = (products.join(norms, ["file", "words", "place"]).withColumn("cosine", F.col("product") / F.col("norm"))
-           .where(F.col("cosine") >= F.col("least")).groupBy("file").agg(best.alias("own")))
+                .select("file", "words", F.posexplode(_passages("text")).alias("place", "notice")))
+    # One row per passage with all its terms: norm and products then come from the same counts.
+    terms = F.regexp_extract_all(F.lower("notice"), F.lit(_TERMS), F.lit(0))
+    found = passages.select("file", "words", "place", F.explode(terms).alias("term")).groupBy("file", "words", "place", "term").agg(
+        F.count(F.lit(1)).alias("tf"))
+    counted = found.join(F.broadcast(rarity), "term", "left").withColumn("weight", F.col("tf") * F.coalesce("idf", rare))
+    bags = counted.groupBy("file", "words", "place").agg(
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.sum("tf").alias("size"),
+        F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("term", "tf", "weight"))).alias("terms"))
+    products = (bags.select("file", "words", "place", "norm", "size", F.explode("terms").alias("t"))
+                .select("file", "words", "place", "norm", "size", "t.*").join(F.broadcast(model), "term")
+                .groupBy("file", "words", "place", "norm", "size", "template", "licence")
+                .agg((F.sum(F.col("weight") * F.col("share")) / F.col("norm")).alias("cosine"),
+                     F.sum(F.col("part") * F.least(F.lit(1.0), F.col("tf") / F.col("wanted"))).alias("covered")))
+    best = F.min(F.struct((-F.round("cosine", 9)).alias("worst"), "licence", "cosine", "size", "words"))
+    own = (products.where((F.col("cosine") >= LEAST_COSINE) & (F.col("covered") >= LEAST_COVERED))
+           .groupBy("file").agg(best.alias("own")))
 
     directory = F.regexp_replace("path", r"/[^/]*$", "")
     named = F.col("path").rlike(r"(?i)/(licen[cs]e|copying|notice)[^/]*$")
-    paths = (files.where(F.col(key).isNotNull()).drop("text").distinct()
-             .join(own, F.col(key) == F.col("file"), "left").drop("file"))
+    paths = files.where(F.col("file").isNotNull()).select("row", "file", "path").distinct().join(own, "file", "left")
     spoken = (paths.where("path IS NOT NULL AND own IS NOT NULL")
               .where(named | (F.col("own.size") >= NOTICE_SHARE * F.col("own.words"))).withColumn("directory", directory)
-              .groupBy("directory").agg(F.max_by("own.licence", F.struct("own.cosine", "path", F.hash("own.licence"))).alias("above")))
+              .groupBy("directory").agg(F.min(F.struct("own.worst", "own.licence"))["licence"].alias("above")))
     ancestors = (paths.where("own IS NULL AND path IS NOT NULL").select(directory.alias("of")).distinct()
                  .select("of", F.explode(F.transform(F.sequence(F.lit(1), F.size(F.split("of", "/"))),
                                                      lambda n: F.array_join(F.slice(F.split("of", "/"), 1, n), "/"))).alias("directory")))
     nearest = (ancestors.join(spoken, "directory").groupBy("of")
                .agg(F.max_by(F.struct("above", "directory"), F.length("directory")).alias("nearest")))
     # Files without a path match nothing; their own key spreads them over the tasks.
-    return (paths.withColumn("of", F.coalesce(directory, F.concat(F.lit("\n"), key))).join(nearest, "of", "left")
-            .select(*[c for c in files.columns if c != "text"], F.coalesce("own.licence", "nearest.above").alias("licence"),
-                    F.col("own.cosine").alias("cosine"),
+    return (paths.withColumn("of", F.coalesce(directory, F.concat(F.lit("\n"), "file"))).join(nearest, "of", "left")
+            .select("row.*", F.coalesce("own.licence", "nearest.above").alias("licence"), F.col("own.cosine").alias("cosine"),
                     F.when(F.col("own").isNull(), F.col("nearest.directory")).alias("inherited_from")))
 
 

@@ -169,17 +169,18 @@ def mixing_plan(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_levels: i
                     .otherwise(F.array().cast("array<bigint>")).alias("shards")))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, shard_column: str | None = None) -> DataFrame:
     """The mixed corpus: every taken document once per copy, dealt to shards and shuffled within them.
 
-    Keeps the columns of ``docs``. The one document per source that the target
-    cuts is written whole.
+    Keeps the columns of ``docs``, whatever their names, and adds the output
+    shard of each copy as ``shard_column`` if one is named. The one document
+    per source that the target cuts is written whole.
     """
-    plan = mixing_plan(docs).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), F.posexplode("shards").alias("copy", "shard"))
-    return (docs.join(plan, F.col("doc_id") == F.col("mixed_id"))
+    plan = mixing_plan(docs).where("taken > 0").select("doc_id", F.posexplode("shards").alias("copy", "shard"))
+    return (docs.select(F.struct("*").alias("row")).join(plan, F.col("row.doc_id") == F.col("doc_id"))
             .repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
-            .sortWithinPartitions("shard", F.xxhash64(F.lit(SEED + 3), "mixed_id", "copy"))
-            .select(*[docs[c] for c in docs.columns]))
+            .sortWithinPartitions("shard", F.xxhash64(F.lit(SEED + 3), "doc_id", "copy"))
+            .select("row.*", *([F.col("shard").alias(shard_column)] if shard_column else [])))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,11 +35,11 @@ from salescast.sources.tables import scan_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# What a Python worker remembers from task to task, by vocabulary: encoded chunks (emptied when full) and
-# which pieces may follow each other (the least used are forgotten).
-_REMEMBERED: dict[int, tuple[dict[str, bytes], Callable[[str, str], bool]]] = {}
-KNOWN_RESULTS = 600_000
-KNOWN_PAIRS = 300_000
+# What a Python worker remembers from task to task, by vocabulary: the ids of recent chunks and which pieces
+# may follow each other. An entry takes about 250 bytes, so this stays near 120 MB at most.
+_REMEMBERED: dict[int, tuple[list[dict[str, bytes]], Callable[[str, str], bool]]] = {}
+RECENT_CHUNKS = 160_000  # twice as many are kept: those in use since the last change of guard, and those before
+KNOWN_PAIRS = 150_000
 
 
 def model_path(folder: str | None = None) -> str:
@@ -83,7 +83,7 @@ class PieceTransducer:
             self._reach[p[:2]] = max(len(p), self._reach.get(p[:2], 0))
         self._chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
         self._known, self._finite = _REMEMBERED.setdefault(
-            zlib.crc32("\n".join(self.texts).encode()), ({}, lru_cache(KNOWN_PAIRS)(self._may_follow)))
+            zlib.crc32("\n".join(self.texts).encode()), ([{}, {}], lru_cache(KNOWN_PAIRS)(self._may_follow)))
         self._byte_value = {i: b for b, i in enumerate(self.bytes)}
         self._is_byte = np.isin(np.arange(len(self.texts)), self.bytes)
 
@@ -159,17 +159,17 @@ class PieceTransducer:
         """Piece ids of ``text``; none for NULL and empty texts."""
         if not text:
             return np.zeros(0, np.int32)
-        known = self._known
+        recent, earlier = self._known
         chunks = self._chunks.findall(SPACE + text.replace(" ", SPACE))
-        out = list(map(known.get, chunks))
+        out = list(map(recent.get, chunks))
         if None in out:
             for i, chunk in enumerate(chunks):
                 if out[i] is None:
-                    out[i] = known.get(chunk) or self._ids(chunk)
-                    if len(known) >= KNOWN_RESULTS:
-                        known.clear()
+                    out[i] = recent.get(chunk) or earlier.get(chunk) or self._ids(chunk)
+                    if len(recent) >= RECENT_CHUNKS:
+                        recent, earlier = self._known[:] = {}, recent
                     if len(chunk) <= 64:
-                        known[chunk] = out[i]
+                        recent[chunk] = out[i]
         return np.frombuffer(b"".join(out), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

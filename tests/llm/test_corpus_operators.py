@@ -306,3 +306,37 @@ def test_empty_tables_give_empty_results(spark):
     for result in (near_duplicate_components(empty), without_repeated_passages(empty), mixing_plan(empty), encode_pieces(empty),
                    score_documents(empty), in_known_languages(empty), embedding_components(vectors), top_k(vectors, vectors)):
         assert result.count() == 0
+
+
+def test_columns_may_have_any_names(spark):
+    names = ["language", "known_id", "kept_id", "shard", "copy", "mixed_id", "file", "own", "nearest", "of", "licence", "row", "words"]
+    schema = "doc_id long, text string, lang string, source string, path string, " + ", ".join(f"{n} string" for n in names)
+    prose = "the people of the town and the river went with their water to the other side of it "
+    rows = [(i, prose * 2 + f"number {i}\nReleased under the MIT License.", "en", "a", f"/d/f{i}", *names) for i in range(6)]
+    frame = spark.createDataFrame(rows, schema)
+    known = in_known_languages(frame)
+    assert known.columns == frame.columns and {r["known_id"] for r in known.collect()} == {"known_id"}
+    mixed = mixed_documents(frame, "output_shard")
+    assert mixed.columns == [*frame.columns, "output_shard"]
+    assert {(r["shard"], r["copy"], r["output_shard"] >= 0) for r in mixed.collect()} == {("shard", "copy", True)}
+    scanned = scan_licences(frame)
+    assert len(set(scanned.columns)) == len(scanned.columns)
+    assert {(r["licence"], r["own"], r["of"], r["file"]) for r in scanned.collect()} == {("MIT", "own", "of", "file")}
+
+
+def test_pipeline_applies_every_stage(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up documents: a copy, a text without letters and a mail address to mask.
+    rng = random.Random(5)
+    common = "the and of to in is that for with on are this was not have from".split()
+    texts = [" ".join(rng.choices(common, k=80)) for _ in range(12)]
+    texts += [texts[0], "0101 " * 50, texts[1][::-1] + " write to jane@example.org now", None]
+    rows = [(i, t, "en", "ab"[i % 2], 0, f"kept{i}") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, kept_id string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r["doc_id"] for r in found}
+    assert 0 in ids and not ids & {12, 13, 15}
+    vocabulary = PieceTransducer(model_path())
+    assert not any("jane@example.org" in vocabulary.decode(np.array(r["piece_ids"])) for r in found)
