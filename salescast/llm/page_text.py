@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.text import in_slices
-from salescast.session import ship_package
+from salescast.session import cut_lineage, ship_package
 from salescast.sources.tables import scan_table
 
 MANY_TITLES = 5  # different titles under which an element must recur on a host
@@ -152,7 +152,7 @@ def read_page(html: str | None) -> tuple[int, list[tuple[str, list[int]]], list[
     reader.finish()
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     apart = lambda e: e.apart and not e.holds_main
-    shown = [(text, around) for text, around in reader.blocks if not any(map(apart, around))]
+    shown = left = [(text, around) for text, around in reader.blocks if not any(map(apart, around))]
     for of_main in (lambda e: e.tag == "article", lambda e: e.main):
         marked = [block for block in shown if any(map(of_main, block[1]))]
         if marked:
@@ -162,7 +162,8 @@ def read_page(html: str | None) -> tuple[int, list[tuple[str, list[int]]], list[
     def candidates(around):
         inside = False
         for element in around:
-            if element.tag not in ("html", "body") and not element.main and not element.holds_main and (element.named or not inside):
+            counted = element.tag not in _INLINE and element.tag not in ("html", "body") and not element.main and not element.holds_main
+            if counted and (element.named or not inside):
                 yield signed(element.hash)
             inside |= element.main
 
@@ -174,7 +175,7 @@ def read_page(html: str | None) -> tuple[int, list[tuple[str, list[int]]], list[
         else:
             parts.append(([text], hashes))
     title = " ".join("".join(reader.title).split()) or max((text for text, _ in shown), key=len, default="")
-    recurring = {h for _, around in reader.blocks for h in candidates(around)}
+    recurring = {h for _, around in left for h in candidates(around)}
     return signed(xxhash.xxh64_intdigest(title)), [(" ".join(texts), hashes) for texts, hashes in parts], sorted(recurring)
 
 
@@ -203,7 +204,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     read = pages.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("row"), host.alias("host"), "html").mapInArrow(
         _read, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, row long, host string, title long, "
                "parts array<struct<text: string, around: array<long>>>, hashes array<long>")
-    elements = read.where("host IS NOT NULL").select("row", "host", "title", F.explode("hashes").alias("hash"))
+    # Elements that name their purpose are gone by now on every page alike, so few are left to count.
+    elements = cut_lineage(read.where("host IS NOT NULL").select("row", "host", "title", F.explode("hashes").alias("hash")))
     template = (elements.select("host", "hash", "title").distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("titles"))
                 .where(F.col("titles") >= MANY_TITLES)
                 .select("host", "hash", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
