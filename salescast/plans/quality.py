@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.operators import quality
+from salescast.operators.sales import daily_sales
 from salescast.session import shared_dir
 from salescast.sources import store
 from salescast.sources.tables import scan_table
@@ -73,9 +74,28 @@ def reload_sales_tables(spark: SparkSession, data_dir: str, target: str | None =
     """Replace the stored order and order-line tables with the batch in one commit.
 
     Both tables are written as a new version and committed together; until
-    the commit the previous version stays the readable one.
+    the commit the previous version stays the readable one. They are bucketed
+    and sorted by ``order_id``, so roll-ups over them shuffle neither.
     """
-    root = target or posixpath.join(shared_dir(spark), "salescast", "warehouse", "sales_tables")
     batch = {"order_headers": scan_table(spark, data_dir, "order_headers"),
              "order_lines": scan_table(spark, data_dir, "order_lines")}
-    return store.reload_tables(spark, root, batch)
+    return store.reload_tables(spark, target or _sales_tables(spark), batch, "order_id")
+
+
+def _sales_tables(spark: SparkSession) -> str:
+    return posixpath.join(shared_dir(spark), "salescast", "warehouse", "sales_tables")
+
+
+STORED_DAILY_SALES_SQL = """
+WITH orders AS (
+    SELECT order_id, min(order_date) AS sale_date FROM order_headers GROUP BY order_id HAVING min(order_date) IS NOT NULL)
+SELECT sale_date, CAST(sum(quantity) AS BIGINT) AS quantity FROM orders JOIN order_lines USING (order_id) GROUP BY sale_date"""
+
+
+def stored_daily_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Reload the order tables and roll the stored ones up to the daily series, without a shuffle by order."""
+    root = target or _sales_tables(spark)
+    reload_sales_tables(spark, data_dir, root)
+    version = store.current_version(spark, root)
+    headers, lines = (store.read_versioned(spark, root, name, version, "order_id") for name in ("order_headers", "order_lines"))
+    return daily_sales(headers, lines)

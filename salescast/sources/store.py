@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from salescast.session import cut_lineage
+from salescast.sources.warehouse import read_bucketed, write_bucketed
 
 _COMMITS = "_commits"
 
@@ -61,12 +62,19 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def write_versioned(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> int:
-    """Write all ``frames`` as the next version of the store at ``root`` and commit them together."""
+def write_versioned(spark: SparkSession, root: str, frames: dict[str, DataFrame], bucket_key: str | None = None) -> int:
+    """Write all ``frames`` as the next version of the store at ``root`` and commit them together.
+
+    With ``bucket_key`` the tables are bucketed by that column; pass it to :func:`read_versioned` as well.
+    """
     latest = current_version(spark, root)
     version = 1 if latest is None else latest + 1
     for name, df in frames.items():
-        df.write.mode("overwrite").parquet(posixpath.join(root, name, f"v={version}"))
+        path = posixpath.join(root, name, f"v={version}")
+        if bucket_key:
+            write_bucketed(df, path, bucket_key)
+        else:
+            df.write.mode("overwrite").parquet(path)
     fs, marker = file_system(spark, posixpath.join(root, _COMMITS, str(version)))
     fs.create(marker, True).close()
     return version
@@ -94,22 +102,23 @@ def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
 
 
 def read_versioned(spark: SparkSession, root: str, name: str,
-                   version: int | None = None) -> DataFrame:
+                   version: int | None = None, bucket_key: str | None = None) -> DataFrame:
     """Read table ``name`` of the store at ``root`` at ``version`` (default: the committed one)."""
     if version is None:
         version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(posixpath.join(root, name, f"v={version}"))
+    path = posixpath.join(root, name, f"v={version}")
+    return read_bucketed(spark, path, bucket_key) if bucket_key else spark.read.parquet(path)
 
 
-def reload_tables(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> DataFrame:
+def reload_tables(spark: SparkSession, root: str, frames: dict[str, DataFrame], bucket_key: str | None = None) -> DataFrame:
     """Replace the tables of a store with ``frames`` in one commit.
 
     Returns one row per table with the rows stored after the job. Running it
     twice on the same batch stores the same tables, never accumulated rows.
     """
-    version = write_versioned(spark, root, frames)
+    version = write_versioned(spark, root, frames, bucket_key)
     counts = []
     for name in frames:
         stored = read_versioned(spark, root, name, version)
