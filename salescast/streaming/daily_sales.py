@@ -231,9 +231,9 @@ def score_new_days_stream(spark: SparkSession, data_dir: str, model_name: str =
     settings = load_settings(scan_table(spark, data_dir, "model_settings"), model_name)
     start = dt.date.fromisoformat(cutoff) if cutoff else settings.cutoff_date
     models = posixpath.join(root, "models")
-    if store.path_exists(spark, posixpath.join(models, model_name)):
+    try:
         model = registry.load_model(models, model_name)
-    else:
+    except KeyError:
         series = feat.calendar_features(sales_series(spark, data_dir), "sale_date", "iso")
         train, _ = feat.time_split(series, "sale_date", start)
         model = regression.fit_regressor(train, feat.CALENDAR_FEATURES, "quantity", settings)

@@ -1,4 +1,4 @@
-"""Forecasts joined to the series, ahead of it, and over generated orders."""
+"""Forecasts joined to the series, ahead of it, and over generated orders, with the model of 20 rounds."""
 
 import os
 
@@ -9,19 +9,21 @@ from conftest import data_dir, rows_of_spark
 from salescast.operators.metrics import scored_accuracy
 from salescast.plans import classify, daily, forecast
 
+FAST = "sales_forecast_fast"
+
 
 def test_series_with_forecast_keeps_every_day(spark, tmp_path):
-    joined = forecast.daily_sales_with_forecast(spark, data_dir("sf0.1"), target=str(tmp_path))
+    joined = forecast.daily_sales_with_forecast(spark, data_dir("sf0.1"), FAST, target=str(tmp_path))
     assert rows_of_spark(joined.drop("prediction")) == rows_of_spark(daily.sales_series(spark, data_dir("sf0.1")))
     scored = joined.where("prediction IS NOT NULL").selectExpr("quantity AS actual", "prediction")
     assert joined.where("(sale_date >= '2024-01-01' AND quantity IS NOT NULL) <> (prediction IS NOT NULL)").isEmpty()
     assert scored_accuracy(scored).first()["r2"] >= 0.6
-    report = spark.read.json(os.path.join(str(tmp_path), "warehouse", "forecast_reports", "sales_forecast")).first()
+    report = spark.read.json(os.path.join(str(tmp_path), "warehouse", "forecast_reports", FAST)).first()
     assert "early_stopping_rounds" in report["ignored_settings"]
 
 
 def test_next_year_keeps_the_weekday_level(spark, tmp_path):
-    ahead = forecast.next_year_sales_forecast(spark, data_dir("sf0.1"), target=str(tmp_path))
+    ahead = forecast.next_year_sales_forecast(spark, data_dir("sf0.1"), FAST, target=str(tmp_path))
     series = daily.sales_series(spark, data_dir("sf0.1")).cache()
     last = series.agg(F.max("sale_date")).first()[0]
     days = [r[0] for r in ahead.select("sale_date").collect()]
@@ -37,7 +39,7 @@ def test_the_model_learns_the_generated_pattern(spark, tmp_path):
     for name in ("customers", "agents", "model_settings"):
         spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).write.parquet(f"{folder}/{name}.parquet")
     spark.range(1, 26).toDF("product_id").write.parquet(f"{folder}/products.parquet")
-    scored = forecast.generated_sales_forecast_run(spark, folder, target=str(tmp_path / "out"))
+    scored = forecast.generated_sales_forecast_run(spark, folder, FAST, target=str(tmp_path / "out"))
     accuracy = scored_accuracy(scored).first()
     assert accuracy["n_days"] == 366 and accuracy["r2"] >= 0.95
 
@@ -47,7 +49,7 @@ def test_no_products_give_no_generated_forecast(spark, tmp_path):
     for name in ("customers", "agents", "model_settings"):
         spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).write.parquet(f"{folder}/{name}.parquet")
     spark.range(0).toDF("product_id").write.parquet(f"{folder}/products.parquet")
-    assert forecast.generated_sales_forecast_run(spark, folder, target=str(tmp_path / "out")).isEmpty()
+    assert forecast.generated_sales_forecast_run(spark, folder, FAST, target=str(tmp_path / "out")).isEmpty()
 
 
 @pytest.mark.parametrize("switch", ["ON", "OFF"])

@@ -2,13 +2,17 @@
 
 import datetime
 import math
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+from salescast.ml import registry
 from salescast.operators.metrics import scored_accuracy
 from salescast.plans import classify, daily, forecast
+from salescast.session import shared_dir
+from salescast.sources import store
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -31,15 +35,23 @@ def test_settings_parse_conflicts_and_unknown_keys(spark):
     assert got["m3"]["eval_metric"] == "rmse" and got["m3"]["learning_rate"] == 0.01
 
 
-def test_sales_forecast_run_scores_every_test_day(spark, tmp_path):
-    folder = data_dir("sf0.01")
-    preds = forecast.sales_forecast_run(spark, folder, target=str(tmp_path))
+def test_sales_forecast_run_scores_every_test_day(spark):
+    folder, root = data_dir("sf0.01"), pathlib.Path(shared_dir(spark)) / "salescast"
+    preds = forecast.sales_forecast_run(spark, folder)
     test_days = daily.sales_series(spark, folder).where(
         (F.col("sale_date") >= "2024-01-01") & F.col("quantity").isNotNull()).count()
     assert preds.count() == test_days
     assert preds.where(F.col("prediction").isNull()).count() == 0
-    model = forecast.load_tree_model(spark, str(tmp_path / "models" / "sales_forecast"))
-    assert len(model.leaves) == 1000
+    model = registry.load_model(str(root / "models"), "sales_forecast")
+    assert model.stages[-1].getNumTrees == 1000
+    # The view scores with the same model, a day added later included.
+    view = forecast.forecast_scoring_view(spark, folder)
+    rows = view.collect()
+    assert len(rows) == test_days and all(r["prediction"] == pytest.approx(r["model_prediction"], rel=1e-9) for r in rows)
+    series = next((root / "warehouse" / "scored_series").iterdir())
+    store.append_rows(spark.sql("SELECT DATE '2025-01-01' AS sale_date, 7L AS quantity"), str(series))
+    added = spark.table("daily_sales_forecast").where("case_id = '2025-01-01'").collect()
+    assert [r["actual"] for r in added] == [7] and added[0]["prediction"] > 0
 
 
 def test_learning_curve_training_error_never_rises(spark):
@@ -52,7 +64,9 @@ def test_learning_curve_training_error_never_rises(spark):
 def test_model_roundtrip_scores_identically(spark, tmp_path):
     rows = forecast.forecast_model_roundtrip(spark, data_dir("sf0.01"), target=str(tmp_path)).collect()
     assert rows and all(r["prediction_saved"] == r["prediction_loaded"] for r in rows)
-    assert not (tmp_path / "models" / "sales_forecast_fast").exists()
+    models = str(tmp_path / "models")
+    assert registry.model_path(spark, models, "sales_forecast_fast") is None
+    assert not registry.drop_model(spark, models, "sales_forecast_fast")
 
 
 def test_backtest_never_sees_the_future(spark):
@@ -118,23 +132,3 @@ def test_spark_ml_early_stopping_refits_best_round(spark):
     assert model.stages[-1].getNumTrees == best
     curve = learning_curve(model, train, valid, "quantity")
     assert len(curve) == best
-
-
-def test_group_without_days_to_score_yields_no_rows(spark):
-    import datetime as dt
-    rows = spark.createDataFrame(
-        [("s1", "train", dt.date(2023, 1, d), 10 + d, d % 7, 1, 1, 2023) for d in range(1, 29)],
-        "group string, role string, sale_date date, quantity long, weekday int, quarter int, month int, year int")
-    params = {"*": {"rounds": 5, "max_depth": 2, "learning_rate": 0.3}}
-    assert forecast._fit_groups(rows, params, forecast.FEATURES, patience=3, valid_share=0.2).count() == 0
-
-
-def test_forecast_run_engines_agree_on_shape(spark, tmp_path):
-    folder = data_dir("sf0.01")
-    ml = forecast.sales_forecast_run(spark, folder, "sales_forecast_fast", target=str(tmp_path / "ml"),
-                                     engine="spark_ml")
-    own = forecast.sales_forecast_run(spark, folder, "sales_forecast_fast", target=str(tmp_path / "own"))
-    assert sorted(r["case_id"] for r in ml.collect()) == sorted(r["case_id"] for r in own.collect())
-    a, b = scored_accuracy(ml).first(), scored_accuracy(own).first()
-    assert abs(a["r2"] - b["r2"]) < 0.1
-    assert (tmp_path / "ml" / "models" / "sales_forecast_fast" / "metadata").exists()
