@@ -72,14 +72,16 @@ def export_daily_sales_csv(spark: SparkSession, data_dir: str, path: str | None
     """Export the daily series as CSV text (header, ISO dates) and return the export read back.
 
     The series has one row per calendar day, so it is written as a single
-    file with one header line; an earlier export at ``path`` is replaced.
+    file with one header line; an earlier export at ``path`` is replaced. The
+    rows read back are stored, so they outlast a later export.
     """
     target = path or posixpath.join(_warehouse(spark, None), "exports", "daily_sales_csv")
     series = sales_series(spark, data_dir).select(
         F.date_format("sale_date", "yyyy-MM-dd").alias("sale_date"),
         F.col("quantity").cast("string").alias("quantity"))
     export_csv(series, target, order_by=["sale_date"], single_file=True)
-    return read_text_csv(spark, target, ["sale_date", "quantity"]).orderBy("sale_date")
+    exported = read_text_csv(spark, target, ["sale_date", "quantity"])
+    return store.materialize(exported, posixpath.join(_warehouse(spark, None), "daily_sales_csv_read_back")).orderBy("sale_date")
 
 
 EXPORT_DAILY_SALES_CSV_SQL = _SERIES_CTE + """

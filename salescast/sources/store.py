@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from salescast.session import cut_lineage
 from salescast.sources.warehouse import read_bucketed, write_bucketed
 
 _COMMITS = "_commits"
@@ -136,45 +135,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_partitions(spark: SparkSession, root: str, schema: StructType, partition_col: str,
-                    version: int | None = None) -> DataFrame:
-    """The table that :func:`merge_into_partitions` keeps at ``root``, at ``version`` (default: the committed one).
+def append_changes(changes: DataFrame, path: str, batch: int) -> None:
+    """Add ``changes`` (one row per key) to the table at ``path`` as ``batch``; a batch written again replaces itself."""
+    changes.write.mode("overwrite").parquet(posixpath.join(path, f"batch={batch}"))
 
-    ``schema`` holds the table's columns, ``partition_col`` included; an empty store gives no rows.
-    """
-    versions = [v for v in committed_versions(spark, root) if version is None or v <= version]
-    if not versions:
+
+def newest_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The current row of every key in the table that :func:`append_changes` keeps at ``path``: that of its latest batch."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    rows = (spark.read.schema(StructType([*schema.fields, StructField("v", LongType())]))
-            .option("basePath", posixpath.join(root, "rows"))
-            .parquet(*[posixpath.join(root, "rows", f"v={v}") for v in versions]))
-    current = read_versioned(spark, root, "partitions", versions[-1])
-    return rows.join(current, ["v", partition_col], "left_semi").select(*schema.names)
-
-
-def merge_into_partitions(spark: SparkSession, root: str, incoming: DataFrame, keys: list[str],
-                          partition_col: str, version: int) -> bool:
-    """Upsert ``incoming`` (one row per key) into the table at ``root`` and commit it as ``version``.
-
-    Only the partitions that ``incoming`` touches are written anew, beside the
-    old ones. A small table lists the version that holds each partition; its
-    commit switches all of them at once, so a stop at any point leaves the
-    table as it was, and a version already committed is left as is. Streams
-    pass their batch id.
-    """
-    if version in committed_versions(spark, root):
-        return False
-    incoming = cut_lineage(incoming)
-    touched = incoming.select(partition_col).distinct()
-    merged, current = incoming, touched.withColumn("v", F.lit(version).cast("long"))
-    earlier = latest_before(spark, root, version)
-    if earlier is not None:
-        before = read_partitions(spark, root, incoming.schema, partition_col, earlier)
-        kept = before.join(touched, partition_col, "left_semi").join(incoming.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(incoming)
-        current = (read_versioned(spark, root, "partitions", earlier)
-                   .join(touched, partition_col, "left_anti").unionByName(current))
-    # Rebalancing gives each partition few files, and splits one that is too large for a task.
-    (merged.hint("rebalance", F.col(partition_col)).write.mode("overwrite").partitionBy(partition_col)
-     .parquet(posixpath.join(root, "rows", f"v={version}")))
-    return commit_version(spark, root, {"partitions": current}, version)
+    rows = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(path)
+    values = [c for c in schema.names if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row")).select(
+        *[F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in schema.names])

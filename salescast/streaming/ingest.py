@@ -2,13 +2,13 @@
 
 * The feed is typed as in the batch load; rejected rows go to a quarantine
   through Spark's exactly-once file sink, and the latest report per store
-  and day is kept by a streaming aggregation whose changed rows are merged
-  into the store-day table, writing only the sale months they touch.
+  and day is kept by a streaming aggregation whose changed rows are appended
+  to the store-day table.
 * Order lines are appended to the line store by the file sink, whose
   metadata log makes every file count exactly once across restarts.
-* Order headers are merged into an order table keyed by ``order_id``,
-  writing only the blocks of ids a batch touches; merging a batch again
-  changes nothing.
+* Order headers are merged into an order table keyed by ``order_id``: each
+  batch appends its rows with the batch's number, and the newest row of an
+  order is its current one. Merging a batch again changes nothing.
 * Sales per agent and month are summed from a table of order totals that
   headers and lines keep current.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions import month_key
@@ -39,17 +39,17 @@ def stream_daily_feed_ingest(spark: SparkSession, data_dir: str, target: str | N
                   .option("path", posixpath.join(root, "quarantine"))
                   .option("checkpointLocation", checkpoint(root, "checkpoint_quarantine"))
                   .trigger(availableNow=True).start())
-    latest = feed.latest_store_days(feed.valid_feed(checked)).withColumn("month", month_key("sale_date"))
+    latest = feed.latest_store_days(feed.valid_feed(checked))
     table = posixpath.join(root, "store_days")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into_partitions(spark, table, batch, _KEYS, "month", batch_id + 1)
+        store.append_changes(batch, table, batch_id)
 
     query = (latest.writeStream.foreachBatch(write).outputMode("update")
              .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(quarantine)
     run_until_drained(query)
-    return store.read_partitions(spark, table, latest.schema, "month").drop("month")
+    return store.newest_rows(spark, table, latest.schema, _KEYS)
 
 
 def order_line_append_restartable(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -64,28 +64,11 @@ def order_line_append_restartable(spark: SparkSession, data_dir: str, target: st
     return spark.read.parquet(sink)
 
 
-# Orders are stored in partitions of this many consecutive ids; new orders take
-# new ids, so a batch of arrivals rewrites few partitions.
-ORDER_BLOCK = 100_000
-
-
-def order_block(order_id: str = "order_id") -> Column:
-    """The storage partition of an order."""
-    return F.call_function("div", F.col(order_id), F.lit(ORDER_BLOCK)).cast("long")
-
-
-def merge_headers(spark: SparkSession, path: str, batch: DataFrame, version: int) -> None:
-    """Merge a batch of header rows into the order table at ``path``, by ``order_id``.
-
-    Within a batch one row per order is kept (the largest, so the choice is
-    repeatable); it replaces the order's current row. Only the id blocks the
-    batch touches are written.
-    """
+def one_row_per_order(batch: DataFrame) -> DataFrame:
+    """One row per order of a batch of headers: the largest, so the choice is repeatable."""
     values = [c for c in batch.columns if c != "order_id"]
-    incoming = (batch.groupBy("order_id").agg(F.max(F.struct(*values)).alias("row"))
-                .select("order_id", *[F.col(f"row.{c}").alias(c) for c in values])
-                .withColumn("block", order_block()))
-    store.merge_into_partitions(spark, path, incoming, ["order_id"], "block", version)
+    return (batch.groupBy("order_id").agg(F.max(F.struct(*values)).alias("row"))
+            .select(*[F.col(c) if c == "order_id" else F.col(f"row.{c}").alias(c) for c in batch.columns]))
 
 
 def order_header_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -96,13 +79,12 @@ def order_header_upsert(spark: SparkSession, data_dir: str, target: str | None =
     table = posixpath.join(root, "orders")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_headers(spark, table, batch, batch_id + 1)
+        store.append_changes(one_row_per_order(batch), table, batch_id)
 
     query = (headers.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(query)
-    stored = headers.withColumn("block", order_block()).schema
-    return store.read_partitions(spark, table, stored, "block").drop("block")
+    return store.newest_rows(spark, table, headers.schema, ["order_id"])
 
 
 STREAM_AGENT_MONTHLY_SALES_SQL = f"SELECT agent_id, year_month, orders, lines, quantity FROM ({AGENT_MONTHLY_SALES_SQL})"
@@ -113,8 +95,8 @@ def stream_agent_monthly_sales(spark: SparkSession, data_dir: str, target: str |
     """Orders, line rows and quantity per sales agent and month, kept current from streamed headers and lines.
 
     Both streams feed one running total per order: earliest date, largest
-    agent id, lines and quantity. The totals that a batch changes are merged
-    into a table of orders. Agents and months are summed from that table, so an
+    agent id, lines and quantity. The totals that a batch changes are appended
+    to a table of orders. Agents and months are summed from that table, so an
     order whose agent or month changes leaves its former group, and lines count
     whether they come before or after their order.
     """
@@ -129,17 +111,16 @@ def stream_agent_monthly_sales(spark: SparkSession, data_dir: str, target: str |
         F.lit(1).cast("long").alias("lines"), "quantity")
     orders = (headers.unionByName(lines).groupBy("order_id")
               .agg(F.min("order_date").alias("order_date"), F.max("agent_id").alias("agent_id"),
-                   F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"))
-              .withColumn("block", order_block()))
+                   F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity")))
     table = posixpath.join(root, "orders")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into_partitions(spark, table, batch, ["order_id"], "block", batch_id + 1)
+        store.append_changes(batch, table, batch_id)
 
     query = (orders.writeStream.foreachBatch(write).outputMode("update")
              .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(query)
-    dated = store.read_partitions(spark, table, orders.schema, "block").where(F.col("order_date").isNotNull())
+    dated = store.newest_rows(spark, table, orders.schema, ["order_id"]).where(F.col("order_date").isNotNull())
     return dated.groupBy("agent_id", month_key("order_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"))

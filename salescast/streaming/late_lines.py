@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -94,6 +94,12 @@ def _signed_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
                           "added_day": "int32", "sign": "int32"})
 
 
+def local_micros(time: str) -> Column:
+    """Microseconds since 1970 on the clock that wrote ``time``, whatever the session's time zone."""
+    of_day = F.hour(time) * 3600 + F.minute(time) * 60 + F.extract(F.lit("SECOND"), F.col(time))
+    return F.unix_date(F.to_date(time)).cast("long") * 86_400_000_000 + (of_day * 1_000_000).cast("long")
+
+
 def late_line_signs(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Signed late-line rows from the header and line streams."""
     h = headers.select("order_id", F.lit("h").alias("kind"), F.unix_date("order_date").alias("day"),
@@ -102,7 +108,7 @@ def late_line_signs(headers: DataFrame, lines: DataFrame) -> DataFrame:
                        F.lit(None).cast("int").alias("added_day"))
     # added_us only carries the time through the state and back; lateness uses the calendar day.
     ln = lines.select("order_id", F.lit("l").alias("kind"), F.lit(None).cast("int").alias("day"),
-                      "product_id", F.unix_micros(F.col("added_at").cast("timestamp")).alias("added_us"),
+                      "product_id", local_micros("added_at").alias("added_us"),
                       F.unix_date(F.to_date("added_at")).alias("added_day"))
     blocks = h.unionByName(ln).withColumn("block", F.call_function("div", F.col("order_id"), F.lit(BLOCK_SIZE)))
     return blocks.groupBy("block").applyInPandasWithState(
@@ -114,7 +120,8 @@ def audit_from_signs(signs: DataFrame) -> DataFrame:
     net = (signs.groupBy("order_id", "product_id", "day", "added_us", "added_day")
            .agg(F.sum("sign").alias("copies")).where(F.col("copies") > 0))
     rows = net.select("*", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_one"))
-    added = F.timestamp_micros("added_us").cast("timestamp_ntz")
+    seconds = (F.col("added_us").cast("decimal(20, 0)") / 1_000_000).cast("decimal(18, 6)")
+    added = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     order_date = F.date_from_unix_date("day")
     return rows.select("order_id", "product_id", order_date.alias("order_date"), added.alias("added_at"),
                        (F.col("added_day") - F.col("day")).cast("int").alias("days_late"))

@@ -8,6 +8,9 @@ still arrive for a day, so state stays proportional to the open days and
 each day's total is emitted once, when it is final. Header copies and
 corrections are collapsed per order within the watermark; lines without a
 time, and orders without a date, have no event time and are left out.
+
+A day stays open until later input moves the watermark past it. The result adds
+the open days, summed from the tables as far as they have arrived.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.operators.orders import dated_orders
 from salescast.sources import store
+from salescast.sources.tables import scan_table
 from salescast.streaming.common import checkpoint, run_until_drained, stream_root, table_stream
 
 
@@ -42,7 +47,10 @@ def watermarked_daily_sales(headers: DataFrame, lines: DataFrame, max_delay_days
 def stream_daily_sales_watermarked(spark: SparkSession, data_dir: str, max_delay_days: int = 2,
                                    target: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Final daily totals of lines that arrived within ``max_delay_days`` of their order's date."""
+    """Daily totals of lines that arrived within ``max_delay_days`` of their order's date.
+
+    ``final`` tells the days that the stream has closed from those that may still grow.
+    """
     root = stream_root(spark, "daily_sales_watermarked", data_dir, target)
     headers = table_stream(spark, data_dir, "order_headers", max_files_per_trigger)
     lines = table_stream(spark, data_dir, "order_lines", max_files_per_trigger)
@@ -51,6 +59,14 @@ def stream_daily_sales_watermarked(spark: SparkSession, data_dir: str, max_delay
              .format("parquet").outputMode("append").option("path", sink)
              .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(query)
-    if not store.path_exists(spark, sink):
-        return spark.createDataFrame([], "sale_date date, quantity bigint, lines bigint")
-    return spark.read.parquet(sink)
+    closed = spark.createDataFrame([], "sale_date date, quantity bigint, lines bigint")
+    if store.path_exists(spark, sink):
+        closed = closed.unionByName(spark.read.parquet(sink))
+    last = closed.agg(F.max("sale_date")).first()[0]
+    orders = dated_orders(scan_table(spark, data_dir, "order_headers", ["order_id", "order_date"]))
+    if last is not None:
+        orders = orders.where(F.col("order_date") > F.lit(last))
+    in_time = F.to_date("added_at").between(F.col("order_date"), F.date_add("order_date", max_delay_days))
+    still_open = (scan_table(spark, data_dir, "order_lines", ["order_id", "quantity", "added_at"]).join(orders, "order_id").where(in_time)
+                  .groupBy(F.col("order_date").alias("sale_date")).agg(F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")))
+    return closed.withColumn("final", F.lit(True)).unionByName(still_open.withColumn("final", F.lit(False)))

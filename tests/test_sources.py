@@ -1,6 +1,7 @@
 """CSV export and the exported layouts read back; versioned stores; feed parsing edge cases."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -136,3 +137,19 @@ def test_earlier_results_stay_readable_after_a_later_run(spark, tmp_path):
     first = materialize(spark.range(3), str(tmp_path / "t"))
     materialize(spark.range(9), str(tmp_path / "t"))
     assert first.count() == 3
+
+
+def test_the_sales_store_holds_every_feed_as_loaded_last(spark, tmp_path):
+    from salescast.plans import feed
+    folders = [os.path.join(os.environ["TEST_DATA_DIR"], scale) for scale in ("sf0.001", "odd", "odd")]
+    loaded = [feed.daily_feed_load(spark, folder, str(tmp_path)).count() for folder in folders]
+    assert feed.stored_store_sales(spark, str(tmp_path)).count() == loaded[0] + loaded[1]
+    assert feed.stored_store_sales(spark, str(tmp_path / "none")).isEmpty()
+
+
+def test_an_export_read_back_outlasts_the_next_one(spark, tmp_path):
+    from salescast.plans import daily
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = daily.export_daily_sales_csv(spark, folder, str(tmp_path / "csv"))
+    again = daily.export_daily_sales_csv(spark, folder, str(tmp_path / "csv"))
+    assert first.collect() == again.collect()

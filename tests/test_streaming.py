@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from conftest import rows_of_duck, rows_of_spark
+from conftest import duck, rows_of_duck, rows_of_spark
 from salescast.plans import daily
 from salescast.sources import feed as feed_ops
 from salescast.streaming import daily_sales, ingest, late_lines, watermarked
@@ -121,12 +121,36 @@ def test_feed_ingest_latest_and_quarantine(spark, tmp_path):
     assert rows_of_spark(result) == rows_of_spark(batch)
 
 
+def test_watermarked_stream_holds_every_day_in_time(spark, tmp_path):
+    """All days are there, the last ones included, with the lines added within two days of their order."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    result = watermarked.stream_daily_sales_watermarked(spark, folder, max_delay_days=2, target=str(tmp_path))
+    expected = duck(folder).execute("""
+        WITH orders AS (SELECT order_id, min(order_date) AS day FROM order_headers GROUP BY 1 HAVING min(order_date) IS NOT NULL)
+        SELECT day, sum(quantity)::BIGINT, count(*) FROM orders JOIN order_lines USING (order_id)
+        WHERE added_at::DATE BETWEEN day AND day + 2 GROUP BY day""").fetchall()
+    assert rows_of_spark(result.drop("final")) == sorted(expected, key=repr)
+    assert result.where("final").count() > 0.9 * len(expected) and result.where("NOT final").count() > 0
+
+
 def test_watermarked_stream_drops_only_late_lines(spark, tmp_path):
-    landing, _, result = _run_batches(spark, tmp_path, watermarked.stream_daily_sales_watermarked,
-                                      max_delay_days=2)
+    _, _, result = _run_batches(spark, tmp_path, watermarked.stream_daily_sales_watermarked, max_delay_days=2)
     got = {r["sale_date"]: r["quantity"] for r in result.collect()}
-    assert all(q is None or q <= 60 for q in got.values())
-    assert set(got) <= {D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 8)}
+    # 1 January has a line two days late; those of orders 4 and 12 that came later are dropped.
+    assert got[D(2024, 1, 1)] == 10 and set(got) <= {D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 8)}
+
+
+def test_late_line_times_do_not_depend_on_the_time_zone(spark, tmp_path):
+    landing, zone = str(tmp_path / "landing"), spark.conf.get("spark.sql.session.timeZone")
+    # 02:30 does not exist in New York on 10 March 2024.
+    _land(spark, landing, "order_headers", [(2, 0, D(2024, 3, 9), 1, 10, None)], HEADERS, 0)
+    _land(spark, landing, "order_lines", [(100, 2, 4, T(2024, 3, 10, 2, 30, 0, 123456)), (101, 2, 4, T(1969, 1, 1, 0, 0, 1))], LINES, 0)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = late_lines.stream_late_line_audit(spark, landing, target=str(tmp_path / "state")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r["added_at"], r["days_late"]) for r in rows] == [(T(2024, 3, 10, 2, 30, 0, 123456), 1)]
 
 
 def test_score_stream_matches_batch_scoring(spark, tmp_path):
@@ -163,11 +187,11 @@ def test_merge_stopped_before_its_commit_loses_nothing(spark, tmp_path, monkeypa
         raise RuntimeError("stopped before the commit")
 
     with monkeypatch.context() as patched:
-        patched.setattr(ingest.store, "commit_version", stop)
+        patched.setattr(ingest.store, "append_changes", stop)
         with pytest.raises(StreamingQueryException):
             ingest.order_header_upsert(spark, landing, target=target)
-    schema = spark.read.parquet(os.path.join(landing, "order_headers.parquet")).withColumn("block", ingest.order_block()).schema
-    stored = ingest.store.read_partitions(spark, os.path.join(target, "orders"), schema, "block").drop("block")
+    schema = spark.read.parquet(os.path.join(landing, "order_headers.parquet")).schema
+    stored = ingest.store.newest_rows(spark, os.path.join(target, "orders"), schema, ["order_id"])
     assert rows_of_spark(stored) == before
     after = ingest.order_header_upsert(spark, landing, target=target)
     assert sorted(r["order_id"] for r in after.collect()) == [2, 4, 6, 8, 10]
