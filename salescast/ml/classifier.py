@@ -11,21 +11,33 @@ imputed with the training mean; otherwise they are kept as NaN.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MODEL_SEED = 7
 
 
-def preparation_stages(features: list[str], auto_prep: bool, scale: bool = False) -> tuple[list, str]:
-    """Imputation (when ``auto_prep``), assembly and optional scaling; returns stages and the vector column."""
+def preparation_stages(features: list[str], auto_prep: bool, scale: bool = False,
+                       categories: Sequence[str] = ()) -> tuple[list, str]:
+    """Imputation (when ``auto_prep``), encoding, assembly and optional scaling; returns stages and the vector column.
+
+    ``categories`` are text columns. Each value seen in training gets a number,
+    which trees treat as a name and not as a size; values never seen and NULL
+    share one number more.
+    """
     stages, inputs = [], list(features)
     if auto_prep:
         inputs = [f"{c}_prep" for c in features]
         stages.append(Imputer(inputCols=features, outputCols=inputs, strategy="mean"))
+    if categories:
+        encoded = [f"{c}_number" for c in categories]
+        stages.append(StringIndexer(inputCols=list(categories), outputCols=encoded, handleInvalid="keep"))
+        inputs += encoded
     stages.append(VectorAssembler(inputCols=inputs, outputCol="assembled", handleInvalid="keep"))
     column = "assembled"
     if scale:
