@@ -5,12 +5,14 @@ alone follows an upper bound of the inner product, which is a lower bound of
 the distance: within a segment of length L it is at most
 L * (mean * mean + deviation * deviation). Four segments rule out most
 candidates, sixteen more of the rest, and only the survivors are scored in
-full. Queries and candidates meet as packed blocks, each pair of blocks in a
-task of its own choosing, and every pair returns at most k rows per query.
+full. Candidates and queries are dealt to parts of bounded size. Each pair of
+parts meets in one task, which gets every block once and returns at most k rows
+per query.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,8 @@ from salescast.session import ship_package
 from salescast.sources.tables import scan_table
 
 QUERY_ROWS, VECTOR_ROWS = 256, 4096
-PARTS = 64
+LEAST_PARTS = 8  # of the candidates, so that small tables use several tasks
+PART_VALUES, QUERY_PART_VALUES = 1 << 22, 1 << 20  # components that a part may hold: 32 and 8 MB
 SEGMENTS = (4, 16)
 
 
@@ -61,19 +64,31 @@ def search_block(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray
 
 
 def _search(k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                query_ids, ids = (np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids"))
-                queries, vectors = (np.frombuffer(row[c]).reshape(-1, row["width"]) for c in ("queries", "vectors"))
-                for own, found, scores in search_block(queries, vectors, query_ids, ids, k):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), own)), pa.array(found), pa.array(scores.astype(np.int64))],
-                        ["query_id", "vec_id", "score"])
+    def run(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for block in stored.to_pylist():
+            ids, vectors = np.frombuffer(block["ids"], np.int64), np.frombuffer(block["vectors"]).reshape(-1, block["width"])
+            for query in asked.to_pylist():
+                if query["query_width"] != block["width"]:
+                    continue
+                queries = np.frombuffer(query["queries"]).reshape(-1, block["width"])
+                for own, found, scores in search_block(queries, vectors, np.frombuffer(query["query_ids"], np.int64), ids, k):
+                    if own in best:
+                        found, scores = (np.concatenate(x) for x in zip(best[own], (found, scores)))
+                    top = _best(found, scores, k)
+                    best[own] = found[top], scores[top]
+        rows = [(np.full(len(found), own), found, scores) for own, (found, scores) in best.items()]
+        query_id, vec_id, score = (np.concatenate(x) for x in zip(*rows)) if rows else [np.zeros(0)] * 3
+        return pa.table({"query_id": query_id.astype(np.int64), "vec_id": vec_id.astype(np.int64), "score": score.astype(np.int64)})
 
     return run
 
 
+def _parts(vectors: DataFrame, values: int, least: int) -> int:
+    """How many parts of about ``values`` components the vectors make."""
+    return max(least, math.ceil((vectors.agg(F.sum(F.size("embedding").cast("long"))).first()[0] or 0) / values))
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` rows of ``vectors`` with the highest inner product per query.
 
@@ -89,13 +104,14 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
         return usable_vectors(df).withColumn(
             "embedding", F.transform("embedding", lambda x: F.floor(x * 1024).cast("double"))).distinct()
 
-    asked = packed_blocks(whole(queries), QUERY_ROWS).toDF("query_width", "query_ids", "queries")
-    stored = packed_blocks(whole(vectors), VECTOR_ROWS).toDF("width", "ids", "vectors")
-    # Candidate blocks are spread over parts; every part gets all query blocks.
-    stored = stored.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(PARTS)).cast("int"))
-    asked = asked.withColumnRenamed("query_width", "width").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    found = (stored.join(asked, ["width", "part"]).drop("part")
-             .mapInArrow(_search(k), "query_id long, vec_id long, score long"))
+    parts, query_parts = _parts(vectors, PART_VALUES, LEAST_PARTS), _parts(queries, QUERY_PART_VALUES, 1)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
+    stored = (packed_blocks(whole(vectors), VECTOR_ROWS).toDF("width", "ids", "vectors")
+              .withColumns({"part": F.pmod(F.xxhash64("ids"), F.lit(parts)), "query_part": every(query_parts)}))
+    asked = (packed_blocks(whole(queries), QUERY_ROWS).toDF("query_width", "query_ids", "queries")
+             .withColumns({"query_part": F.pmod(F.xxhash64("query_ids"), F.lit(query_parts)), "part": every(parts)}))
+    found = (stored.groupBy("part", "query_part").cogroup(asked.groupBy("part", "query_part"))
+             .applyInArrow(_search(k), "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

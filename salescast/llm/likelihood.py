@@ -33,6 +33,8 @@ from salescast.llm.text import in_slices
 from salescast.session import job_dir, ship_package
 from salescast.sources.tables import scan_table
 
+GROUP_TOKENS = 2_000_000  # texts scored together; about 15 MB
+LEAST_GROUPS = 8
 ADDED = 0.1  # added to every count
 _RAISE = 150  # powers of ten by which vanishing probabilities are lifted
 
@@ -187,7 +189,7 @@ def score_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     end = math.log10(max(ends, ADDED) / max(total, 1) * (1 - lattice.new))
     scored = words.mapInArrow(_score_words(lattice), "word string, count long, log10 double")
 
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(LEAST_GROUPS, math.ceil(total / GROUP_TOKENS))
     parts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("long")).repartition("part")
     asked = parts.groupBy("part").applyInArrow(_distinct_words, "part long, word string")
     answers = asked.join(scored, "word")

@@ -340,3 +340,60 @@ def test_pipeline_applies_every_stage(spark, tmp_path):
     assert 0 in ids and not ids & {12, 13, 15}
     vocabulary = PieceTransducer(model_path())
     assert not any("jane@example.org" in vocabulary.decode(np.array(r["piece_ids"])) for r in found)
+
+
+def test_report_of_personal_data_matches_the_patterns(spark):
+    """All four kinds, cards included, with the digest, against the patterns applied one by one to random texts."""
+    from salescast.llm.personal_data import personal_data_report
+
+    def valid(kind, text):
+        digits = [int(d) for d in text if d in "0123456789"]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in text.split("."))
+        if kind == "card":
+            doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+            return 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    rng = random.Random(21)
+    # Made-up fragments; the card numbers are well-known test numbers.
+    pieces = ["4111 1111 1111 1111", "5500-0000-0000-0004", "4111111111111112", "10.0.0.1", "999.1.1.1", "1.2.3.4.5", "+40 21 555.0100", "+1", "@", ".",
+              "a.b@c-d.example", "x@y", "é", " ", "-", "12", "\n", "word", "+", "(", "ü@x.de"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(0, 14))) for _ in range(1500)] + [None, "", "4111 1111 1111 1111" * 3]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in _report_rows(spark, frame, personal_data_report)}
+    for i, text in enumerate(texts):
+        spans = {kind: [(m.start(), m.end()) for m in re.finditer(pattern, text or "") if valid(kind, m.group())] for kind, pattern in patterns.items()}
+        joined = ",".join(f"{kind}:{a}:{b}" for kind, places in spans.items() for a, b in places)
+        row = found[i]
+        assert row["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest(), text
+        assert set(joined.split(",")) - {""} <= set(row["spans"].split(","))
+
+
+def _report_rows(spark, frame, report):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="salescast-personal-")
+    frame.write.parquet(os.path.join(folder, "documents.parquet"))
+    return report(spark, folder).collect()
+
+
+def test_targets_follow_the_weights_and_caps(spark):
+    """Source targets computed anew: shares 5, 2, 1 of all words, none above three times its source, the rest reshared."""
+    sizes = {"a": 40, "b": 900, "c": 700, "d": 3, None: 60}
+    rows = [(i, " ".join(["w"] * n), source) for i, (source, total) in enumerate(sizes.items()) for n in [total]]
+    found = {r["doc_id"]: r for r in mixing_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    weights, free, left, target = dict(zip(sizes, (5, 2, 1, 5, 2))), set(sizes), sum(sizes.values()), {}
+    while True:
+        share = {s: left * weights[s] / sum(weights[f] for f in free) for s in free}
+        over = {s for s in free if share[s] > 3 * sizes[s]}
+        if not over:
+            break
+        for s in over:
+            target[s], left = 3 * sizes[s], left - 3 * sizes[s]
+        free -= over
+    target |= share
+    for i, source in enumerate(sizes):
+        assert found[i]["target"] == pytest.approx(target[source])
+        assert abs(found[i]["taken"] - target[source]) <= 1
