@@ -190,7 +190,7 @@ def score_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     scored = words.mapInArrow(_score_words(lattice), "word string, count long, log10 double")
 
     groups = max(LEAST_GROUPS, math.ceil(total / GROUP_TOKENS))
-    parts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("long")).repartition("part")
+    parts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("long")).repartition(groups, "part")
     asked = parts.groupBy("part").applyInArrow(_distinct_words, "part long, word string")
     answers = asked.join(scored, "word")
     return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
