@@ -19,7 +19,7 @@ def test_series_with_forecast_keeps_every_day(spark, tmp_path):
     assert joined.where("(sale_date >= '2024-01-01' AND quantity IS NOT NULL) <> (prediction IS NOT NULL)").isEmpty()
     assert scored_accuracy(scored).first()["r2"] >= 0.6
     report = spark.read.json(os.path.join(str(tmp_path), "warehouse", "forecast_reports", FAST)).first()
-    assert "early_stopping_rounds" in report["ignored_settings"]
+    assert "Subsample" in report["ignored_settings"]
 
 
 def test_next_year_keeps_the_weekday_level(spark, tmp_path):

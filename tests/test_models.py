@@ -44,6 +44,8 @@ def test_sales_forecast_run_scores_every_test_day(spark):
     assert preds.where(F.col("prediction").isNull()).count() == 0
     model = registry.load_model(str(root / "models"), "sales_forecast")
     assert model.stages[-1].getNumTrees == 1000
+    report = spark.read.json(str(root / "warehouse" / "forecast_reports" / "sales_forecast")).first()
+    assert "early_stopping_rounds" in report["ignored_settings"]
     # The view scores with the same model, a day added later included.
     view = forecast.forecast_scoring_view(spark, folder)
     rows = view.collect()
