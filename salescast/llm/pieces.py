@@ -36,10 +36,10 @@ from salescast.sources.tables import scan_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # What a Python worker remembers from task to task, by vocabulary: the ids of recent chunks and which pieces
-# may follow each other. An entry takes about 250 bytes, so this stays near 120 MB at most.
+# may follow each other. An entry takes about 250 bytes, so this stays near 200 MB at most.
 _REMEMBERED: dict[int, tuple[list[dict[str, bytes]], Callable[[str, str], bool]]] = {}
-RECENT_CHUNKS = 160_000  # twice as many are kept: those in use since the last change of guard, and those before
-KNOWN_PAIRS = 150_000
+RECENT_CHUNKS = 240_000  # twice as many are kept: those in use since the last change of guard, and those before
+KNOWN_PAIRS = 300_000
 
 
 def model_path(folder: str | None = None) -> str:
