@@ -2,18 +2,22 @@
 
 The corpus is read as a de Bruijn graph: every run of 13 words (a window) is
 an edge between the runs of 12 words at its ends. Looking up every edge would
-shuffle one row per word, so paths are compacted first. The windows of a
+shuffle one row per word, so edges travel in short paths: the windows of a
 document that share their minimizer (the run of 4 words with the smallest
-hash) follow each other and form one unbranched path; equal windows always
-have equal minimizers, so equal stretches of text compact into equal paths.
-
-* A path that an earlier document also holds is covered as a whole.
-* Where different paths share a minimizer the graph branches. Only there, and
-  only for the first document of each path, single windows are compared.
-
-The coordinates of the covered paths and windows are then joined to the texts
-to cut the words out. A minimizer occurs about once in a document, so even a
-passage in a third of all documents puts few rows of the table under one key.
+hash) follow each other, and equal windows always have equal minimizers, so
+equal stretches of text give equal paths.
+
+1. Each path finds its source: the first place in the corpus that holds it.
+   Where different paths share a minimizer the graph branches. Only there, and
+   only for the first document of each path, single edges find theirs.
+2. Edges that follow each other in a document and in its source form one
+   unbranched path, which compacts into a long repeated span.
+3. The span is joined to the words at its source. It is cut out of the text
+   only if its own words are the same.
+
+A phrase that very many documents hold would put all its rows under one
+minimizer. A frequency sketch finds such minimizers; their paths find their
+source by a grouped minimum and a join, which Spark can split.
 """
 
 from __future__ import annotations
@@ -28,11 +32,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.llm.text import gram_hashes, in_slices, signed, word_hashes
-from salescast.session import ship_package
+from salescast.session import cut_lineage, ship_package
 from salescast.sources.tables import scan_table
 
 WINDOW_WORDS = 13
 MINIMIZER_WORDS = 4
+FREQUENT_MINIMIZERS = 1000  # looked up apart; also bounds what is broadcast
 
 
 def _leftmost_minimum(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,41 +78,56 @@ def _paths(window: int):
     return run
 
 
-def _numbers(lists: pa.Array) -> list[np.ndarray]:
-    return [np.asarray(x.values if x.is_valid else [], dtype=np.int64) for x in lists]
-
-
 def _branch_windows(window: int):
-    """The single windows of the paths listed in ``spans``."""
+    """The single windows of the paths listed in ``paths``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             words, first = word_hashes(batch.column("text"))
             grams = gram_hashes(words, window)
             docs, places = [], []
-            for i, spans in enumerate(_numbers(batch.column("spans"))):
-                for span in spans:
-                    places.append(np.arange(span >> 32, (span & 0xFFFFFFFF) - window + 1) + first[i])
+            for i, paths in enumerate(batch.column("paths").to_pylist()):
+                for path in paths:
+                    places.append(np.arange(path["start"], path["start"] + path["windows"]) + first[i])
                     docs.append(np.full(len(places[-1]), i))
             if places:
                 place, doc = np.concatenate(places), np.concatenate(docs)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(doc)), pa.array((place - first[doc]).astype(np.int64)),
+                    [batch.column("doc_id").take(pa.array(doc)), pa.array((place - first[doc]).astype(np.int32)),
                      pa.array(signed(grams[place]))], ["doc_id", "start", "edge"])
 
     return run
 
 
+def _digest(words: list[bytes]) -> bytes:
+    return hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+
+
+def _source_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of the words at every place listed in ``places``."""
+    for batch in in_slices(batches):
+        found = []
+        for doc, text, places in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "text", "places"))):
+            words = text.encode().split()
+            found += [(doc, at["source_start"], at["length"],
+                       _digest(words[at["source_start"]:at["source_start"] + at["length"]])) for at in places]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+            ["source_doc", "source_start", "length", "words"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out the words of every listed span that equals its source."""
     for batch in in_slices(batches):
         sizes, removed, texts, digests = [], [], [], []
-        for text, spans in zip(batch.column("text"), _numbers(batch.column("spans"))):
+        for text, spans in zip(batch.column("text"), batch.column("spans")):
             words = (text.as_py() or "").encode().split()
             sizes.append(len(words))
-            if len(spans):
-                change = np.zeros(len(words) + 1, dtype=np.int64)
-                np.add.at(change, spans >> 32, 1)
-                np.add.at(change, spans & 0xFFFFFFFF, -1)
-                words = list(compress(words, np.cumsum(change[:-1]) == 0))
+            covered = np.zeros(len(words), dtype=bool)
+            for span in spans.as_py() or []:
+                place = slice(span["start"], span["start"] + span["length"])
+                covered[place] |= _digest(words[place]) == span["words"]
+            if covered.any():
+                words = list(compress(words, ~covered))
             removed.append(sizes[-1] - len(words))
             kept = b" ".join(words)
             texts.append(kept)
@@ -118,38 +138,81 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
 
-def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def _with_source(rows: DataFrame, *key: str) -> DataFrame:
+    """Add the first place that holds the same ``key``, in the order of documents and words."""
+    alike = Window.partitionBy(*key).orderBy("doc_id", "start")
+    return rows.withColumns({"source_doc": F.first("doc_id").over(alike), "source_start": F.first("start").over(alike)})
+
+
+def _path_sources(paths: DataFrame) -> DataFrame:
+    """Sources of all paths, and whether different paths meet at their minimizer (``branches``)."""
+    around = Window.partitionBy("minimizer")
+    return (_with_source(paths, "minimizer", "path")
+            .withColumns({"shared": F.min("doc_id").over(around) < F.max("doc_id").over(around),
+                          "branches": F.min("path").over(around) < F.max("path").over(around)})
+            .where("shared").drop("shared"))
+
+
+def _frequent_path_sources(paths: DataFrame) -> DataFrame:
+    """The same for the paths of few, very frequent minimizers, without gathering the rows of one in a task."""
+    alike = (paths.groupBy("minimizer", "path").agg(F.min(F.struct("doc_id", "start")).alias("source"))
+             .select("minimizer", "path", F.col("source.doc_id").alias("source_doc"),
+                     F.col("source.start").alias("source_start")))
+    around = paths.groupBy("minimizer").agg((F.min("path") < F.max("path")).alias("branches"))
+    return paths.join(alike, ["minimizer", "path"]).join(F.broadcast(around), "minimizer")
+
+
+def _long_spans(repeated: DataFrame, window: int) -> DataFrame:
+    """Compact repeated edges and paths that follow each other both in their document and in its source."""
+    line = Window.partitionBy("doc_id").orderBy("start")
+    shift = F.col("start") - F.col("source_start")
+    follows = ((F.lag("source_doc").over(line) == F.col("source_doc")) & (F.lag(shift).over(line) == shift)
+               & (F.lag(F.col("start") + F.col("windows")).over(line) == F.col("start")))
+    return (repeated.withColumn("begins", F.when(follows, 0).otherwise(1))
+            .withColumn("span", F.sum("begins").over(line)).groupBy("doc_id", "span")
+            .agg(F.min("start").alias("start"), (F.sum("windows") + window - 1).cast("int").alias("length"),
+                 F.min("source_doc").alias("source_doc"), F.min("source_start").alias("source_start"))
+            .drop("span"))
+
+
+def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS,
+                              frequent: int = FREQUENT_MINIMIZERS) -> DataFrame:
     """Cut from each text every word covered by a ``window``-word run that also starts in a document with a smaller id.
 
     Returns ``(doc_id, n_words, n_removed, kept_text, kept_sha256)`` per
     document of ``docs`` (``doc_id`` unique and not NULL, ``text``); kept words
     are joined by one space. Runs are judged on the input texts, not on what is
     left of them; repeats within one document stay. NULL, empty and shorter
-    texts lose nothing. Other columns are ignored.
+    texts lose nothing. Other columns are ignored. ``frequent`` is the number
+    of minimizers looked up apart; it changes the speed, not the result.
     """
     ship_package(docs.sparkSession)
-    # One shuffle of the texts serves the path scan and both joins.
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-             .where("doc_id IS NOT NULL").repartition("doc_id"))
-    paths = texts.mapInArrow(_paths(window), "doc_id long, start int, windows int, minimizer long, path long")
-
-    around, alike = Window.partitionBy("minimizer"), Window.partitionBy("minimizer", "path")
-    repeated = (paths.withColumns({"first_doc": F.min("doc_id").over(around), "last_doc": F.max("doc_id").over(around),
-                                   "branches": F.min("path").over(around) < F.max("path").over(around)})
-                .where("first_doc < last_doc").withColumn("first_with_path", F.min("doc_id").over(alike))
-                .withColumn("span", F.shiftleft(F.col("start").cast("long"), 32)
-                            + F.col("start") + F.col("windows") + (window - 1)))
-    whole = repeated.where("first_with_path < doc_id").select("doc_id", "span")
-
-    branching = (repeated.where("branches AND first_with_path = doc_id")
-                 .groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
-    edges = texts.join(branching, "doc_id").mapInArrow(_branch_windows(window), "doc_id long, start long, edge long")
-    single = (edges.withColumn("first_doc", F.min("doc_id").over(Window.partitionBy("edge")))
-              .where("first_doc < doc_id")
-              .select("doc_id", (F.shiftleft("start", 32) + F.col("start") + window).alias("span")))
-
-    spans = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+            .where("doc_id IS NOT NULL"))
+    layout = "doc_id long, start int, windows int, minimizer long, path long"
+    scanned = rows.mapInArrow(_paths(window), layout)
+    top = scanned.agg(F.expr(f"approx_top_k(minimizer, {frequent}, {10 * frequent})")).first()[0]
+    is_frequent = F.col("minimizer").isin([entry["item"] for entry in top or []])
+
+    # One shuffle of the texts serves the path scan and all joins.
+    texts = rows.repartition("doc_id")
+    paths = (_path_sources(texts.mapInArrow(_paths(window), layout).where(~is_frequent))
+             .unionByName(_frequent_path_sources(cut_lineage(scanned.where(is_frequent)))))
+    branching = (paths.where("branches AND source_doc = doc_id")
+                 .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("paths")))
+    edges = texts.join(branching, "doc_id").mapInArrow(_branch_windows(window), "doc_id long, start int, edge long")
+
+    place = ["doc_id", "start", "windows", "source_doc", "source_start"]
+    repeated = (paths.select(place).unionByName(_with_source(edges, "edge").withColumn("windows", F.lit(1)).select(place))
+                .where("source_doc < doc_id").repartition("doc_id"))
+    spans = _long_spans(repeated, window)
+    places = (spans.groupBy(F.col("source_doc").alias("doc_id"))
+              .agg(F.collect_set(F.struct("source_start", "length")).alias("places")))
+    sources = texts.join(places, "doc_id").mapInArrow(
+        _source_words, "source_doc long, source_start int, length int, words binary")
+    checked = (spans.join(sources, ["source_doc", "source_start", "length"])
+               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "words")).alias("spans")))
+    return texts.join(checked, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
 
 

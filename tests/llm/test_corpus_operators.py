@@ -94,13 +94,14 @@ def test_near_duplicates_match_brute_force(docs, words_each):
         i: (len(s), expected[i], expected[i] == i) for i, s in sets.items()}
 
 
-def test_repeated_passages_match_brute_force(docs):
+@pytest.mark.parametrize("frequent", [1, 40, 1000])
+def test_repeated_passages_match_brute_force(docs, frequent):
     words = {i: WORD.findall(t or "") for i, t in enumerate(made_up_texts())}
     first = {}
     for i, w in words.items():
         for p in range(len(w) - 12):
             first.setdefault(tuple(w[p:p + 13]), i)
-    got = by_id(without_repeated_passages(docs))
+    got = by_id(without_repeated_passages(docs, frequent=frequent))
     assert len(got) == len(words)
     for i, w in words.items():
         covered = {q for p in range(len(w) - 12) if first[tuple(w[p:p + 13])] < i for q in range(p, p + 13)}
