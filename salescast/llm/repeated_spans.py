@@ -23,7 +23,7 @@ source by a grouped minimum and a join, which Spark can split.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -144,22 +144,40 @@ def _with_source(rows: DataFrame, *key: str) -> DataFrame:
     return rows.withColumns({"source_doc": F.first("doc_id").over(alike), "source_start": F.first("start").over(alike)})
 
 
-def _path_sources(paths: DataFrame) -> DataFrame:
-    """Sources of all paths, and whether different paths meet at their minimizer (``branches``)."""
+def _with_source_by_join(rows: DataFrame, *key: str) -> DataFrame:
+    """The same for keys that very many rows share: their rows are never gathered in one task."""
+    # Joined on the complement of the key, the minima are shuffled once more. Adaptive execution splits a
+    # frequent key only where both sides of the join come straight from a shuffle.
+    first = (rows.groupBy(*key).agg(F.min(F.struct("doc_id", "start")).alias("source"))
+             .select(*(F.bitwise_not(k).alias(f"not_{k}") for k in key),
+                     F.col("source.doc_id").alias("source_doc"), F.col("source.start").alias("source_start")))
+    other = [f"not_{k}" for k in key]
+    return rows.withColumns({f"not_{k}": F.bitwise_not(k) for k in key}).join(first, other).drop(*other)
+
+
+def _branching_paths(paths: DataFrame) -> DataFrame:
+    """Sources of the paths whose minimizer several documents hold, and whether different paths meet there."""
     around = Window.partitionBy("minimizer")
     return (_with_source(paths, "minimizer", "path")
             .withColumns({"shared": F.min("doc_id").over(around) < F.max("doc_id").over(around),
                           "branches": F.min("path").over(around) < F.max("path").over(around)})
-            .where("shared").drop("shared"))
+            .where("shared"))
 
 
-def _frequent_path_sources(paths: DataFrame) -> DataFrame:
-    """The same for the paths of few, very frequent minimizers, without gathering the rows of one in a task."""
-    alike = (paths.groupBy("minimizer", "path").agg(F.min(F.struct("doc_id", "start")).alias("source"))
-             .select("minimizer", "path", F.col("source.doc_id").alias("source_doc"),
-                     F.col("source.start").alias("source_start")))
+def _frequent_branching_paths(paths: DataFrame) -> DataFrame:
+    """The same for few, very frequent minimizers."""
     around = paths.groupBy("minimizer").agg((F.min("path") < F.max("path")).alias("branches"))
-    return paths.join(alike, ["minimizer", "path"]).join(F.broadcast(around), "minimizer")
+    return _with_source_by_join(paths, "minimizer", "path").join(F.broadcast(around), "minimizer")
+
+
+def _repeated(texts: DataFrame, paths: DataFrame, with_source: Callable[..., DataFrame], window: int) -> DataFrame:
+    """Paths, and single edges of branching paths, that an earlier document holds."""
+    branching = (paths.where("branches AND source_doc = doc_id")
+                 .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("paths")))
+    edges = texts.join(branching, "doc_id").mapInArrow(_branch_windows(window), "doc_id long, start int, edge long")
+    place = ["doc_id", "start", "windows", "source_doc", "source_start"]
+    return (paths.select(place).unionByName(with_source(edges, "edge").withColumn("windows", F.lit(1)).select(place))
+            .where("source_doc < doc_id"))
 
 
 def _long_spans(repeated: DataFrame, window: int) -> DataFrame:
@@ -196,15 +214,11 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS,
 
     # One shuffle of the texts serves the path scan and all joins.
     texts = rows.repartition("doc_id")
-    paths = (_path_sources(texts.mapInArrow(_paths(window), layout).where(~is_frequent))
-             .unionByName(_frequent_path_sources(cut_lineage(scanned.where(is_frequent)))))
-    branching = (paths.where("branches AND source_doc = doc_id")
-                 .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("paths")))
-    edges = texts.join(branching, "doc_id").mapInArrow(_branch_windows(window), "doc_id long, start int, edge long")
-
-    place = ["doc_id", "start", "windows", "source_doc", "source_start"]
-    repeated = (paths.select(place).unionByName(_with_source(edges, "edge").withColumn("windows", F.lit(1)).select(place))
-                .where("source_doc < doc_id").repartition("doc_id"))
+    paths = _branching_paths(texts.mapInArrow(_paths(window), layout).where(~is_frequent))
+    frequent_paths = _frequent_branching_paths(cut_lineage(scanned.where(is_frequent)))
+    # Equal edges have equal minimizers, so a frequent edge always lies on a path of a frequent minimizer.
+    repeated = (_repeated(texts, paths, _with_source, window)
+                .unionByName(_repeated(texts, frequent_paths, _with_source_by_join, window)).repartition("doc_id"))
     spans = _long_spans(repeated, window)
     places = (spans.groupBy(F.col("source_doc").alias("doc_id"))
               .agg(F.collect_set(F.struct("source_start", "length")).alias("places")))

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -23,7 +24,7 @@ from salescast.llm.mixing import mixed_documents, mixing_plan
 from salescast.llm.near_duplicates import near_duplicate_components
 from salescast.llm.personal_data import BASE_KINDS, masked_text, personal_data_spans
 from salescast.llm.pieces import PieceTransducer, encode_pieces, model_path
-from salescast.llm.repeated_spans import without_repeated_passages
+from salescast.llm.repeated_spans import _cut, _digest, without_repeated_passages
 from salescast.llm.small_world import SmallWorldGraph
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -94,6 +95,13 @@ def test_near_duplicates_match_brute_force(docs, words_each):
         i: (len(s), expected[i], expected[i] == i) for i, s in sets.items()}
 
 
+def test_spans_that_differ_from_their_source_stay():
+    spans = [[{"start": 1, "length": 2, "words": _digest([b"b", b"c"])}, {"start": 3, "length": 2, "words": _digest([b"d", b"x"])}]]
+    kind = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "words": pa.binary()}))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["a b  c d e"]), pa.array(spans, kind)], ["doc_id", "text", "spans"])
+    assert next(_cut([batch])).column("kept_text").to_pylist() == ["a d e"]
+
+
 @pytest.mark.parametrize("frequent", [1, 40, 1000])
 def test_repeated_passages_match_brute_force(docs, frequent):
     words = {i: WORD.findall(t or "") for i, t in enumerate(made_up_texts())}
