@@ -36,7 +36,7 @@ from salescast.sources.tables import scan_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # What a Python worker remembers from task to task, by vocabulary: the ids of recent chunks and which pieces
-# may follow each other. An entry takes about 250 bytes, so this stays near 200 MB at most.
+# may follow each other. An entry takes about 200 bytes, so this stays near 160 MB at most.
 _REMEMBERED: dict[int, tuple[list[dict[str, bytes]], Callable[[str, str], bool]]] = {}
 RECENT_CHUNKS = 240_000  # twice as many are kept: those in use since the last change of guard, and those before
 KNOWN_PAIRS = 300_000
@@ -81,7 +81,7 @@ class PieceTransducer:
         self._reach: dict[str, int] = {}  # longest piece by its first two characters
         for p in self._halves:
             self._reach[p[:2]] = max(len(p), self._reach.get(p[:2], 0))
-        self._chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+        self._chunks = re.compile("\n| *[^ \n]+| +")
         self._known, self._finite = _REMEMBERED.setdefault(
             zlib.crc32("\n".join(self.texts).encode()), ([{}, {}], lru_cache(KNOWN_PAIRS)(self._may_follow)))
         self._byte_value = {i: b for b, i in enumerate(self.bytes)}
@@ -160,12 +160,13 @@ class PieceTransducer:
         if not text:
             return np.zeros(0, np.int32)
         recent, earlier = self._known
-        chunks = self._chunks.findall(SPACE + text.replace(" ", SPACE))
+        # Chunks are remembered with plain spaces: in most texts they then take one byte a character.
+        chunks = self._chunks.findall(" " + text.replace(SPACE, " "))
         out = list(map(recent.get, chunks))
         if None in out:
             for i, chunk in enumerate(chunks):
                 if out[i] is None:
-                    out[i] = recent.get(chunk) or earlier.get(chunk) or self._ids(chunk)
+                    out[i] = recent.get(chunk) or earlier.get(chunk) or self._ids(chunk.replace(" ", SPACE))
                     if len(recent) >= RECENT_CHUNKS:
                         recent, earlier = self._known[:] = {}, recent
                     if len(chunk) <= 64:
