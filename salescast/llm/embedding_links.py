@@ -6,17 +6,20 @@ point near it: the first beam is widened until nearly all are found, and queries
 are compared with the rest directly. Every vector then queries every shard. A beam that
 comes back full of links is widened until it also holds vectors below the
 threshold, and a brute-force audit of a few queries per block and shard widens
-the beam of the whole block until its recall is met. Links are confirmed in
-double precision.
-
-Copies of one vector are indexed once and counted with their number. Blocks
-return link counts and only as many links as connect the same components, so a
-group of near copies never turns into all its pairs.
+the beam of the whole block until its recall is met. Queries that need more than
+the widest beam are compared with the whole shard. Links are confirmed in double
+precision.
+
+Copies of one vector are indexed once and counted with their number. A shard
+first connects its own vectors. Two shards then report, besides the number of
+links of each vector, only which of their groups are linked, so a group of near
+copies never turns into all its pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +28,17 @@ from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components
 from salescast.llm.small_world import SmallWorldGraph
-from salescast.llm.vectors import packed_blocks, usable_vectors
+from salescast.llm.vectors import usable_vectors
 from salescast.session import cut_lineage, ship_package
 from salescast.sources.tables import scan_table
 
 THRESHOLD = 0.95
-LEAST_SHARDS, SHARD_ROWS = 8, 200_000
+LEAST_SHARDS, SHARD_BYTES = 8, 100 << 20
 QUERY_ROWS = 1024
-LEAST_PARTS, PART_ROWS = 4, 50_000
-FIRST_BEAM = 16
+LEAST_PARTS, SHARDS_PER_PART = 4, 4  # the queries of so many shards meet an index in one task
+FIRST_BEAM, WIDEST_BEAM = 16, 256
 AUDITED, LEAST_RECALL = 8, 0.99
-_COMPARED_ROWS = 8192
+_COMPARED_ROWS = 2048
 
 
 def _nearby(vectors: np.ndarray, cosine: float) -> np.ndarray:
@@ -53,7 +56,7 @@ def reliable_beam(graph: SmallWorldGraph, exact: np.ndarray, threshold: float) -
     A beam full of links counts as found, as it is widened when it comes up in a query.
     """
     left, beam = np.arange(len(exact)), FIRST_BEAM
-    while beam < len(exact):
+    while beam < len(exact) and beam <= WIDEST_BEAM:
         missed = []
         for start in range(0, len(left), QUERY_ROWS):
             rows = left[start:start + QUERY_ROWS]
@@ -66,45 +69,32 @@ def reliable_beam(graph: SmallWorldGraph, exact: np.ndarray, threshold: float) -
     return beam, np.zeros(0, np.int64)
 
 
-def _compared(queries: np.ndarray, exact: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers ``(query, vector)`` of all pairs whose product reaches ``threshold``."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+def _compared(queries: np.ndarray, exact: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers ``(query, vector)`` of all pairs whose product reaches ``threshold``, a bounded number at a time."""
     for start in range(0, len(exact), _COMPARED_ROWS):
         query, vector = np.nonzero(queries @ exact[start:start + _COMPARED_ROWS].T >= threshold)
-        found.append((query, vector + start))
-    query, vector = (np.concatenate(x) for x in zip(*found))
-    return query, vector
-
-
-def _build_index(group: pa.Table, threshold: float) -> pa.Table:
-    matrix = group.column("unit").combine_chunks().flatten().to_numpy().reshape(group.num_rows, -1)
-    graph = SmallWorldGraph.build(matrix)
-    beam, missed = reliable_beam(graph, matrix, threshold)
-    return pa.table({
-        "shard": pa.array([group.column("shard")[0].as_py()], pa.int64()), "width": pa.array([matrix.shape[1]], pa.int32()), "ids": pa.array([group.column("vec_id").to_numpy().tobytes()]),
-        "exact": pa.array([matrix.tobytes()]), "copies": pa.array([group.column("copies").to_numpy().tobytes()]),
-        "graph": pa.array([graph.to_bytes()]), "beam": pa.array([beam], pa.int64()), "missed": pa.array([missed.astype(np.int64).tobytes()])})
+        yield query, vector + start
 
 
 def linked_pairs(graph: SmallWorldGraph, exact: np.ndarray, queries: np.ndarray, threshold: float,
-                 beam: int, missed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers ``(query, vector)`` of all pairs found with a cosine of at least ``threshold``.
+                 beam: int, missed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers ``(query, vector)`` of all pairs found with a cosine of at least ``threshold``, each once.
 
-    ``beam`` and ``missed`` are those of ``reliable_beam``.
+    They come a bounded number at a time. ``beam`` and ``missed`` are those of ``reliable_beam``.
     """
     near = threshold - 1e-5  # single precision decides only who is looked at
     reached = np.ones(len(exact), dtype=bool)
     reached[missed] = False
-    query, place = _compared(queries, exact[missed], near)
-    found = [(query, missed[place])]
+    for query, place in _compared(queries, exact[missed], threshold):
+        yield query, missed[place]
     left = np.arange(len(queries))
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     truth = (queries[audited] @ exact.T >= threshold) & reached
     while len(left):
-        if beam >= len(exact):
-            query, vector = _compared(queries[left], exact, near)
-            found.append((left[query[reached[vector]]], vector[reached[vector]]))
-            break
+        if beam > WIDEST_BEAM or beam >= len(exact):
+            for query, vector in _compared(queries[left], exact, threshold):
+                yield left[query[reached[vector]]], vector[reached[vector]]
+            return
         ids, scores = graph.search(queries[left], beam)
         row, place = np.nonzero((scores >= near) & (ids >= 0) & reached[ids])
         got = {(int(left[r]), int(ids[r, p])) for r, p in zip(row, place)} if truth.any() else set()
@@ -115,11 +105,71 @@ def linked_pairs(graph: SmallWorldGraph, exact: np.ndarray, queries: np.ndarray,
             beam *= 4
             continue
         done = ~full[row]
-        found.append((left[row[done]], ids[row[done], place[done]]))
+        query, vector = left[row[done]], ids[row[done], place[done]]
+        sure = np.einsum("nd,nd->n", queries[query], exact[vector]) >= threshold
+        yield query[sure], vector[sure]
         left, beam = left[full], beam * 4
-    query, vector = (np.concatenate(x) for x in zip(*found))
-    sure = np.einsum("nd,nd->n", queries[query], exact[vector]) >= threshold
-    return query[sure], vector[sure]
+
+
+def joined_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group`` (the smallest row of each row's group) after linking the rows ``a`` with the rows ``b``."""
+    while True:
+        low, high = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+        apart = low < high
+        if not apart.any():
+            return group
+        a, b = a[apart], b[apart]
+        group = group.copy()
+        np.minimum.at(group, high[apart], low[apart])
+        while (group[group] != group).any():
+            group = group[group]
+
+
+_INDEX = ("shard long, width int, ids binary, exact binary, copies binary, graph binary, beam long, missed binary, "
+          "links binary, heads binary")
+
+
+def _build_index(rows: pa.Table, threshold: float) -> pa.Table:
+    """The index of one shard, with the links inside it: their number by vector and the id that heads its group."""
+    exact = rows.column("unit").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    ids, copies = (rows.column(c).to_numpy() for c in ("vec_id", "copies"))
+    graph = SmallWorldGraph.build(exact)
+    beam, missed = reliable_beam(graph, exact, threshold)
+    links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for start in range(0, len(ids), QUERY_ROWS):
+        own = links[start:start + QUERY_ROWS]
+        for query, vector in linked_pairs(graph, exact, exact[start:start + QUERY_ROWS], threshold, beam, missed):
+            other = query + start != vector
+            query, vector = query[other], vector[other]
+            own += np.bincount(query, weights=copies[vector], minlength=len(own)).astype(np.int64)
+            group = joined_groups(group, query + start, vector)
+    packed = {"ids": ids, "exact": exact, "copies": copies, "missed": missed.astype(np.int64), "links": links, "heads": ids[group]}
+    return pa.table({"shard": rows.column("shard")[:1], "width": pa.array([exact.shape[1]], pa.int32()),
+                     "beam": pa.array([beam], pa.int64()), "graph": pa.array([graph.to_bytes()], pa.binary()),
+                     **{name: pa.array([values.tobytes()], pa.binary()) for name, values in packed.items()}}
+                    ).select([column.split()[0] for column in _INDEX.split(", ")])
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[dict]:
+    """One row at a time, binary columns as arrays on the received memory."""
+    for at in range(rows.num_rows):
+        row = {name: rows.column(name)[at] for name in rows.schema.names}
+        yield {name: value.as_py() if not pa.types.is_binary(value.type) else value.as_buffer() if name == "graph"
+               else np.frombuffer(value.as_buffer(), np.float64 if name == "exact" else np.int64) for name, value in row.items()}
+
+
+def _query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the vectors of each shard into blocks of queries."""
+    for batch in batches:
+        for index in _unpacked(batch):
+            width = index["width"]
+            for start in range(0, len(index["ids"]), QUERY_ROWS):
+                end = start + QUERY_ROWS
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([index["shard"]], pa.int64()), pa.array([width], pa.int32()),
+                     *[pa.array([index[name][start:end].tobytes()], pa.binary()) for name in ("ids", "links", "heads")],
+                     pa.array([index["exact"][start * width:end * width].tobytes()], pa.binary())],
+                    ["from_shard", "width", "ids", "links", "heads", "exact"])
 
 
 def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
@@ -142,26 +192,28 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
 
 def _query_shard(threshold: float):
     def run(indexes: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), [], np.zeros(0, np.int64))]
-        for index in indexes.to_pylist():
-            ids, copies = (np.frombuffer(index[c], np.int64) for c in ("ids", "copies"))
-            exact, graph = np.frombuffer(index["exact"]).reshape(-1, index["width"]), SmallWorldGraph.from_bytes(index["graph"])
-            for block in asked.to_pylist():
-                if block["query_width"] != index["width"]:
+        linked, links, heads = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+        for index in _unpacked(indexes):
+            exact = index["exact"].reshape(-1, index["width"])
+            graph = SmallWorldGraph.from_bytes(index["graph"], exact)
+            for block in _unpacked(asked):
+                if block["width"] != index["width"]:
                     continue
-                query_ids = np.frombuffer(block["query_ids"], np.int64)
-                queries = np.frombuffer(block["queries"]).reshape(-1, index["width"])
-                query, vector = linked_pairs(graph, exact, queries, threshold, index["beam"], np.frombuffer(index["missed"], np.int64))
-                other = query_ids[query] != ids[vector]
-                query, vector = query[other], vector[other]
-                links = np.bincount(query, weights=copies[vector], minlength=len(queries)).astype(np.int64)
-                some = np.flatnonzero(links)
-                kept = _spanning(query_ids[query], ids[vector])
-                found.append((np.r_[query_ids[some], [x for x, _ in kept]].astype(np.int64),
-                              [None] * len(some) + [y for _, y in kept], np.r_[links[some], np.zeros(len(kept), np.int64)]))
-        a, b, links = zip(*found)
-        return pa.table({"a": np.concatenate(a), "b": pa.array([y for part in b for y in part], pa.int64()),
-                         "links": np.concatenate(links)})
+                if block["from_shard"] == index["shard"]:
+                    count, met = block["links"], [np.stack([block["ids"], block["heads"]], axis=1)]
+                else:
+                    count, met = np.zeros(len(block["ids"]), np.int64), []
+                    queries = block["exact"].reshape(-1, index["width"])
+                    for query, vector in linked_pairs(graph, exact, queries, threshold, index["beam"], index["missed"]):
+                        count += np.bincount(query, weights=index["copies"][vector], minlength=len(count)).astype(np.int64)
+                        met.append(np.unique(np.stack([block["heads"][query], index["heads"][vector]], axis=1), axis=0))
+                linked.append(block["ids"][count > 0])
+                links.append(count[count > 0])
+                heads += met
+        a, b = zip(*_spanning(*np.concatenate(heads).T)) if sum(map(len, heads)) else ((), ())
+        return pa.table({"a": pa.array([*np.concatenate(linked).tolist(), *a], pa.int64()),
+                         "b": pa.array([None] * sum(map(len, linked)) + list(b), pa.int64()),
+                         "links": pa.array([*np.concatenate(links).tolist(), *[0] * len(a)], pa.int64())})
 
     return run
 
@@ -183,20 +235,21 @@ def embedding_components(vectors: DataFrame, threshold: float = THRESHOLD) -> Da
               .withColumns({"key1": F.xxhash64("embedding"), "key2": F.xxhash64(F.lit(1), "embedding")})
               .select("vec_id", "width", "unit", "key1", "key2"))
     usable = cut_lineage(usable)
-    classes = cut_lineage(usable.groupBy("key1", "key2").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
+    classes = cut_lineage(usable.groupBy("key1", "key2").agg(
+        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("width").alias("width")))
     single = usable.join(classes.select(F.col("id").alias("vec_id"), "copies"), "vec_id")
-    distinct = classes.count()
-    shards, parts = max(LEAST_SHARDS, math.ceil(distinct / SHARD_ROWS)), max(LEAST_PARTS, math.ceil(distinct / PART_ROWS))
+    size = 8 * (classes.agg(F.sum("width")).first()[0] or 0)
+    shards = max(LEAST_SHARDS, math.ceil(size / SHARD_BYTES))
+    parts = max(LEAST_PARTS, math.ceil(shards / SHARDS_PER_PART))
     indexes = cut_lineage(
         single.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).groupBy("shard", "width")
-        .applyInArrow(lambda group: _build_index(group, threshold),
-                      "shard long, width int, ids binary, exact binary, copies binary, graph binary, beam long, missed binary"))
-    queries = cut_lineage(packed_blocks(single.withColumnRenamed("unit", "embedding"), QUERY_ROWS)
-                          .toDF("query_width", "query_ids", "queries"))
-    # Each shard meets the queries in parts, so no task holds them all.
+        .applyInArrow(lambda rows: _build_index(rows, threshold), _INDEX))
+    queries = indexes.select("shard", "width", "ids", "links", "heads", "exact").mapInArrow(
+        _query_blocks, "from_shard long, width int, ids binary, links binary, heads binary, exact binary")
+    # Each index meets the queries in parts, so no task holds them all.
     placed = indexes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
     asked = queries.withColumns({
-        "part": F.pmod(F.xxhash64("query_ids"), F.lit(parts)),
+        "part": F.col("from_shard") % parts,
         "shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>"))})
     found = cut_lineage(placed.groupBy("shard", "part").cogroup(asked.groupBy("shard", "part")).applyInArrow(
         _query_shard(threshold), "a long, b long, links long"))

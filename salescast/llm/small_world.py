@@ -128,12 +128,20 @@ class SmallWorldGraph:
         return ids, scores
 
     def to_bytes(self) -> bytes:
-        out = io.BytesIO()
-        np.savez(out, vectors=self.vectors, entry=self.entry, **{f"layer{i}": x for i, x in enumerate(self.layers)})
+        """The links alone; higher layers keep only the vectors that have some."""
+        out, layers = io.BytesIO(), {}
+        for i, links in enumerate(self.layers):
+            layers[f"rows{i}"] = np.flatnonzero(links[:, 0] >= 0)
+            layers[f"links{i}"] = links[layers[f"rows{i}"]]
+        np.savez(out, entry=self.entry, **layers)
         return out.getvalue()
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> SmallWorldGraph:
-        stored = np.load(io.BytesIO(data))
-        layers = sorted((k for k in stored if k.startswith("layer")), key=lambda k: int(k[5:]))
-        return cls(stored["vectors"], [stored[k] for k in layers], int(stored["entry"]))
+    def from_bytes(cls, data: bytes, vectors: np.ndarray) -> SmallWorldGraph:
+        """The graph over ``vectors`` that ``to_bytes`` wrote."""
+        stored, layers = np.load(io.BytesIO(data)), []
+        for i in range(len(stored.files) // 2):
+            links = stored[f"links{i}"]
+            layers.append(np.full((len(vectors), links.shape[1]), -1, dtype=np.int32))
+            layers[i][stored[f"rows{i}"]] = links
+        return cls(np.ascontiguousarray(vectors, dtype=np.float32), layers, int(stored["entry"]))

@@ -15,7 +15,7 @@ import pytest
 import sentencepiece
 
 from salescast.llm.components import connected_components
-from salescast.llm.embedding_links import embedding_components, linked_pairs, reliable_beam
+from salescast.llm.embedding_links import embedding_components, joined_groups, linked_pairs, reliable_beam
 from salescast.llm.exact_search import top_k
 from salescast.llm.languages import document_records, identify_languages, in_known_languages
 from salescast.llm.licences import notice_templates, scan_licences, text_licences
@@ -222,10 +222,38 @@ def test_isolated_pairs_are_found_where_the_graph_does_not_lead():
     graph = Severed(SmallWorldGraph.build(vectors), [7, 1200])
     beam, missed = reliable_beam(graph, vectors, 0.95)
     assert {7, 1200} <= set(missed.tolist()) and len(missed) <= 20
-    query, vector = linked_pairs(graph, vectors, queries, 0.95, beam, missed)
+    query, vector = map(np.concatenate, zip(*linked_pairs(graph, vectors, queries, 0.95, beam, missed)))
     assert sorted(zip(query.tolist(), vector.tolist())) == [(100, 7), (333, 1500)]
 
 
+def test_large_groups_are_whole_and_isolated_pairs_found(spark):
+    rng = np.random.default_rng(8)
+    unit = rng.normal(size=(6000, 24))
+    unit[:2000] = unit[0] + 0.1 * rng.normal(size=(2000, 24))  # a third of all rows are near copies
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = rng.normal(size=(500, 24)) / np.sqrt(24)
+    unit[5500:] = unit[5000:5500] + 0.3 * aside
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    np.fill_diagonal(near, False)
+    expected = smallest_reachable(range(6000), np.argwhere(np.triu(near)).tolist())
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    got = by_id(embedding_components(table), "vec_id")
+    right = [(got[i].n_links, got[i].component_id) == (near[i].sum(), expected[i]) for i in range(6000)]
+    assert near[0].sum() > 1000 and np.mean(right[:2000]) >= 0.99
+    pairs = [i for i in range(5000, 6000) if near[i].any()]
+    assert len(pairs) > 500 and np.mean([right[i] for i in pairs]) >= 0.98
+    assert all(got[i].n_links <= near[i].sum() for i in range(6000))
+
+
+def test_linked_rows_share_the_smallest_row():
+    rng = np.random.default_rng(3)
+    group, links = np.arange(400), rng.integers(0, 400, (330, 2))
+    for part in np.array_split(links, 7):
+        group = joined_groups(group, part[:, 0], part[:, 1])
+    assert group.tolist() == list(smallest_reachable(range(400), links.tolist()).values())
+
+
 def test_languages_use_text_declaration_and_host(spark):
     english, german = "the house and the garden of the king ", "der Garten und das Haus von dem König "
     rows = [(i, (english if i % 2 else german) * 5, "en" if i % 2 else "de", "h", 0, "", "") for i in range(40)]
