@@ -172,8 +172,8 @@ def _query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     ["from_shard", "width", "ids", "links", "heads", "exact"])
 
 
-def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """As few of the links as connect the same vectors."""
+def _spanning(links: np.ndarray) -> np.ndarray:
+    """As few of the links (rows of two ids) as connect the same vectors."""
     root: dict[int, int] = {}
 
     def top(x: int) -> int:
@@ -182,12 +182,12 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
         return x
 
     kept = []
-    for x, y in zip(a.tolist(), b.tolist()):
+    for x, y in links.tolist():
         p, q = top(x), top(y)
         if p != q:
             root[p] = q
             kept.append((x, y))
-    return kept
+    return np.array(kept, np.int64).reshape(-1, 2)
 
 
 def _query_shard(threshold: float):
@@ -210,10 +210,10 @@ def _query_shard(threshold: float):
                 linked.append(block["ids"][count > 0])
                 links.append(count[count > 0])
                 heads += met
-        a, b = zip(*_spanning(*np.concatenate(heads).T)) if sum(map(len, heads)) else ((), ())
-        return pa.table({"a": pa.array([*np.concatenate(linked).tolist(), *a], pa.int64()),
-                         "b": pa.array([None] * sum(map(len, linked)) + list(b), pa.int64()),
-                         "links": pa.array([*np.concatenate(links).tolist(), *[0] * len(a)], pa.int64())})
+        linked, links, joins = np.concatenate(linked), np.concatenate(links), _spanning(np.concatenate(heads))
+        return pa.table({"a": np.concatenate([linked, joins[:, 0]]),
+                         "b": pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(joins[:, 1])]),
+                         "links": np.concatenate([links, np.zeros(len(joins), np.int64)])})
 
     return run
 

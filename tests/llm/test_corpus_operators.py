@@ -246,6 +246,11 @@ def test_large_groups_are_whole_and_isolated_pairs_found(spark):
     assert all(got[i].n_links <= near[i].sum() for i in range(6000))
 
 
+def test_vectors_without_links_stay_alone(spark):
+    table = spark.createDataFrame([(i, [float(i == j) for j in range(40)]) for i in range(40)], "vec_id long, embedding array<double>")
+    assert all((r.n_links, r.component_id, r.kept) == (0, r.vec_id, True) for r in embedding_components(table).collect())
+
+
 def test_linked_rows_share_the_smallest_row():
     rng = np.random.default_rng(3)
     group, links = np.arange(400), rng.integers(0, 400, (330, 2))
