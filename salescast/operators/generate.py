@@ -93,13 +93,14 @@ def daily_order_plan(demand: DataFrame, seed: int = DEFAULT_SEED, weekday_amplit
                          F.round(quantity).cast("bigint").alias("quantity"))
 
 
-def expand_orders(plan: DataFrame, start_id: int = DEFAULT_START_ID) -> DataFrame:
+def expand_orders(plan: DataFrame, start_id: int = DEFAULT_START_ID, with_position: bool = False) -> DataFrame:
     """One row per planned order; the k-th order overall (k from 1) has id ``start_id + 2k``.
 
     Days are taken in date order and a day with no orders emits nothing. The
     running count of earlier orders is a window over the day table (one row
     per calendar day, a few thousand rows for a decade); the orders are
     then expanded in chunks after a repartition, so large days spread out.
+    With ``with_position`` each order also has its place in its day, from 0.
     """
     days = plan.where(F.col("n_orders") > 0).select("day", "n_orders")
     before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,7 +114,8 @@ def expand_orders(plan: DataFrame, start_id: int = DEFAULT_START_ID) -> DataFram
     orders = chunks.select("day", "offset", F.explode(F.sequence(first, last)).alias("k"))
     return orders.select((F.lit(start_id) + F.lit(2) * (F.col("offset") + F.col("k")))
                          .cast("bigint").alias("order_id"),
-                         F.col("day").alias("order_date"))
+                         F.col("day").alias("order_date"),
+                         *([(F.col("k") - 1).cast("bigint").alias("position")] if with_position else []))
 
 
 def _indexed(dim: DataFrame, key: str, bounded: bool) -> DataFrame:
@@ -159,6 +161,7 @@ def allocate_products(orders: DataFrame, plan: DataFrame, products: DataFrame,
     and every line carries the day's quantity. The pool of each day is the
     whole catalogue, whatever its size; with the usual plans every pooled
     product becomes a line.
+    Orders that carry their ``position`` are not ranked again.
     With ``with_date`` the lines keep their order's date as ``order_date``.
     """
     # The day plan comes from one small generator row; spread it out before the per-day work.
@@ -172,7 +175,8 @@ def allocate_products(orders: DataFrame, plan: DataFrame, products: DataFrame,
               .where(F.col("r") < F.col("n_orders") * F.col("n_lines"))
               .select(F.col("day"), F.floor(F.col("r") / F.col("n_lines")).cast("bigint").alias("j"),
                       "product_id", "quantity"))
-    position = F.row_number().over(Window.partitionBy("order_date").orderBy("order_id")) - 1
+    position = (F.col("position") if "position" in orders.columns else
+                F.row_number().over(Window.partitionBy("order_date").orderBy("order_id")) - 1)
     placed = orders.select("order_id", F.col("order_date").alias("day"),
                            position.cast("bigint").alias("j"))
     lines = placed.join(ranked, ["day", "j"])

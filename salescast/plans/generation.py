@@ -131,13 +131,13 @@ EXPAND_ORDERS_SQL = _ORDERS_CTE + "SELECT order_id, order_date FROM gen_orders"
 
 def _orders(spark: SparkSession, data_dir: str, start_id: int, seed: int) -> tuple[DataFrame, DataFrame]:
     plan = _plan(spark, data_dir, seed)
-    return gen.expand_orders(plan, start_id), plan
+    return gen.expand_orders(plan, start_id, with_position=True), plan
 
 
 def expand_orders(spark: SparkSession, data_dir: str, start_id: int = START_ID,
                   seed: int = SEED) -> DataFrame:
     """Order rows of the daily plan with ids ``start_id + 2k`` in day order."""
-    return _orders(spark, data_dir, start_id, seed)[0]
+    return _orders(spark, data_dir, start_id, seed)[0].drop("position")
 
 
 ASSIGN_CUSTOMERS_AGENTS_SQL = _ORDERS_CTE + """,
@@ -242,7 +242,7 @@ def sales_generation_run(spark: SparkSession, data_dir: str, first_year: int = 2
     root = target or posixpath.join(shared_dir(spark), "salescast", "warehouse", "generated_sales")
     days = gen.calendar_spine_for_years(spark, first_year, last_year)
     plan = gen.daily_order_plan(gen.seasonal_demand(days, seed=seed), seed)
-    orders = gen.expand_orders(plan, start_id)
+    orders = gen.expand_orders(plan, start_id, with_position=True)
     customers = scan_table(spark, data_dir, "customers", ["customer_id"])
     agents = scan_table(spark, data_dir, "agents", ["agent_id"])
     products = scan_table(spark, data_dir, "products", ["product_id"])

@@ -51,6 +51,8 @@ def test_allocate_products_pool_per_day(spark):
     assert per_order == [2, 2, 1]
     assert lines.agg(F.sum("quantity")).first()[0] == 15
     assert lines.select("product_id").distinct().count() == 5
+    placed = gen.allocate_products(gen.expand_orders(plan, 0, with_position=True), plan, products)
+    assert rows_of_spark(placed) == rows_of_spark(lines)
 
 
 def test_generation_independent_of_partitions(spark):
