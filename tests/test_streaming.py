@@ -133,6 +133,13 @@ def test_watermarked_stream_holds_every_day_in_time(spark, tmp_path):
     assert result.where("final").count() > 0.9 * len(expected) and result.where("NOT final").count() > 0
 
 
+def test_lines_of_an_order_and_day_are_summed_before_they_are_kept(spark):
+    lines = spark.createDataFrame([(100, 2, 4, T(2024, 1, 1, 3)), (101, 2, None, T(2024, 1, 1, 5)), (102, 2, 6, T(2024, 1, 1, 4)),
+                                   (100, 2, 1, T(2024, 1, 2, 3)), (100, 4, None, T(2024, 1, 1, 3)), (100, 4, 9, None)], LINES).coalesce(1)
+    rows = watermarked.summed_lines(lines).collect()
+    assert sorted(map(tuple, rows)) == [(2, 1, 1, T(2024, 1, 2, 3)), (2, 10, 3, T(2024, 1, 1, 5)), (4, None, 1, T(2024, 1, 1, 3))]
+
+
 def test_watermarked_stream_drops_only_late_lines(spark, tmp_path):
     _, _, result = _run_batches(spark, tmp_path, watermarked.stream_daily_sales_watermarked, max_delay_days=2)
     got = {r["sale_date"]: r["quantity"] for r in result.collect()}
