@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.functions import month_key
-from salescast.operators.orders import order_facts
+from salescast.operators.orders import order_facts, order_tasks
 from salescast.operators.sales import clean_label
 
 
@@ -18,10 +18,11 @@ def monthly_revenue(headers: DataFrame, lines: DataFrame, agents: DataFrame, pro
     category. Each level counts an order once.
     """
     catalogue = products.select("product_id", clean_label("category").alias("category"), "list_price")
-    amount = (lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity"))
+    tasks = order_tasks(lines)
+    amount = (lines.repartition(tasks, "order_id").groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity"))
               .join(catalogue, "product_id", "left").groupBy("order_id", "category")
               .agg(F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("list_price")).alias("revenue")))
-    orders = (order_facts(headers).where(F.col("order_date").isNotNull()).join(agents.select("agent_id", "team"), "agent_id", "left")
+    orders = (order_facts(headers.repartition(tasks, "order_id")).where(F.col("order_date").isNotNull()).join(agents.select("agent_id", "team"), "agent_id", "left")
               .select("order_id", month_key("order_date").alias("year_month"), "team"))
     facts = amount.join(orders, "order_id")
     levels = F.array(*[F.struct(F.lit(name).alias("level"), team.alias("team"), category.alias("category")) for name, team, category in [
