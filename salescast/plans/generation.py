@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions import weekday_number
 from salescast.operators import generate as gen
-from salescast.operators.orders import dated_orders
+from salescast.operators.orders import dated_orders, order_tasks
 from salescast.session import shared_dir
 from salescast.sources import store
 from salescast.sources.tables import scan_table
@@ -200,7 +200,8 @@ def line_timestamps(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     headers = scan_table(spark, data_dir, "order_headers", ["order_id", "order_date"])
     lines = scan_table(spark, data_dir, "order_lines", ["order_id", "product_id"])
     # Partitioning the pairs on the order serves both the de-duplication and the join.
-    pairs = lines.repartition("order_id").distinct().join(dated_orders(headers), "order_id")
+    tasks = order_tasks(lines)
+    pairs = lines.repartition(tasks, "order_id").distinct().join(dated_orders(headers.repartition(tasks, "order_id")), "order_id")
     return gen.line_timestamps(pairs, seed).select("order_id", "product_id", "added_at")
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescast.operators import orders, reports
+from salescast.plans import generation
 
 
 @pytest.fixture
@@ -34,3 +35,10 @@ def test_monthly_revenue(spark, tables, capsys):
     assert tasks_by_order(report, capsys) == {23}
     assert {(r["level"], r["orders"], r["quantity"], r["revenue"]) for r in report.collect()} == {
         (level, 50, 230, 460.0) for level in ("team_category", "team", "category", "month")}
+
+
+def test_line_timestamps(spark, tables, tmp_path, capsys):
+    for name, table in zip(("order_headers", "order_lines"), tables):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    stamped = generation.line_timestamps(spark, str(tmp_path))
+    assert tasks_by_order(stamped, capsys) == {23} and stamped.count() == 230
