@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import orders, reports
+from salescast.operators import orders, reports, sales
 from salescast.plans import generation
 
 
@@ -42,3 +42,9 @@ def test_line_timestamps(spark, tables, tmp_path, capsys):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     stamped = generation.line_timestamps(spark, str(tmp_path))
     assert tasks_by_order(stamped, capsys) == {23} and stamped.count() == 230
+
+
+def test_hot_key_daily_share(tables, capsys):
+    share = sales.hot_key_daily_share(*tables)
+    assert tasks_by_order(share, capsys) == {23}
+    assert [tuple(r) for r in share.collect()] == [(dt.date(2024, 1, 1), 0, 33, 33 / 230)]
