@@ -48,3 +48,9 @@ def test_hot_key_daily_share(tables, capsys):
     share = sales.hot_key_daily_share(*tables)
     assert tasks_by_order(share, capsys) == {23}
     assert [tuple(r) for r in share.collect()] == [(dt.date(2024, 1, 1), 0, 33, 33 / 230)]
+
+
+def test_product_daily_sales(tables, capsys):
+    daily = sales.product_daily_sales(*tables)
+    assert tasks_by_order(daily, capsys) == {23}
+    assert sorted(r["lines"] for r in daily.collect()) == [32, 33, 33, 33, 33, 33, 33]
