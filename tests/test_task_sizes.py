@@ -54,3 +54,10 @@ def test_product_daily_sales(tables, capsys):
     daily = sales.product_daily_sales(*tables)
     assert tasks_by_order(daily, capsys) == {23}
     assert sorted(r["lines"] for r in daily.collect()) == [32, 33, 33, 33, 33, 33, 33]
+
+
+def test_category_daily_sales(spark, tables, capsys):
+    products = spark.range(6).select(F.col("id").alias("product_id"), F.lit(" Chair").alias("category"))
+    daily = sales.category_daily_sales(*tables, products)
+    assert tasks_by_order(daily, capsys) == {23}
+    assert {(r["category"], r["quantity"]) for r in daily.collect()} == {("chair", 198), (None, 32)}
