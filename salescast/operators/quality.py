@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.operators.orders import order_facts, order_line_totals
+from salescast.operators.orders import order_facts, order_line_totals, order_tasks
 
 LINE_COLUMNS = ["product_id", "order_id", "quantity", "added_at"]
 
@@ -41,7 +41,7 @@ def surplus_order_product_pairs(lines: DataFrame) -> DataFrame:
     Partitioning on the order, not the product, keeps a best-selling product
     from piling into one task.
     """
-    distinct_rows = (lines.repartition("order_id")
+    distinct_rows = (lines.repartition(order_tasks(lines), "order_id")
                      .groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
     return (distinct_rows.groupBy("order_id", "product_id")
             .agg(F.sum("copies").cast("bigint").alias("rows"),

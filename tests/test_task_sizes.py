@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import orders, reports, sales
+from salescast.operators import orders, quality, reports, sales
 from salescast.plans import generation
 
 
@@ -61,3 +61,10 @@ def test_category_daily_sales(spark, tables, capsys):
     daily = sales.category_daily_sales(*tables, products)
     assert tasks_by_order(daily, capsys) == {23}
     assert {(r["category"], r["quantity"]) for r in daily.collect()} == {("chair", 198), (None, 32)}
+
+
+def test_surplus_order_product_pairs(tables, capsys):
+    lines = tables[1].unionByName(tables[1])
+    pairs = quality.surplus_order_product_pairs(lines)
+    assert tasks_by_order(pairs, capsys) == {46}
+    assert {(r["rows"], r["distinct_rows"]) for r in pairs.collect()} == {(2, 1)} and pairs.count() == 230
