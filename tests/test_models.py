@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
-from salescast.ml import registry
+from salescast.ml import registry, regression
 from salescast.operators.metrics import scored_accuracy
 from salescast.plans import classify, daily, forecast
 from salescast.session import shared_dir
@@ -134,3 +134,11 @@ def test_spark_ml_early_stopping_refits_best_round(spark):
     assert model.stages[-1].getNumTrees == best
     curve = learning_curve(model, train, valid, "quantity")
     assert len(curve) == best
+
+
+def test_compacting_a_series_leaves_the_steps_before_their_tasks(spark):
+    rows = spark.range(80, numPartitions=8).withColumn("task", F.spark_partition_id())
+    together = regression.compact(rows)
+    assert together.rdd.getNumPartitions() == 1
+    assert together.select("task").distinct().count() == 8
+    together.unpersist()
