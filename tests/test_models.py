@@ -142,3 +142,9 @@ def test_compacting_a_series_leaves_the_steps_before_their_tasks(spark):
     assert together.rdd.getNumPartitions() == 1
     assert together.select("task").distinct().count() == 8
     together.unpersist()
+
+
+def test_compacted_series_does_not_depend_on_arrival_order(spark):
+    together = regression.compact(spark.range(50, numPartitions=4).orderBy(F.desc("id")))
+    assert [r["id"] for r in together.collect()] == list(range(50))
+    together.unpersist()
