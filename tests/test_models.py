@@ -148,3 +148,16 @@ def test_compacted_series_does_not_depend_on_arrival_order(spark):
     together = regression.compact(spark.range(50, numPartitions=4).orderBy(F.desc("id")))
     assert [r["id"] for r in together.collect()] == list(range(50))
     together.unpersist()
+
+
+def test_training_set_is_computed_in_its_own_tasks(spark, monkeypatch):
+    seen = []
+
+    class Pipeline:
+        def fit(self, data):
+            seen.append((data.rdd.getNumPartitions(), data.select("task").distinct().count()))
+
+    monkeypatch.setattr(regression, "regressor_pipeline", lambda *args: Pipeline())
+    days = spark.range(80, numPartitions=8).select("id", F.spark_partition_id().alias("task"), F.col("id").alias("quantity"))
+    regression.fit_regressor(days, ["id"], "quantity", None)
+    assert seen == [(1, 8)]
