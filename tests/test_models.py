@@ -112,6 +112,24 @@ def test_stores_with_little_or_no_history_are_forecast(spark, tmp_path):
     assert rounds["ST9"] < 1000
 
 
+def test_store_days_with_the_same_features_are_fitted_as_one_row(spark, tmp_path, monkeypatch):
+    # Made-up feed of one store with 300 days before the cutoff.
+    days = [datetime.date(2023, 12, 31) - datetime.timedelta(days=back) for back in range(-5, 300)]
+    rows = [("ST1", day.strftime("%d-%b-%y").upper(), str(100 + day.weekday()), datetime.datetime(2024, 2, 1)) for day in days]
+    spark.createDataFrame(rows, "store_code string, day_text string, qty_text string, received_at timestamp").write.parquet(
+        str(tmp_path / "daily_feed.parquet"))
+    fit, fitted = forecast.regression.fit_regressor, []
+
+    def counted(on, *args, **kwargs):
+        fitted.append(tuple(on.agg(F.count(F.lit(1)), F.sum("days")).first()))
+        return fit(on, *args, **kwargs)
+
+    monkeypatch.setattr(forecast.regression, "fit_regressor", counted)
+    scored = forecast.store_forecast_early_stopping(spark, str(tmp_path), max_rounds=3, target=str(tmp_path / "out"))
+    assert scored.count() == 5
+    assert [n for _, n in fitted] == [240, 300] and all(rows < 80 for rows, _ in fitted)
+
+
 def test_classifier_run_and_confusion(spark):
     folder = data_dir("sf0.01")
     scored = classify.case_classifier_run(spark, folder)
