@@ -17,12 +17,13 @@ from salescast.operators.orders import (
 WEEKDAY_COLUMNS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 
 
-def daily_sales(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def daily_sales(headers: DataFrame, lines: DataFrame, bucketed: bool = False) -> DataFrame:
     """The daily sales series: one row per order date with lines, quantity summed, date order.
 
     Days without lines are absent; quantity is NULL when every line quantity is NULL.
+    Tables ``bucketed`` by order are not shuffled.
     """
-    return (daily_order_stats(headers, lines).where(F.col("n_lines") > 0)
+    return (daily_order_stats(headers, lines, bucketed).where(F.col("n_lines") > 0)
             .select("sale_date", "quantity").orderBy("sale_date"))
 
 

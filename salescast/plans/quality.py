@@ -98,4 +98,4 @@ def stored_daily_sales(spark: SparkSession, data_dir: str, target: str | None =
     reload_sales_tables(spark, data_dir, root)
     version = store.current_version(spark, root)
     headers, lines = (store.read_versioned(spark, root, name, version, "order_id") for name in ("order_headers", "order_lines"))
-    return daily_sales(headers, lines)
+    return daily_sales(headers, lines, bucketed=True)

@@ -68,3 +68,9 @@ def test_surplus_order_product_pairs(tables, capsys):
     pairs = quality.surplus_order_product_pairs(lines)
     assert tasks_by_order(pairs, capsys) == {46}
     assert {(r["rows"], r["distinct_rows"]) for r in pairs.collect()} == {(2, 1)} and pairs.count() == 230
+
+
+def test_daily_series(tables, capsys):
+    series = sales.daily_sales(*tables)
+    assert tasks_by_order(series, capsys) == {23}
+    assert [tuple(r) for r in series.collect()] == [(dt.date(2024, 1, 1), 230)]
