@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescast.operators import orders, quality, reports, sales
-from salescast.plans import generation
+from salescast.plans import daily, generation
 
 
 @pytest.fixture
@@ -74,3 +74,10 @@ def test_daily_series(tables, capsys):
     series = sales.daily_sales(*tables)
     assert tasks_by_order(series, capsys) == {23}
     assert [tuple(r) for r in series.collect()] == [(dt.date(2024, 1, 1), 230)]
+
+
+def test_training_series_of_stored_tables(spark, tables, tmp_path, capsys):
+    for name, table in zip(("order_headers", "order_lines"), tables):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    series = daily.sales_series(spark, str(tmp_path))
+    assert tasks_by_order(series, capsys) == {23} and series.first()["quantity"] == 230
