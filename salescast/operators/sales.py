@@ -12,6 +12,7 @@ from salescast.operators.orders import (
     dated_orders,
     order_facts,
     order_line_totals,
+    order_tasks,
 )
 
 WEEKDAY_COLUMNS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
@@ -87,9 +88,14 @@ def monthly_sales_yoy(headers: DataFrame, lines: DataFrame) -> DataFrame:
                          change.cast("double").alias("change"))
 
 
+def _lines_by_product_day(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Dated lines, those of one product and day together, in more tasks for more lines."""
+    return dated_lines(headers, lines).repartition(order_tasks(lines), "product_id", "sale_date")
+
+
 def product_daily_sales(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per product and order date: quantity (NULL if all NULL) and line rows."""
-    return (dated_lines(headers, lines).groupBy("product_id", "sale_date")
+    return (_lines_by_product_day(headers, lines).groupBy("product_id", "sale_date")
             .agg(F.sum("quantity").cast("bigint").alias("quantity"),
                  F.count(F.lit(1)).alias("lines")))
 
@@ -175,10 +181,10 @@ def order_size_distribution(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def hot_key_daily_share(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per day, the product with the most line rows (ties to the smallest id) and its share.
 
-    Both steps are plain aggregations with map-side combining: a best-selling
-    product that holds a large share of rows never lands in one task whole.
+    Lines are dealt by product and day: a best-selling product that holds a
+    large share of rows never lands in one task whole.
     """
-    per_product = (dated_lines(headers, lines).groupBy("sale_date", "product_id")
+    per_product = (_lines_by_product_day(headers, lines).groupBy("sale_date", "product_id")
                    .agg(F.count(F.lit(1)).alias("lines")))
     best = per_product.groupBy("sale_date").agg(
         F.max(F.struct(F.col("lines"), (-F.col("product_id")).alias("neg_id"))).alias("top"),

@@ -70,6 +70,18 @@ def test_surplus_order_product_pairs(tables, capsys):
     assert {(r["rows"], r["distinct_rows"]) for r in pairs.collect()} == {(2, 1)} and pairs.count() == 230
 
 
+def tasks_by(df, columns: str, capsys) -> set[int]:
+    """Numbers of tasks that the plan of ``df`` deals rows over by ``columns``."""
+    df.explain()
+    pattern = ", ".join(rf"{c}#\d+L?" for c in columns.split())
+    return {int(n) for n in re.findall(rf"hashpartitioning\({pattern}, (\d+)\)", capsys.readouterr().out)}
+
+
+def test_lines_of_a_product_and_day_are_grouped(tables, capsys):
+    assert tasks_by(sales.product_daily_sales(*tables), "product_id sale_date", capsys) == {23}
+    assert tasks_by(sales.hot_key_daily_share(*tables), "product_id sale_date", capsys) == {23}
+
+
 def test_daily_series(tables, capsys):
     series = sales.daily_sales(*tables)
     assert tasks_by_order(series, capsys) == {23}
