@@ -82,6 +82,11 @@ def test_lines_of_a_product_and_day_are_grouped(tables, capsys):
     assert tasks_by(sales.hot_key_daily_share(*tables), "product_id sale_date", capsys) == {23}
 
 
+def test_lines_of_a_category_are_grouped_by_product_and_day_first(spark, tables, capsys):
+    products = spark.range(7).select(F.col("id").alias("product_id"), F.lit("Chair").alias("category"))
+    assert tasks_by(sales.category_daily_sales(*tables, products), "product_id sale_date", capsys) == {23}
+
+
 def test_daily_series(tables, capsys):
     series = sales.daily_sales(*tables)
     assert tasks_by_order(series, capsys) == {23}
