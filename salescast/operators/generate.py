@@ -11,6 +11,7 @@ scale, ``z`` a keyed standard normal draw.
 
 from __future__ import annotations
 
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ DEFAULT_START_ID = 1000
 # Orders of one day are expanded in chunks of this size, so a day with a very
 # large plan is spread over many tasks instead of one.
 ORDER_CHUNK = 10000
+# Products ranked by one task, over all of its days.
+POOLED_PER_TASK = 500_000
 
 
 def calendar_spine_for_years(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
@@ -164,11 +167,13 @@ def allocate_products(orders: DataFrame, plan: DataFrame, products: DataFrame,
     Orders that carry their ``position`` are not ranked again.
     With ``with_date`` the lines keep their order's date as ``order_date``.
     """
-    # The day plan comes from one small generator row; spread it out before the per-day work.
-    days = plan.where((F.col("n_orders") > 0) & (F.col("n_lines") > 0)).select(
-        "day", "n_orders", "n_lines", "quantity").repartition("day")
+    days = plan.where((F.col("n_orders") > 0) & (F.col("n_lines") > 0)).select("day", "n_orders", "n_lines", "quantity")
     catalogue = products.select("product_id")
-    pool = days.crossJoin(catalogue)
+    # The days are few and small until each meets the whole catalogue, so the number of tasks is set by what they become.
+    tasks = math.ceil(days.count() * catalogue.count() / POOLED_PER_TASK)
+    days = days.repartition(max(plan.sparkSession.sparkContext.defaultParallelism, tasks), "day")
+    # The ids alone go to every task; so a day's pool is made where it is ranked.
+    pool = days.crossJoin(F.broadcast(catalogue))
     u = keyed_uniform(seed, "product", F.col("day"), F.col("product_id"))
     rank = F.row_number().over(Window.partitionBy("day").orderBy(u, F.col("product_id"))) - 1
     ranked = (pool.withColumn("r", rank)

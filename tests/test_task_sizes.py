@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import orders, quality, reports, sales
+from salescast.operators import generate, orders, quality, reports, sales
 from salescast.plans import daily, generation
 
 
@@ -98,3 +98,13 @@ def test_training_series_of_stored_tables(spark, tables, tmp_path, capsys):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     series = daily.sales_series(spark, str(tmp_path))
     assert tasks_by_order(series, capsys) == {23} and series.first()["quantity"] == 230
+
+
+def test_products_are_pooled_in_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(generate, "POOLED_PER_TASK", 10)
+    day = F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int"))
+    plan = spark.range(5).select(day.alias("day"), F.lit(1).alias("n_orders"), F.lit(50).alias("n_lines"), F.lit(2).alias("quantity"))
+    orders = spark.range(5).select(F.col("id").alias("order_id"), day.alias("order_date"))
+    lines = generate.allocate_products(orders, plan, spark.range(40).withColumnRenamed("id", "product_id"))
+    assert 20 in tasks_by(lines, "day", capsys)
+    assert lines.count() == lines.distinct().count() == 200
