@@ -20,16 +20,16 @@ from __future__ import annotations
 
 import math
 import posixpath
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.pieces import SPACE, PieceTransducer, model_path
-from salescast.llm.text import in_slices
+from salescast.llm.text import folded_words, in_slices
 from salescast.session import job_dir, ship_package
 from salescast.sources.tables import scan_table
 
@@ -39,21 +39,14 @@ ADDED = 0.1  # added to every count
 _RAISE = 150  # powers of ten by which vanishing probabilities are lifted
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()  # bytes fold A-Z only
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Training counts of the words of each slice; words of held-out texts come with count 0."""
     for batch in in_slices(batches, max_bytes=16 << 20):
-        seen: Counter[bytes] = Counter()
-        for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
-            if held_out:
-                seen.update(dict.fromkeys(_words(text), 0))
-            else:
-                seen.update(_words(text))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen.keys(), pa.binary()).cast(pa.string()), pa.array(seen.values(), pa.int64())], ["word", "count"])
+        words, starts = folded_words(batch.column("text"))
+        coded = words.dictionary_encode()
+        trains = ~batch.column("held_out").fill_null(False).to_numpy(zero_copy_only=False)
+        counts = np.bincount(coded.indices.to_numpy()[np.repeat(trains, np.diff(starts))], minlength=len(coded.dictionary))
+        yield pa.RecordBatch.from_arrays([coded.dictionary.cast(pa.string()), pa.array(counts, pa.int64())], ["word", "count"])
 
 
 def _count_pieces(transducer: PieceTransducer):
@@ -124,10 +117,7 @@ def _score_words(lattice: PieceLattice):
 
 
 def _distinct_words(group: pa.Table) -> pa.Table:
-    found: set[bytes] = set()
-    for text in group.column("text"):
-        found.update(_words(text.as_py()))
-    words = pa.array(found, pa.binary()).cast(pa.string())
+    words = folded_words(group.column("text"))[0].unique().cast(pa.string())
     return pa.table({"part": pa.array(np.full(len(words), group.column("part")[0].as_py()), pa.int64()), "word": words})
 
 
@@ -136,21 +126,22 @@ def _add_up(tokens: int, distinct: int, texts: int, end: float):
     below = math.log10(tokens + ADDED * (distinct + 1))
 
     def run(docs: pa.Table, words: pa.Table) -> pa.Table:
-        place = {w: i for i, w in enumerate(words.column("word").cast(pa.binary()).to_pylist())}
         counts = np.append(words.column("count").to_numpy(), texts)
         base = np.log10(counts + ADDED) - below
         scores = np.append(words.column("log10").to_numpy(), end)
-        known = counts > 0
-        rows = []
-        for text in docs.column("text"):
-            at = np.array([*map(place.__getitem__, _words(text.as_py())), len(place)])
-            rows.append((len(at), int(known[at].sum()), float(base[at].sum()), float(scores[at].sum())))
-        n_tokens, n_known, base_score, score = zip(*rows) if rows else ((), (), (), ())
+        found, starts = folded_words(docs.column("text"))
+        coded = found.dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=words.column("word").cast(pa.large_string()).combine_chunks())
+        at = place.to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
+        at = np.insert(at, starts[1:], len(counts) - 1)  # the end of each text
+        starts = starts[:-1] + np.arange(docs.num_rows)
+        add = lambda values: np.add.reduceat(values[at], starts) if docs.num_rows else np.zeros(0)
         return pa.table({
             "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"),
-            "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-            "train_tokens": pa.array([tokens] * len(rows), pa.int64()),
-            "base_score": pa.array(base_score, pa.float64()), "score": pa.array(score, pa.float64())})
+            "n_tokens": pa.array(np.diff(np.append(starts, len(at))), pa.int64()),
+            "n_known": pa.array(add((counts > 0).astype(np.int64)).astype(np.int64)),
+            "train_tokens": pa.array(np.full(docs.num_rows, tokens), pa.int64()),
+            "base_score": pa.array(add(base)), "score": pa.array(add(scores))})
 
     return run
 

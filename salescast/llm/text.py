@@ -40,6 +40,7 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 _VALUES = {fold: _byte_values(fold) for fold in (False, True)}
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[_SPACES] = False
+_FOLDED = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 
 
 def _power(base: int, n: int) -> np.ndarray:
@@ -59,6 +60,25 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def folded_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """All words of a text column with A-Z as a-z, and the ``n + 1`` word offsets of its rows; NULL counts as empty."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.cast(pa.large_string()).combine_chunks()
+    data, offsets = utf8_buffer(texts)
+    inside = _IS_WORD[data]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    begins[edges], ends[edges - 1] = inside[edges], inside[edges - 1]
+    starts = np.flatnonzero(begins)
+    letters = _FOLDED[data[inside]]
+    # Without the white space each word begins where the one before it ends.
+    ends = np.concatenate([[0], np.cumsum(np.flatnonzero(ends) + 1 - starts)])
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(letters))
+    return words, np.searchsorted(starts, offsets)
+
+
 def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a text column and the ``n + 1`` word offsets of its rows.
 

@@ -26,6 +26,7 @@ from salescast.llm.personal_data import BASE_KINDS, masked_text, personal_data_s
 from salescast.llm.pieces import PieceTransducer, encode_pieces, model_path
 from salescast.llm.repeated_spans import _cut, _digest, without_repeated_passages
 from salescast.llm.small_world import SmallWorldGraph
+from salescast.llm.text import folded_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, label string"
@@ -163,6 +164,16 @@ def test_pieces_equal_the_library_and_restore_texts(docs):
     assert len(got) == len(made_up_texts()) and all(r.restored for r in got.values())
 
 
+def test_words_of_text_columns_match_plain_splitting():
+    rng = random.Random(4)
+    texts = made_up_texts() + ["", None] + ["".join(rng.choices("aBÉ \t\n\x0b\x0c\r\x1f\x85\xa0", k=rng.randrange(9))) for _ in range(500)]
+    for column in (pa.array(texts), pa.array(texts).slice(7, 300), pa.chunked_array([texts[:9], texts[9:]]), pa.array([], pa.string())):
+        words, starts = folded_words(column)
+        words = words.to_pylist()
+        split = [[w.decode() for w in (t or "").encode().lower().split()] for t in column.to_pylist()]
+        assert [words[a:b] for a, b in itertools.pairwise(starts)] == split
+
+
 def test_baseline_likelihood_and_proper_word_scores(docs):
     tokens = {i: [*WORD.findall((t or "").lower()), None] for i, t in enumerate(made_up_texts())}
     held = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i in tokens}
