@@ -30,7 +30,7 @@ from salescast.functions import month_key, weekday_number
 from salescast.operators.sales import weekday_month_avg, weekday_pivot
 from salescast.session import ship_package
 from salescast.sources import store
-from salescast.streaming.common import checkpoint, run_until_drained, stream_root, table_stream
+from salescast.streaming.common import checkpoint, dealt_by_order, run_until_drained, stream_root, table_stream
 
 _EVENTS = ["order_id", "kind", "day", "quantity"]
 
@@ -182,8 +182,9 @@ def run_day_stream(spark: SparkSession, data_dir: str, root: str,
         if on_batch is not None:
             on_batch(current_days(spark, table_root), batch_id)
 
-    query = (deltas.writeStream.foreachBatch(write).outputMode("update")
-             .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
+    with dealt_by_order(spark, data_dir):
+        query = (deltas.writeStream.foreachBatch(write).outputMode("update")
+                 .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(query)
 
 

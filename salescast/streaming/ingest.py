@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from salescast.functions import month_key
 from salescast.plans.breakdowns import AGENT_MONTHLY_SALES_SQL
 from salescast.sources import feed, store
-from salescast.streaming.common import checkpoint, run_until_drained, stream_root, table_stream
+from salescast.streaming.common import checkpoint, dealt_by_order, run_until_drained, stream_root, table_stream
 
 _KEYS = ["store_code", "sale_date"]
 
@@ -117,8 +117,9 @@ def stream_agent_monthly_sales(spark: SparkSession, data_dir: str, target: str |
     def write(batch: DataFrame, batch_id: int) -> None:
         store.append_changes(batch, table, batch_id)
 
-    query = (orders.writeStream.foreachBatch(write).outputMode("update")
-             .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
+    with dealt_by_order(spark, data_dir):
+        query = (orders.writeStream.foreachBatch(write).outputMode("update")
+                 .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(query)
     dated = store.newest_rows(spark, table, orders.schema, ["order_id"]).where(F.col("order_date").isNotNull())
     return dated.groupBy("agent_id", month_key("order_date").alias("year_month")).agg(

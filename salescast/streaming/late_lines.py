@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salescast.session import ship_package
 from salescast.sources import store
-from salescast.streaming.common import checkpoint, run_until_drained, stream_root, table_stream
+from salescast.streaming.common import checkpoint, dealt_by_order, run_until_drained, stream_root, table_stream
 
 SIGNED_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("product_id", T.LongType()),
@@ -141,8 +141,9 @@ def stream_late_line_audit(spark: SparkSession, data_dir: str, target: str | Non
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(posixpath.join(signs_root, f"batch={batch_id}"))
 
-    query = (late_line_signs(headers, lines).writeStream.foreachBatch(write).outputMode("update")
-             .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
+    with dealt_by_order(spark, data_dir):
+        query = (late_line_signs(headers, lines).writeStream.foreachBatch(write).outputMode("update")
+                 .option("checkpointLocation", checkpoint(root)).trigger(availableNow=True).start())
     run_until_drained(query)
     if not store.path_exists(spark, signs_root):
         return spark.createDataFrame([], "order_id bigint, product_id bigint, order_date date, "

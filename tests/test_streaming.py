@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import duck, rows_of_duck, rows_of_spark
+from salescast.operators import orders
 from salescast.plans import daily
 from salescast.sources import feed as feed_ops
 from salescast.streaming import daily_sales, ingest, late_lines, watermarked
@@ -173,6 +174,19 @@ def test_score_stream_matches_batch_scoring(spark, tmp_path):
     assert rows_of_spark(scored) == rows_of_spark(batch)
 
 
+@pytest.mark.parametrize("job", [daily_sales.stream_daily_sales, late_lines.stream_late_line_audit, ingest.stream_agent_monthly_sales])
+def test_state_of_orders_is_dealt_over_more_tasks_for_more_lines(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(orders, "LINES_PER_TASK", 1)
+    landing, target = str(tmp_path / "landing"), tmp_path / "state"
+    for i, (h, ln) in enumerate(zip(HEADER_BATCHES, LINE_BATCHES)):
+        _land(spark, landing, "order_headers", h, HEADERS, i)
+        _land(spark, landing, "order_lines", ln, LINES, i)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    assert job(spark, landing, target=str(target)).count() > 0
+    assert sum(p.name.isdigit() for p in (target / "checkpoint" / "state" / "0").iterdir()) == 10 > int(usual)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_agent_months_equal_batch(spark, tmp_path):
     landing, target, result = _run_batches(spark, tmp_path, ingest.stream_agent_monthly_sales)
     con = duckdb.connect()
