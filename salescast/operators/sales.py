@@ -112,11 +112,12 @@ def category_daily_sales(headers: DataFrame, lines: DataFrame, products: DataFra
     """Daily quantity per cleaned category; unknown products and blank categories are NULL.
 
     Lines are first summed per (product, day), so the category lookup sees one
-    row per product-day.
+    row per product-day. Only the catalogue is held in memory there; sorting
+    both sides would take more of it for more product-days.
     """
     per_product = product_daily_sales(headers, lines)
     catalogue = products.select("product_id", clean_label("category").alias("category"))
-    return (per_product.join(catalogue, "product_id", "left")
+    return (per_product.join(catalogue.hint("shuffle_hash"), "product_id", "left")
             .groupBy("category", "sale_date")
             .agg(F.sum("quantity").cast("bigint").alias("quantity")))
 

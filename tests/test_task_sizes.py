@@ -87,6 +87,21 @@ def test_lines_of_a_category_are_grouped_by_product_and_day_first(spark, tables,
     assert tasks_by(sales.category_daily_sales(*tables, products), "product_id sale_date", capsys) == {23}
 
 
+def test_days_of_a_product_are_not_sorted_to_find_its_category(spark, tables, capsys):
+    products = spark.range(6).select(F.col("id").alias("product_id"), F.lit(" Chair").alias("category"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a catalogue too large to copy to every task
+    try:
+        daily = sales.category_daily_sales(*tables, products)
+        daily.explain()
+        rows = {(r["category"], r["quantity"]) for r in daily.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [product_id" in plan and "Sort [product_id" not in plan
+    assert rows == {("chair", 198), (None, 32)}
+
+
 def test_daily_series(tables, capsys):
     series = sales.daily_sales(*tables)
     assert tasks_by_order(series, capsys) == {23}
